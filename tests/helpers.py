@@ -25,3 +25,31 @@ def views(spark, specs):
         row.update(extra)
         data.append(tuple(row[c] for c in VIEW_COLUMNS))
     return spark.createDataFrame(data, VIEW_SCHEMA)
+
+
+def touches(spark, specs):
+    """Touch rows from dicts; unspecified columns take report-friendly defaults."""
+    from clicktrail.schemas import TOUCH_COLUMNS, TOUCH_SCHEMA
+    base = {c: "" for c in TOUCH_COLUMNS}
+    base.update({"process_date": "2026-03-01", "pixel_id": "px_0", "catalog_id": "cat_0",
+                 "p_cid": "a", "device_type_code": "PMC002", "media_id": "m1",
+                 "channel_id": "c1", "products_id": "p1", "campaign_id": "k1", "link_id": "lnk_1",
+                 "log_date_time": "2026-03-01 10:00:00", "iso_date": ISO})
+    data = []
+    for i, spec in enumerate(specs):
+        row = dict(base, ids=f"t{i}")
+        row.update(spec)
+        data.append(tuple(row[c] for c in TOUCH_COLUMNS))
+    return spark.createDataFrame(data, TOUCH_SCHEMA)
+
+
+def click(**kw):
+    return dict({"conversion_rawdata_type_code": "CRT006"}, **kw)
+
+
+def landing(**kw):
+    return dict({"conversion_rawdata_type_code": "CRT001"}, **kw)
+
+
+def sites(spark, pairs=(("web_0", "px_0"),)):
+    return spark.createDataFrame([(w, p, "cat_0") for w, p in pairs], "web_id string, pixel_id string, catalog_id string")
