@@ -7,14 +7,26 @@ without collecting it.  They are the entry points a scheduler or notebook
 calls; the DataFrame-level building blocks live in ``clicktrail.operators``.
 """
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from clicktrail.functions.time import wall_clock_ts
+from clicktrail.operators import attribution as A
+from clicktrail.operators import commerce as C
 from clicktrail.operators import dimensions as D
 from clicktrail.operators import links as L
+from clicktrail.operators import prepare as P
 from clicktrail.operators import regions as G
 from clicktrail.operators import touches as TO
+from clicktrail.operators import traffic_reports as TR
+from clicktrail.operators import visitors as V
 from clicktrail.sources import tables as TB
 
+# Salt used by the pseudonymization job unless the caller passes one.
+DEFAULT_SALT = "clicktrail"
+
 
 class Tables:
     """Lazy readers for the tables under one root folder."""
@@ -43,6 +55,24 @@ class Tables:
     def touches(self) -> DataFrame:
         return TO.classify_touches(self.views(), self.clicks(), self.channels())
 
+    def products(self) -> DataFrame:
+        return TB.product_events(self.pixel_events)
+
+    def purchases(self) -> DataFrame:
+        return TB.product_events(self.pixel_events, kinds=["purchased"],
+                                 fields=["p_cid", "pixel_id", "content_ids", "value", "currency",
+                                         "products_price"])
+
+    def session_facts(self) -> DataFrame:
+        views = TO.view_sources(self.views(), self.channels())
+        return V.session_facts(V.visit_events(views, self.products()))
+
+    def activity(self, hourly: bool = False) -> DataFrame:
+        return V.user_activity(self.session_facts(), hourly)
+
+    def attributed(self) -> DataFrame:
+        return A.attribute_purchases(self.purchases(), self.touches())
+
 
 # --- dimensions -------------------------------------------------------------
 
@@ -186,3 +216,190 @@ def region_report_fixed_line(spark: SparkSession, root: str) -> DataFrame:
     """The hourly region report over fixed-line clicks only."""
     t = Tables(spark, root)
     return G.region_report_fixed_line(t.clicks(), t.bands())
+
+
+# --- visitors -----------------------------------------------------------------
+
+def sessions(spark: SparkSession, root: str) -> DataFrame:
+    """Visits split by 30 minutes of inactivity, with counts, duration, device and source."""
+    return V.sessions(Tables(spark, root).session_facts())
+
+
+def user_activity_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Daily per-visitor activity by device and traffic source."""
+    return Tables(spark, root).activity()
+
+
+def user_activity_hourly(spark: SparkSession, root: str) -> DataFrame:
+    """Hourly per-visitor activity by device and traffic source."""
+    return Tables(spark, root).activity(hourly=True)
+
+
+def user_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Lifetime funnel counts, revenue and first and last dates per visitor."""
+    return V.user_totals(Tables(spark, root).activity())
+
+
+def new_users(spark: SparkSession, root: str) -> DataFrame:
+    """Activity of visitors on the first day they were seen."""
+    return V.new_users(Tables(spark, root).activity())
+
+
+def user_report(spark: SparkSession, root: str) -> DataFrame:
+    """Daily visitors and activity per pixel and device."""
+    return V.user_report(Tables(spark, root).activity())
+
+
+def user_channel_report(spark: SparkSession, root: str) -> DataFrame:
+    """Daily visitors and activity per pixel and traffic-source link key."""
+    return V.user_channel_report(Tables(spark, root).activity())
+
+
+def new_user_report(spark: SparkSession, root: str) -> DataFrame:
+    """Daily new visitors and first-day activity per pixel and device."""
+    return V.user_report(V.new_users(Tables(spark, root).activity()))
+
+
+def new_user_channel_report(spark: SparkSession, root: str) -> DataFrame:
+    """Daily new visitors and first-day activity per pixel and link key."""
+    return V.user_channel_report(V.new_users(Tables(spark, root).activity()))
+
+
+def duration_report(spark: SparkSession, root: str) -> DataFrame:
+    """Daily distribution of visit lengths per pixel."""
+    return V.duration_report(Tables(spark, root).session_facts())
+
+
+def retention_report(spark: SparkSession, root: str) -> DataFrame:
+    """Returning visitors 0 to 28 days after their first-seen day."""
+    return V.retention_report(Tables(spark, root).activity())
+
+
+# --- products -------------------------------------------------------------------
+
+def product_feed(spark: SparkSession, root: str, end_day: str | None = None, n: int = 28) -> DataFrame:
+    """Latest catalog record per product over the trailing days (default: 28 up to the last date)."""
+    catalog = C.catalog_records(Tables(spark, root).pixel_events)
+    end_day = end_day or C.last_date(catalog)
+    return C.product_feed(catalog, end_day, n)
+
+
+def purchase_items(spark: SparkSession, root: str) -> DataFrame:
+    """One row per product line of every purchase, with its positional price."""
+    return C.purchase_items(Tables(spark, root).purchases())
+
+
+def product_ranking(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """Daily top products per pixel by views, cart adds and purchases."""
+    return C.product_ranking(Tables(spark, root).products(), k)
+
+
+def product_audience(spark: SparkSession, root: str, end_day: str | None = None, n: int = 28) -> DataFrame:
+    """Per visitor and product: funnel counts over trailing days and latest details."""
+    products = Tables(spark, root).products()
+    end_day = end_day or C.last_date(products.withColumn("event_ts", wall_clock_ts(F.col("log_date_time"))))
+    return C.product_audience(products, end_day, n)
+
+
+def category_report(spark: SparkSession, root: str) -> DataFrame:
+    """Daily product activity per pixel and category levels."""
+    return C.category_report(Tables(spark, root).products())
+
+
+def event_amount_report(spark: SparkSession, root: str) -> DataFrame:
+    """Daily money of product views, cart adds and purchases per pixel and currency."""
+    return C.event_amount_report(Tables(spark, root).products())
+
+
+def user_purchase_history(spark: SparkSession, root: str) -> DataFrame:
+    """Per-visitor order history per pixel and currency."""
+    return C.user_purchase_history(Tables(spark, root).purchases())
+
+
+def days_since_last_order(spark: SparkSession, root: str, as_of_day: str | None = None) -> DataFrame:
+    """Days from each buyer's last order to ``as_of_day`` (default: the last purchase date)."""
+    purchases = Tables(spark, root).purchases()
+    as_of_day = as_of_day or C.last_date(purchases.withColumn("event_ts", wall_clock_ts(F.col("log_date_time"))))
+    return C.days_since_last_order(purchases, as_of_day)
+
+
+# --- attribution ------------------------------------------------------------------
+
+def attribute_purchases(spark: SparkSession, root: str) -> DataFrame:
+    """Each purchase credited to the last non-direct touch within 28 days, else direct."""
+    return Tables(spark, root).attributed()
+
+
+def last_click_report(spark: SparkSession, root: str) -> DataFrame:
+    """Daily orders and revenue per pixel, link key and currency under last-click attribution."""
+    return A.last_click_report(Tables(spark, root).attributed())
+
+
+def top_revenue_channels(spark: SparkSession, root: str) -> DataFrame:
+    """The ten channels with the most attributed revenue per pixel and currency."""
+    return A.top_revenue_channels(Tables(spark, root).attributed())
+
+
+def ecomm_report_web(spark: SparkSession, root: str) -> DataFrame:
+    """Per-site daily orders, buyers and revenue, in total and ad-attributed."""
+    t = Tables(spark, root)
+    return A.ecomm_report_web(t.attributed(), t.sites())
+
+
+# --- traffic reports ----------------------------------------------------------------
+
+def keyword_report(spark: SparkSession, root: str) -> DataFrame:
+    """Daily search keywords per pixel and portal."""
+    return TR.keyword_report(Tables(spark, root).touches())
+
+
+def referrer_report(spark: SparkSession, root: str) -> DataFrame:
+    """Daily referring hosts and paths per pixel and medium."""
+    return TR.referrer_report(Tables(spark, root).touches())
+
+
+def discover_codes(spark: SparkSession, root: str) -> DataFrame:
+    """Media, channel and campaign codes in traffic but missing from the dimensions."""
+    t = Tables(spark, root)
+    return TR.discover_codes(t.touches(), t.dim_media, t.dim_channel, t.dim_campaign)
+
+
+def recent_inflow(spark: SparkSession, root: str, end: str | None = None, minutes: int = 5) -> DataFrame:
+    """Arrivals per pixel and channel in the last ``minutes`` before ``end``.
+
+    ``end`` defaults to the minute after the latest touch, so the window
+    covers the newest data.
+    """
+    touches = Tables(spark, root).touches()
+    if end is None:
+        latest = touches.agg(F.max(wall_clock_ts(F.col("log_date_time"))).alias("m")).first()["m"]
+        if latest is None:
+            end = "1970-01-01 00:00"
+        else:
+            end = (latest.replace(second=0, microsecond=0) + datetime.timedelta(minutes=1)
+                   ).strftime("%Y-%m-%d %H:%M")
+    return TR.recent_inflow(touches, end, minutes)
+
+
+# --- preparation ----------------------------------------------------------------------
+
+def pseudonymize_ids(spark: SparkSession, root: str, salt: str = DEFAULT_SALT) -> DataFrame:
+    """The click log with visitor ids replaced by salted SHA-512 digests (every row kept)."""
+    return P.pseudonymize(Tables(spark, root).ad_clicks, ["p_cid"], salt)
+
+
+def clean_text(spark: SparkSession, root: str) -> DataFrame:
+    """Product names of product views cleaned, with an e-mail flag."""
+    views = TB.product_events(Tables(spark, root).pixel_events, kinds=["view_content"], fields=["content_name"])
+    return P.clean_text(views)
+
+
+def coerce_measures(spark: SparkSession, root: str) -> DataFrame:
+    """Text prices of product events as decimals (0 when unreadable)."""
+    return P.coerce_measures(TB.product_events(Tables(spark, root).pixel_events, fields=["value"]))
+
+
+def with_calendar(spark: SparkSession, root: str, shift_days: int = 0, shift_hours: int = 0) -> DataFrame:
+    """Pixel events with shifted time, yyyyMMdd, weekday and Sunday-based week of year."""
+    events = TB.once_per_id(Tables(spark, root).pixel_events.select("id", "log_date_time"))
+    return P.with_calendar(events, shift_days, shift_hours)

@@ -224,3 +224,20 @@ def classify_touches_compat(views: DataFrame, clicks: DataFrame, channels: DataF
     return (view_touches(views, None, others)
             .unionByName(utm_touches_compat(views, channels))
             .unionByName(click_touches(clicks)))
+
+
+def view_sources(views: DataFrame, channels: DataFrame) -> DataFrame:
+    """Page views with ``source``: the highest-coded touch the view yields, or NULL.
+
+    Computed in the same pass as the classification, so visit-level jobs can
+    credit a view's traffic source without joining touches back by id.
+    ``source`` holds the type code and the link key.
+    """
+    df = _utm_values_with_channel(views, channels)
+    rules = [_VIEW_RULES[t]() for t in _VIEW_RULES]
+    matches = F.filter(F.array(*[F.when(c, t) for c, t in rules]), lambda x: x.isNotNull())
+    best = F.array_max(matches)
+    source = F.when(best.isNotNull(), F.struct(
+        best["conversion_rawdata_type_code"].alias("conversion_rawdata_type_code"),
+        *[best[c].alias(c) for c in S.LINK_KEY]))
+    return df.select(*views.columns, "process_date", "device_type_code", source.alias("source"))

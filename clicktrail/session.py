@@ -58,3 +58,20 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     if "://" not in path:
         os.makedirs(path, exist_ok=True)
     return path
+
+
+def materialize(df, *partition_cols: str):
+    """Write ``df`` once to the shared checkpoint folder and cut its lineage.
+
+    Used where a multi-pass job reads the same intermediate table several
+    times (sessionization, attribution): the upstream scan, deduplication
+    and classification then run once.  With ``partition_cols`` the rows are
+    hash-partitioned first, and the checkpoint keeps that partitioning, so
+    later windows and aggregates on those keys need no further shuffle.
+    The checkpoint is reliable (not executor-local), so losing an executor
+    does not lose it.
+    """
+    shared_dir(df.sparkSession)
+    if partition_cols:
+        df = df.repartition(*partition_cols)
+    return df.checkpoint(eager=True)
