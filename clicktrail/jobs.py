@@ -280,7 +280,7 @@ def retention_report(spark: SparkSession, root: str) -> DataFrame:
 def product_feed(spark: SparkSession, root: str, end_day: str | None = None, n: int = 28) -> DataFrame:
     """Latest catalog record per product over the trailing days (default: 28 up to the last date)."""
     catalog = C.catalog_records(Tables(spark, root).pixel_events)
-    end_day = end_day or C.last_date(catalog)
+    end_day = end_day or C.last_date(C.feed_rows(catalog))
     return C.product_feed(catalog, end_day, n)
 
 
@@ -297,7 +297,7 @@ def product_ranking(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
 def product_audience(spark: SparkSession, root: str, end_day: str | None = None, n: int = 28) -> DataFrame:
     """Per visitor and product: funnel counts over trailing days and latest details."""
     products = Tables(spark, root).products()
-    end_day = end_day or C.last_date(products.withColumn("event_ts", wall_clock_ts(F.col("log_date_time"))))
+    end_day = end_day or C.last_date(C.audience_lines(products))
     return C.product_audience(products, end_day, n)
 
 

@@ -47,10 +47,15 @@ def last_date(df: DataFrame, ts_col: str = "event_ts") -> str | None:
     return df.agg(F.date_format(F.max(ts_col), "yyyy-MM-dd").alias("d")).first()["d"]
 
 
+def feed_rows(catalog: DataFrame) -> DataFrame:
+    """Catalog records usable for the feed: catalog, product and a parseable time."""
+    return catalog.where(F.col("catalog_id").isNotNull() & F.col("content_ids").isNotNull()
+                         & F.col("event_ts").isNotNull())
+
+
 def product_feed(catalog: DataFrame, end_day: str, n: int = 28) -> DataFrame:
     """Latest record per catalog and product (``content_ids`` text) in the trailing window."""
-    c = catalog.where(F.col("catalog_id").isNotNull() & F.col("content_ids").isNotNull()
-                      & F.col("event_ts").isNotNull() & in_trailing_days(F.col("event_ts"), end_day, n))
+    c = feed_rows(catalog).where(in_trailing_days(F.col("event_ts"), end_day, n))
     latest = F.max(F.struct("event_ts", "id", "pixel_id", "log_date_time", *FEED_FIELDS)).alias("r")
     g = c.groupBy("catalog_id", F.col("content_ids").alias("content_id")).agg(latest)
     return g.select("catalog_id", "content_id", F.col("r.pixel_id").alias("pixel_id"),
@@ -99,10 +104,14 @@ def product_ranking(products: DataFrame, k: int = 10) -> DataFrame:
     return ranked.where(keep)
 
 
+def audience_lines(products: DataFrame) -> DataFrame:
+    """Product lines of known visitors."""
+    return product_lines(products).where(F.col("p_cid").isNotNull())
+
+
 def product_audience(products: DataFrame, end_day: str, n: int = 28) -> DataFrame:
     """Per visitor and product over the trailing days: counts by kind and latest details."""
-    lines = product_lines(products).where(F.col("p_cid").isNotNull()
-                                          & in_trailing_days(F.col("event_ts"), end_day, n))
+    lines = audience_lines(products).where(in_trailing_days(F.col("event_ts"), end_day, n))
     latest = F.max(F.struct("event_ts", "id", "content_name", "content_category", "value")).alias("r")
     g = lines.groupBy("pixel_id", "p_cid", "content_id").agg(*_kind_counts(), latest)
     return g.select("pixel_id", "p_cid", "content_id", *[name for _, name in KIND_COUNTS],
