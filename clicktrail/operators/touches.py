@@ -143,7 +143,7 @@ _VIEW_RULES = {S.LANDING: _landing, S.DIRECT: _direct, S.REFERRAL: _referral,
                S.UTM: _utm, S.SEARCH: _search}
 
 
-def _project(df: DataFrame, touch: str = "t") -> DataFrame:
+def _project(df: DataFrame, touch: str = "t", keep=()) -> DataFrame:
     cols = []
     for c in S.TOUCH_COLUMNS:
         if c == "conversion_rawdata_type_code" or c in _PER_TYPE:
@@ -152,7 +152,7 @@ def _project(df: DataFrame, touch: str = "t") -> DataFrame:
             cols.append(F.col("id").alias("ids"))
         else:
             cols.append(F.col(c))
-    return df.select(*cols)
+    return df.select(*cols, *keep)
 
 
 def _utm_values_with_channel(views: DataFrame, channels: DataFrame | None) -> DataFrame:
@@ -162,24 +162,24 @@ def _utm_values_with_channel(views: DataFrame, channels: DataFrame | None) -> Da
     return _with_utm_channel(df, channels)
 
 
-def view_touches(views: DataFrame, channels: DataFrame | None, types=None) -> DataFrame:
+def view_touches(views: DataFrame, channels: DataFrame | None, types=None, keep=()) -> DataFrame:
     """Touches of deduplicated page views for the given type codes (all five by default).
 
     One pass: every rule is evaluated on each view and the matching ones are
     exploded.  ``channels`` is :func:`channel_dimension`'s output, needed for
-    CRT004 only.
+    CRT004 only.  Columns named in ``keep`` are carried through unchanged.
     """
     types = list(types or _VIEW_RULES)
     df = _utm_values_with_channel(views, channels if S.UTM in types else None)
     rules = [_VIEW_RULES[t]() for t in types]
     if len(rules) == 1:
         cond, touch = rules[0]
-        return _project(df.where(cond).select("*", touch.alias("t")))
+        return _project(df.where(cond).select("*", touch.alias("t")), keep=keep)
     matches = F.filter(F.array(*[F.when(c, t) for c, t in rules]), lambda x: x.isNotNull())
-    return _project(df.select("*", F.explode(matches).alias("t")))
+    return _project(df.select("*", F.explode(matches).alias("t")), keep=keep)
 
 
-def click_touches(clicks: DataFrame) -> DataFrame:
+def click_touches(clicks: DataFrame, keep=()) -> DataFrame:
     """Every deduplicated ad click as a CRT006 touch carrying its link key and token."""
     vals = {c: F.coalesce(F.col(c), _empty()) for c in S.LINK_KEY}
     vals["utm_content"] = F.col("uu_id")
@@ -190,7 +190,7 @@ def click_touches(clicks: DataFrame) -> DataFrame:
         R.device_type(F.col("user_agent")).alias("device_type_code"),
         *[vals.get(c, _empty()).alias(c) for c in [*S.LINK_KEY, *S.UTM_FIELDS]],
         F.col("id").alias("ids"), _empty().alias("href"), _empty().alias("referrer"),
-        "log_date_time", F.col("iso_date_time").alias("iso_date"),
+        "log_date_time", F.col("iso_date_time").alias("iso_date"), *keep,
     )
 
 

@@ -1,0 +1,251 @@
+"""Scheduled runs: hourly classification and reports, the daily run, rebuilding a day.
+
+A store is one folder holding the touch table and every output table, each
+partitioned by its period.  Runs replace exactly their period in each table,
+so rerunning a period changes nothing, and they raise on any failure.
+"""
+
+import datetime
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from clicktrail import schemas as S
+from clicktrail.functions.time import wall_clock_ts
+from clicktrail.operators import attribution as A
+from clicktrail.operators import commerce as C
+from clicktrail.operators import links as L
+from clicktrail.operators import regions as G
+from clicktrail.operators import touches as TO
+from clicktrail.operators import traffic_reports as TR
+from clicktrail.operators import visitors as V
+from clicktrail.session import new_work_dir
+from clicktrail.sources import sinks as K
+from clicktrail.sources import tables as TB
+
+# Days of touch history the last-click attribution looks back.
+ATTRIBUTION_DAYS = 28
+# Days of history retention rows cover.
+RETENTION_DAYS = 28
+
+
+def _shift(day: str, days: int) -> str:
+    return (datetime.date.fromisoformat(day) + datetime.timedelta(days=days)).isoformat()
+
+
+def previous_hour(now: datetime.datetime | None = None) -> str:
+    now = now or datetime.datetime.now()
+    return (now - datetime.timedelta(hours=1)).strftime("%Y-%m-%d %H")
+
+
+def yesterday(today: datetime.date | None = None) -> str:
+    return ((today or datetime.date.today()) - datetime.timedelta(days=1)).isoformat()
+
+
+def write_period(df: DataFrame, table: str, **period: str) -> None:
+    """Replace one period (e.g. ``report_date='2026-03-01'``) of an output table."""
+    path = table + "".join(f"/{k}={v}" for k, v in period.items())
+    df.drop(*period.keys()).write.mode("overwrite").parquet(path)
+
+
+def read_output(spark: SparkSession, table: str, **period: str) -> DataFrame:
+    """An output table's rows of one period, partition columns restored as text."""
+    path = table + "".join(f"/{k}={v}" for k, v in period.items())
+    df = spark.read.parquet(path)
+    return df.select(*[F.lit(v).alias(k) for k, v in period.items()], *df.columns)
+
+
+class Store:
+    """Folder layout of one deployment's tables."""
+
+    def __init__(self, path: str):
+        self.path = path.rstrip("/")
+
+    def __getattr__(self, name: str) -> str:
+        return f"{self.path}/{name}"
+
+
+# --- hourly --------------------------------------------------------------------------------
+
+def hourly_run(spark: SparkSession, root: str, store: str, hour: str | None = None) -> DataFrame:
+    """Classify one hour, replace it in the touch table, and write its link and region reports.
+
+    ``hour`` is 'yyyy-MM-dd HH' (default: the previous hour).  Returns the
+    hour's link report rows as stored.
+    """
+    from clicktrail.jobs import Tables
+    hour = K.check_hour(hour or previous_hour())
+    day, hh = hour.split(" ")
+    t, st = Tables(spark, root), Store(store)
+    views = TB.page_views(TB.scan_hour(t.pixel_events, hour))
+    clicks = TB.clicks(TB.scan_hour(t.ad_clicks, hour))
+    K.write_hour(TO.classify_touches(views, clicks, t.channels()), st.touches, hour)
+
+    stored = K.read_touches(spark, st.touches).where((F.col("log_date") == day) & (F.col("log_hour") == hh))
+    link = L.link_report(stored.drop(*K.PERIOD_COLUMNS), t.sites(), hourly=True)
+    write_period(link, st.link_report_hourly, report_date=day, report_hour=hh)
+    write_period(G.region_report(clicks, t.bands()), st.region_report, report_date=day, report_hour=hh)
+    return read_output(spark, st.link_report_hourly, report_date=day, report_hour=hh).select(*link.columns)
+
+
+# --- rebuild a day ---------------------------------------------------------------------------
+
+def rebuild_day(spark: SparkSession, root: str, store: str, day: str) -> DataFrame:
+    """Reclassify one whole day, replace its touches and rewrite both link reports for it."""
+    from clicktrail.jobs import Tables
+    day = K.check_day(day)
+    t, st = Tables(spark, root), Store(store)
+    views = TB.page_views(TB.scan_day(t.pixel_events, day))
+    clicks = TB.clicks(TB.scan_day(t.ad_clicks, day))
+    K.write_day(TO.classify_touches(views, clicks, t.channels()), st.touches, day)
+
+    stored = K.read_touches(spark, st.touches).where(F.col("log_date") == day).drop(*K.PERIOD_COLUMNS)
+    write_period(L.link_report(stored, t.sites()), st.link_report_daily, report_date=day)
+    hourly = L.link_report(stored, t.sites(), hourly=True)
+    (hourly.drop("report_date").repartition("report_hour").write.mode("overwrite")
+     .partitionBy("report_hour").parquet(f"{st.link_report_hourly}/report_date={day}"))
+    return stored.select(*S.TOUCH_COLUMNS)
+
+
+# --- daily ----------------------------------------------------------------------------------------
+
+def _view_sources_from_touches(views: DataFrame, touches: DataFrame) -> DataFrame:
+    """Page views with the highest-coded stored touch of each view as ``source``."""
+    src = (touches.where(F.col("conversion_rawdata_type_code") != S.CLICK)
+           .groupBy("ids").agg(F.max(F.struct("conversion_rawdata_type_code", *S.LINK_KEY)).alias("source")))
+    return (views.join(src, views["id"] == src["ids"], "left").drop("ids")
+            .withColumn("device_type_code", TO.R.device_type(F.col("user_agent"))))
+
+
+def _session_facts(spark, t, st, first_day: str, last_day: str) -> DataFrame:
+    """Sessions built from events of ``[first_day - 1, last_day + 1]`` with sources from stored touches."""
+    lo, hi = _shift(first_day, -1), _shift(last_day, 1)
+    events = TB.scan_days(t.pixel_events, lo, hi)
+    touches = K.read_touches(spark, st.touches).where(F.col("log_date").between(lo, hi))
+    views = _view_sources_from_touches(TB.page_views(events), touches)
+    facts = V.session_facts(V.visit_events(views, TB.product_events(events)))
+    start = F.date_format("session_start", "yyyy-MM-dd")
+    return facts.where(start.between(first_day, last_day))
+
+
+def bootstrap_totals(spark: SparkSession, root: str, store: str, before_day: str) -> DataFrame | None:
+    """Lifetime totals of all activity before ``before_day``, in one pass (first run of a store)."""
+    from clicktrail.jobs import Tables
+    t, st = Tables(spark, root), Store(store)
+    lo = t.pixel_events.agg(F.min(wall_clock_ts(F.col("log_date_time"))).alias("m")).first()["m"]
+    if lo is None or lo.date().isoformat() >= before_day:
+        return None
+    facts = _session_facts(spark, t, st, lo.date().isoformat(), _shift(before_day, -1))
+    return V.user_totals(V.user_activity(facts))
+
+
+def _retention_for_day(activity_day: DataFrame, snapshot: DataFrame, day: str) -> DataFrame:
+    """Retention rows whose cohort date plus offset is ``day``."""
+    lo = _shift(day, -RETENTION_DAYS)
+    cohorts = snapshot.where(F.col("first_date").between(lo, day)).select(
+        "pixel_id", "p_cid", F.col("first_date").alias("cohort_date"))
+    sizes = cohorts.groupBy("pixel_id", "cohort_date").agg(F.count(F.lit(1)).alias("cohort_size"))
+    active = activity_day.select("pixel_id", "p_cid").distinct().join(cohorts, ["pixel_id", "p_cid"])
+    returning = active.groupBy("pixel_id", "cohort_date").agg(F.count(F.lit(1)).alias("returning"))
+    return (returning.join(sizes, ["pixel_id", "cohort_date"])
+            .select("pixel_id", "cohort_date",
+                    F.datediff(F.to_date(F.lit(day)), F.to_date("cohort_date")).cast("int").alias("day_offset"),
+                    "cohort_size", "returning", (F.col("returning") / F.col("cohort_size")).alias("rate")))
+
+
+def daily_run(spark: SparkSession, root: str, store: str, day: str | None = None) -> DataFrame:
+    """Write one day's link report and every visitor, product and attribution output.
+
+    Reads the day's stored touches (from the hourly runs), the events of the
+    day and its neighbours (sessions cross midnight), 28 days of touches for
+    attribution, and the previous day's lifetime snapshot (built in one pass
+    on a store's first run).  Returns the day's link report rows as stored.
+    """
+    from clicktrail.jobs import Tables
+    day = K.check_day(day or yesterday())
+    t, st = Tables(spark, root), Store(store)
+    all_touches = K.read_touches(spark, st.touches)
+    touches = all_touches.where(F.col("log_date") == day).drop(*K.PERIOD_COLUMNS)
+
+    write_period(L.link_report(touches, t.sites()), st.link_report_daily, report_date=day)
+
+    catalog = C.catalog_records(TB.scan_days(t.pixel_events, _shift(day, -27), day))
+    write_period(C.product_feed(catalog, day, 28), st.product_feed, feed_date=day)
+    products_28 = TB.product_events(TB.scan_days(t.pixel_events, _shift(day, -27), day))
+    write_period(C.product_audience(products_28, day, 28), st.product_audience, audience_date=day)
+    products_day = TB.product_events(TB.scan_day(t.pixel_events, day))
+    write_period(C.product_ranking(products_day), st.product_ranking, activity_date=day)
+
+    facts = _session_facts(spark, t, st, day, day)
+    activity = V.user_activity(facts)
+    write_period(activity, st.user_activity_daily, activity_date=day)
+    activity = read_output(spark, st.user_activity_daily, activity_date=day)
+
+    prev_path = f"{st.user_totals}/snapshot_date={_shift(day, -1)}"
+    previous = spark.read.parquet(prev_path) if K.path_exists(spark, prev_path) else \
+        bootstrap_totals(spark, root, store, day)
+    new = activity if previous is None else activity.join(previous.select("pixel_id", "p_cid"),
+                                                          ["pixel_id", "p_cid"], "left_anti")
+    write_period(new, st.new_users, activity_date=day)
+    snapshot_path = f"{st.user_totals}/snapshot_date={day}"
+    V.advance_user_totals(previous, activity).write.mode("overwrite").parquet(snapshot_path)
+    snapshot = spark.read.parquet(snapshot_path)
+
+    new = read_output(spark, st.new_users, activity_date=day)
+    write_period(V.user_report(activity), st.user_report, activity_date=day)
+    write_period(V.user_channel_report(activity), st.user_channel_report, activity_date=day)
+    write_period(V.user_report(new), st.new_user_report, activity_date=day)
+    write_period(V.user_channel_report(new), st.new_user_channel_report, activity_date=day)
+    write_period(V.duration_report(facts), st.duration_report, activity_date=day)
+    write_period(_retention_for_day(activity, snapshot, day), st.retention_report, activity_date=day)
+
+    window = all_touches.where(F.col("log_date").between(_shift(day, -ATTRIBUTION_DAYS), day)).drop(
+        *K.PERIOD_COLUMNS)
+    purchases = TB.product_events(TB.scan_day(t.pixel_events, day), kinds=["purchased"],
+                                  fields=["p_cid", "pixel_id", "content_ids", "value", "currency"])
+    attributed = A.attribute_purchases(purchases, window)
+    write_period(A.last_click_report(attributed), st.last_click_report, purchase_date=day)
+    write_period(TR.keyword_report(touches), st.keyword_report, process_date=day)
+    write_period(TR.referrer_report(touches), st.referrer_report, process_date=day)
+
+    codes = TR.discover_codes(touches, t.dim_media, t.dim_channel, t.dim_campaign)
+    if K.path_exists(spark, st.codes):
+        codes = codes.join(spark.read.parquet(st.codes).select("kind", "code"), ["kind", "code"], "left_anti")
+    write_period(codes, st.codes, recorded_date=day)
+
+    report = read_output(spark, st.link_report_daily, report_date=day)
+    return report.select(*L.link_report(touches, t.sites()).columns)
+
+
+# --- entry points over a fresh store -----------------------------------------------------------
+
+def _last_hour(df: DataFrame) -> str | None:
+    latest = df.agg(F.max(wall_clock_ts(F.col("log_date_time"))).alias("m")).first()["m"]
+    return latest.strftime("%Y-%m-%d %H") if latest else None
+
+
+def hourly_run_job(spark: SparkSession, root: str) -> DataFrame:
+    """Run the hourly job for the latest hour of ad clicks into a fresh store."""
+    from clicktrail.jobs import Tables
+    hour = _last_hour(Tables(spark, root).ad_clicks)
+    return hourly_run(spark, root, new_work_dir(spark, "store"), hour)
+
+
+def rebuild_day_job(spark: SparkSession, root: str) -> DataFrame:
+    """Rebuild the latest day of ad clicks into a fresh store; returns that day's touches."""
+    from clicktrail.jobs import Tables
+    hour = _last_hour(Tables(spark, root).ad_clicks)
+    day = hour.split(" ")[0] if hour else yesterday()
+    return rebuild_day(spark, root, new_work_dir(spark, "store"), day)
+
+
+def daily_run_job(spark: SparkSession, root: str) -> DataFrame:
+    """Store every hour's touches (as the hourly runs do), then run the daily job for the latest day."""
+    from clicktrail.jobs import Tables
+    t = Tables(spark, root)
+    store = Store(new_work_dir(spark, "store"))
+    touches = K.with_period(t.touches()).where(F.col("log_date").isNotNull())
+    K.write_hours(touches, store.touches)
+    hour = _last_hour(t.ad_clicks)
+    day = hour.split(" ")[0] if hour else yesterday()
+    return daily_run(spark, root, store.path, day)

@@ -1,0 +1,252 @@
+"""Storage: period-partitioned folder tables, the clean click table and SQL report delivery.
+
+Folder tables are Parquet partitioned by ``log_date`` (``yyyy-MM-dd``) and
+``log_hour`` (``HH``).  Replacing a period writes that period's directory
+with Spark's overwrite mode, so every older file of the period goes away
+(also hours a rerun no longer has) and other periods are untouched.  This is
+repeatable, though not atomic on plain Parquet.
+"""
+
+import datetime
+import re
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from clicktrail import schemas as S
+from clicktrail.functions.time import wall_clock_ts
+from clicktrail.session import materialize, new_work_dir
+
+PERIOD_COLUMNS = ["log_date", "log_hour"]
+DAY_PATTERN = re.compile(r"^\d{4}-\d{2}-\d{2}$")
+HOUR_PATTERN = re.compile(r"^\d{4}-\d{2}-\d{2} \d{2}$")
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on any Hadoop-supported file system."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
+def check_day(day: str) -> str:
+    """Reject anything that is not a real ``yyyy-MM-dd`` date."""
+    if not isinstance(day, str) or not DAY_PATTERN.match(day):
+        raise ValueError(f"malformed day {day!r}; expected yyyy-MM-dd")
+    datetime.datetime.strptime(day, "%Y-%m-%d")
+    return day
+
+
+def check_hour(hour: str) -> str:
+    """Reject anything that is not a real ``yyyy-MM-dd HH`` hour."""
+    if not isinstance(hour, str) or not HOUR_PATTERN.match(hour):
+        raise ValueError(f"malformed hour {hour!r}; expected 'yyyy-MM-dd HH'")
+    datetime.datetime.strptime(hour, "%Y-%m-%d %H")
+    return hour
+
+
+def with_period(df: DataFrame, text_col: str = "log_date_time") -> DataFrame:
+    """Add ``log_date`` and ``log_hour`` from the wall-clock text (NULL when unparseable)."""
+    ts = wall_clock_ts(F.col(text_col))
+    return df.withColumn("log_date", F.date_format(ts, "yyyy-MM-dd")).withColumn("log_hour", F.date_format(ts, "HH"))
+
+
+def _period_schema(schema: T.StructType) -> T.StructType:
+    fields = [f for f in schema.fields if f.name not in PERIOD_COLUMNS]
+    return T.StructType(fields + [T.StructField(c, T.StringType()) for c in PERIOD_COLUMNS])
+
+
+def read_period_table(spark: SparkSession, table: str, schema: T.StructType) -> DataFrame:
+    """A period-partitioned table read back with ``log_date`` and ``log_hour`` kept as text."""
+    return spark.read.schema(_period_schema(schema)).option("basePath", table).parquet(table)
+
+
+def write_day(df: DataFrame, table: str, day: str) -> None:
+    """Replace day ``day`` of ``table`` with the rows of ``df`` (which must all be of that day)."""
+    check_day(day)
+    out = df.drop(*[c for c in PERIOD_COLUMNS if c in df.columns])
+    hour = F.date_format(wall_clock_ts(F.col("log_date_time")), "HH")
+    (out.withColumn("log_hour", hour).repartition("log_hour")
+     .write.mode("overwrite").partitionBy("log_hour").parquet(f"{table}/log_date={day}"))
+
+
+def write_hour(df: DataFrame, table: str, hour: str) -> None:
+    """Replace hour ``hour`` ('yyyy-MM-dd HH') of ``table``; creates the table on first write."""
+    check_hour(hour)
+    day, hh = hour.split(" ")
+    out = df.drop(*[c for c in PERIOD_COLUMNS if c in df.columns])
+    out.write.mode("overwrite").parquet(f"{table}/log_date={day}/log_hour={hh}")
+
+
+def write_hours(df: DataFrame, table: str) -> None:
+    """Replace, in one job, every hour present in ``df`` (rows need ``log_date``/``log_hour``).
+
+    Dynamic partition overwrite replaces exactly the hours that have rows
+    and leaves all other hours of the table as they were.
+    """
+    (df.repartition(*PERIOD_COLUMNS).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(*PERIOD_COLUMNS).parquet(table))
+
+
+# --- touch table -------------------------------------------------------------------
+
+def store_touches_by_day(touches: DataFrame, table: str, days, parallel: int = 4) -> None:
+    """Replace each of ``days`` in the touch table with that day's touches.
+
+    Days are independent folders, so up to ``parallel`` day writes run as
+    concurrent Spark jobs (a backfill keeps the cluster busy).
+    """
+    from concurrent.futures import ThreadPoolExecutor
+    days = list(days)
+    with ThreadPoolExecutor(max_workers=max(1, min(parallel, len(days) or 1))) as pool:
+        for f in [pool.submit(write_day, touches.where(F.col("process_date") == d), table, d) for d in days]:
+            f.result()
+
+
+def read_touches(spark: SparkSession, table: str) -> DataFrame:
+    return read_period_table(spark, table, S.TOUCH_SCHEMA)
+
+
+def present_days(touches: DataFrame) -> list[str]:
+    """Distinct non-NULL dates (a calendar-bounded handful) to plan per-day writes."""
+    rows = touches.where(F.col("process_date").isNotNull()).select("process_date").distinct().collect()
+    return sorted(r[0] for r in rows)
+
+
+def replace_day_partition_job(spark: SparkSession, root: str) -> DataFrame:
+    """Write every day of the classified touches once, then the first day again; read back."""
+    from clicktrail.jobs import Tables
+    touches = materialize(Tables(spark, root).touches())
+    table = new_work_dir(spark, "touches-by-day") + "/touches"
+    days = present_days(touches)
+    store_touches_by_day(touches, table, days)
+    if days:
+        store_touches_by_day(touches, table, days[:1])
+    return read_touches(spark, table)
+
+
+def replace_hour_partition_job(spark: SparkSession, root: str) -> DataFrame:
+    """Write every hour of the classified touches once (one job), then one hour again; read back."""
+    from clicktrail.jobs import Tables
+    touches = materialize(with_period(Tables(spark, root).touches()).where(F.col("log_date").isNotNull()))
+    table = new_work_dir(spark, "touches-by-hour") + "/touches"
+    write_hours(touches, table)
+    first = touches.agg(F.min(F.concat_ws(" ", "log_date", "log_hour")).alias("h")).first()["h"]
+    if first:
+        day, hh = first.split(" ")
+        write_hour(touches.where((F.col("log_date") == day) & (F.col("log_hour") == hh)), table, first)
+    return read_touches(spark, table)
+
+
+# --- clean click table ----------------------------------------------------------------
+
+QUARANTINE_REASON_TIME = "log_date_time is not wall-clock yyyy-MM-dd HH:mm[:ss[.f]]"
+QUARANTINE_REASON_CORRUPT = "record does not fit the click schema"
+CORRUPT_COLUMN = "_corrupt_record"
+
+
+def read_raw_clicks(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+    """Raw click records bound to the fixed flat schema; absent fields are NULL.
+
+    For JSON-lines exports, lines that do not parse keep their text in
+    ``_corrupt_record``.
+    """
+    if fmt == "json":
+        schema = T.StructType(S.AD_CLICK_SCHEMA.fields + [T.StructField(CORRUPT_COLUMN, T.StringType())])
+        return (spark.read.schema(schema).option("mode", "PERMISSIVE")
+                .option("columnNameOfCorruptRecord", CORRUPT_COLUMN).json(path))
+    return spark.read.schema(S.AD_CLICK_SCHEMA).format(fmt).load(path)
+
+
+def split_clicks(raw: DataFrame):
+    """(clean, quarantine): clean rows get ``event_ts``, ``log_date``, ``log_hour``."""
+    ts = wall_clock_ts(F.col("log_date_time"))
+    corrupt = F.col(CORRUPT_COLUMN).isNotNull() if CORRUPT_COLUMN in raw.columns else F.lit(False)
+    reason = (F.when(corrupt, F.lit(QUARANTINE_REASON_CORRUPT))
+              .when(ts.isNull(), F.lit(QUARANTINE_REASON_TIME)))
+    tagged = raw.withColumn("reason", reason)
+    clean = (tagged.where(F.col("reason").isNull())
+             .select(*S.AD_CLICK_COLUMNS, ts.alias("event_ts"),
+                     F.date_format(ts, "yyyy-MM-dd").alias("log_date"), F.date_format(ts, "HH").alias("log_hour")))
+    quarantine = tagged.where(F.col("reason").isNotNull()).select(*S.AD_CLICK_COLUMNS, "reason")
+    return clean, quarantine
+
+
+CLEAN_CLICK_SCHEMA = T.StructType(S.AD_CLICK_SCHEMA.fields + [T.StructField("event_ts", T.TimestampNTZType())])
+
+
+def ingest_clicks(spark: SparkSession, raw: DataFrame, table: str, quarantine_table: str) -> None:
+    """Store raw clicks by date and hour, one row per id, merging with what the periods hold.
+
+    Rows already stored for the periods this batch touches are merged with
+    the batch and deduplicated by id before those periods are rewritten, so
+    a rerun or a late redelivery never duplicates or drops rows.  Bad rows
+    go once per id to the quarantine table, by reason.
+    """
+    clean, bad = split_clicks(raw)
+    clean = clean.dropDuplicates(["id"])
+    merged = clean
+    if path_exists(spark, table):
+        periods = clean.select(*PERIOD_COLUMNS).distinct()
+        stored = read_period_table(spark, table, CLEAN_CLICK_SCHEMA).join(periods, PERIOD_COLUMNS, "left_semi")
+        merged = clean.unionByName(stored.select(*clean.columns)).dropDuplicates(["id"])
+    write_hours(materialize(merged), table)
+    bad_once = bad.dropDuplicates(["id"])
+    (bad_once.repartition("reason").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("reason").parquet(quarantine_table))
+
+
+def ingest_ad_clicks_job(spark: SparkSession, root: str) -> DataFrame:
+    """Ingest the whole click log into a fresh clean table and read it back."""
+    from clicktrail.sources.tables import table_path
+    base = new_work_dir(spark, "clicks-ingest")
+    raw = read_raw_clicks(spark, table_path(root, "ad_clicks"))
+    ingest_clicks(spark, raw, f"{base}/clicks", f"{base}/quarantine")
+    out = read_period_table(spark, f"{base}/clicks", CLEAN_CLICK_SCHEMA)
+    return out.select(*S.AD_CLICK_COLUMNS, "event_ts", *PERIOD_COLUMNS)
+
+
+# --- SQL report delivery -------------------------------------------------------------------
+
+def sql_column_types(df: DataFrame, text_length: int = 1024) -> str:
+    """``createTableColumnTypes`` mapping every text column to VARCHAR (not CLOB)."""
+    return ", ".join(f"{f.name} VARCHAR({text_length})" for f in df.schema.fields
+                     if isinstance(f.dataType, T.StringType))
+
+
+def append_report(df: DataFrame, url: str, table: str, properties: dict | None = None,
+                  batch_size: int = 1000) -> None:
+    """Append a finished report to a SQL table over JDBC in batches; creates the table when absent.
+
+    Existing rows stay; nothing is updated or deleted.
+    """
+    props = dict(properties or {})
+    props.setdefault("batchsize", str(batch_size))
+    (df.write.format("jdbc").mode("append").option("url", url).option("dbtable", table)
+     .option("createTableColumnTypes", sql_column_types(df)).options(**props).save())
+
+
+def read_sql_table(spark: SparkSession, url: str, table: str, properties: dict | None = None) -> DataFrame:
+    return spark.read.format("jdbc").option("url", url).option("dbtable", table).options(**(properties or {})).load()
+
+
+EMBEDDED_DRIVER = "org.apache.derby.iapi.jdbc.AutoloadedDriver"
+
+
+def append_report_sql_job(spark: SparkSession, root: str) -> DataFrame:
+    """Append the daily link report to a new in-process SQL database table and read it back.
+
+    The database is an embedded in-memory Derby instance, visible only to
+    this JVM (local mode); a cluster passes the URL of a shared database.
+    """
+    import uuid
+    from clicktrail.jobs import link_report_daily
+    report = link_report_daily(spark, root)
+    url = f"jdbc:derby:memory:clicktrail_{uuid.uuid4().hex[:12]};create=true"
+    props = {"driver": EMBEDDED_DRIVER}
+    append_report(report, url, "LINK_REPORT_DAILY", props)
+    back = read_sql_table(spark, url, "LINK_REPORT_DAILY", props)
+    renamed = back.select(*[F.col(c.upper()).alias(c) for c in report.columns])
+    return renamed.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in report.schema.fields])

@@ -41,19 +41,23 @@ def once_per_id(df: DataFrame) -> DataFrame:
     return df.distinct()
 
 
-def page_views(events: DataFrame) -> DataFrame:
-    """Page views flattened out of the envelope, one row per id."""
+def page_views(events: DataFrame, dedup: bool = True) -> DataFrame:
+    """Page views flattened out of the envelope, one row per id.
+
+    ``dedup=False`` is for streams, which drop repeated ids with bounded
+    state before this step.
+    """
     pv = events.where(F.col("page_view").isNotNull()).select(
         "id", "log_date_time", "iso_date",
         *[F.col(f"page_view.{f}").alias(f) for f in
           ("p_cid", "catalog_id", "pixel_id", "referrer", "user_agent", "href")],
     )
-    return once_per_id(pv)
+    return once_per_id(pv) if dedup else pv
 
 
-def clicks(ad_clicks_df: DataFrame) -> DataFrame:
+def clicks(ad_clicks_df: DataFrame, dedup: bool = True) -> DataFrame:
     """Ad clicks, one row per id."""
-    return once_per_id(ad_clicks_df)
+    return once_per_id(ad_clicks_df) if dedup else ad_clicks_df
 
 
 def product_events(events: DataFrame, kinds=None, fields=None) -> DataFrame:
@@ -80,3 +84,27 @@ def product_events(events: DataFrame, kinds=None, fields=None) -> DataFrame:
 def with_event_time(df: DataFrame, text_col: str = "log_date_time") -> DataFrame:
     """Add ``event_ts`` (wall-clock timestamp_ntz, NULL when unparseable)."""
     return df.withColumn("event_ts", wall_clock_ts(F.col(text_col)))
+
+
+def scan_days(df: DataFrame, first_day: str, last_day: str, text_col: str = "log_date_time") -> DataFrame:
+    """Rows whose wall-clock date lies in ``[first_day, last_day]``.
+
+    The text range test is pushed down to the Parquet scan as plain string
+    comparisons; the exact parsed date is checked after it.
+    """
+    col = F.col(text_col)
+    date = F.to_date(wall_clock_ts(col))
+    return df.where((col >= first_day) & (col < last_day + "~")
+                    & date.between(F.to_date(F.lit(first_day)), F.to_date(F.lit(last_day))))
+
+
+def scan_day(df: DataFrame, day: str, text_col: str = "log_date_time") -> DataFrame:
+    """Rows of one wall-clock day."""
+    return scan_days(df, day, day, text_col)
+
+
+def scan_hour(df: DataFrame, hour: str, text_col: str = "log_date_time") -> DataFrame:
+    """Rows of one wall-clock hour ('yyyy-MM-dd HH'); the prefix test is pushed to the scan."""
+    col = F.col(text_col)
+    ts = wall_clock_ts(col)
+    return df.where(col.startswith(hour + ":") & (F.date_format(ts, "yyyy-MM-dd HH") == hour))

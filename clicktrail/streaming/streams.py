@@ -1,0 +1,185 @@
+"""Structured Streaming versions of ingestion, classification and recent inflow.
+
+Sources are the event and click tables read as file streams in stored
+order; sinks are file sinks with a checkpoint, which makes each stream
+exactly-once across stops and restarts.  Repeated ids are dropped with
+watermark-bounded state, so state does not grow with the whole history.
+"""
+
+import datetime
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from clicktrail import schemas as S
+from clicktrail.functions.time import wall_clock_ts
+from clicktrail.operators import touches as TO
+from clicktrail.session import new_work_dir
+from clicktrail.sources import sinks as K
+from clicktrail.sources import tables as TB
+
+# How long a redelivered copy is recognised after the original (receipt time).
+DEDUP_HORIZON = "3 days"
+WINDOW = "5 minutes"
+LATENESS = "10 minutes"
+
+
+def stream_table(spark: SparkSession, root: str, name: str, schema: T.StructType,
+                 files_per_batch: int = 1) -> DataFrame:
+    """A table under ``root`` read as a file stream, oldest files first."""
+    path = TB.table_path(root, name)
+    glob = path[:-1] + "[" + path[-1] + "]"
+    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+            .option("latestFirst", "false").parquet(glob))
+
+
+def drop_repeats(stream: DataFrame, time_col: str, horizon: str = DEDUP_HORIZON) -> DataFrame:
+    """Drop repeated ids across micro-batches; state lives for ``horizon`` past ``time_col``.
+
+    Copies are equal in every field, so they share ``time_col``.
+    """
+    return stream.withWatermark(time_col, horizon).dropDuplicatesWithinWatermark(["id"])
+
+
+def with_event_time(stream: DataFrame) -> DataFrame:
+    """Add ``event_time`` (wall clock as a timestamp) and keep rows that have one."""
+    return (stream.withColumn("event_time", wall_clock_ts(F.col("log_date_time")).cast("timestamp"))
+            .where(F.col("event_time").isNotNull()))
+
+
+def _run(writer, checkpoint: str) -> None:
+    """Run a stream until the sources are drained (available-now trigger), raising on failure."""
+    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    query.awaitTermination()
+    return query
+
+
+# --- touches -------------------------------------------------------------------------------------
+
+def touch_stream(events: DataFrame, ad_clicks: DataFrame, channels: DataFrame) -> DataFrame:
+    """Classified touches of the page-view and click streams (static dimensions).
+
+    Repeated ids are dropped within the receipt-time horizon.
+    """
+    views = TB.page_views(drop_repeats(events, "iso_date"), dedup=False)
+    clicks = drop_repeats(ad_clicks, "iso_date_time")
+    return TO.view_touches(views, channels).unionByName(TO.click_touches(clicks))
+
+
+def timed_touch_stream(events: DataFrame, ad_clicks: DataFrame, channels: DataFrame) -> DataFrame:
+    """Touches with ``event_time``; repeats dropped under the event-time watermark (allowed lateness)."""
+    ev = drop_repeats(with_event_time(events), "event_time", LATENESS)
+    ck = drop_repeats(with_event_time(ad_clicks), "event_time", LATENESS)
+    pv = ev.where(F.col("page_view").isNotNull()).select(
+        "id", "log_date_time", "iso_date", "event_time",
+        *[F.col(f"page_view.{f}").alias(f) for f in
+          ("p_cid", "catalog_id", "pixel_id", "referrer", "user_agent", "href")])
+    return TO.view_touches(pv, channels, keep=["event_time"]).unionByName(
+        TO.click_touches(ck, keep=["event_time"]))
+
+
+def stream_touches(spark: SparkSession, root: str, table: str, checkpoint: str) -> None:
+    """Append newly arrived touches to the touch table, partitioned by date and hour."""
+    from clicktrail.jobs import Tables
+    t = Tables(spark, root)
+    touches = K.with_period(touch_stream(stream_table(spark, root, "pixel_events", S.PIXEL_EVENT_SCHEMA),
+                                         stream_table(spark, root, "ad_clicks", S.AD_CLICK_SCHEMA),
+                                         t.channels()))
+    _run(touches.writeStream.format("parquet").outputMode("append").partitionBy(*K.PERIOD_COLUMNS)
+         .option("path", table), checkpoint)
+
+
+def stream_touches_job(spark: SparkSession, root: str) -> DataFrame:
+    """Stream both tables into a fresh touch table, restart once from the checkpoint, read back."""
+    base = new_work_dir(spark, "stream-touches")
+    for _ in range(2):
+        stream_touches(spark, root, f"{base}/touches", f"{base}/checkpoint")
+    return K.read_touches(spark, f"{base}/touches").select(*S.TOUCH_COLUMNS)
+
+
+# --- inflow windows ------------------------------------------------------------------------------------
+
+INFLOW_COLUMNS = ["window_start", "window_end", "pixel_id", "channel_id", "click", "unique_click"]
+
+
+def _inflow_rows(touches: DataFrame) -> DataFrame:
+    """Non-landing touches with a blank channel as '' (``event_time`` added when missing)."""
+    ch = F.col("channel_id")
+    if "event_time" not in touches.columns:
+        touches = with_event_time(touches)
+    return (touches.where(F.col("conversion_rawdata_type_code") != S.LANDING)
+            .withColumn("channel_id", F.when(ch.isNull() | (F.trim(ch) == ""), F.lit("")).otherwise(ch)))
+
+
+def windowed_inflow(rows: DataFrame) -> DataFrame:
+    """Touches and distinct visitors per tumbling window, pixel and channel.
+
+    Distinct visitors are counted in two steps (per visitor, then per
+    group), which a stream supports with bounded, watermark-evicted state.
+    """
+    per_visitor = rows.groupBy(F.window("event_time", WINDOW).alias("w"), "pixel_id", "channel_id", "p_cid").agg(
+        F.count("p_cid").alias("n"))
+    per_group = per_visitor.groupBy("w", "pixel_id", "channel_id").agg(
+        F.sum("n").cast("bigint").alias("click"), F.count("p_cid").alias("unique_click"))
+    return per_group.select(F.col("w.start").cast("timestamp_ntz").alias("window_start"),
+                            F.col("w.end").cast("timestamp_ntz").alias("window_end"),
+                            "pixel_id", "channel_id", "click", "unique_click")
+
+
+def stream_inflow(spark: SparkSession, root: str, table: str, checkpoint: str):
+    """Emit each closed 5-minute window once; returns the final watermark (or None)."""
+    from clicktrail.jobs import Tables
+    t = Tables(spark, root)
+    touches = timed_touch_stream(stream_table(spark, root, "pixel_events", S.PIXEL_EVENT_SCHEMA),
+                                 stream_table(spark, root, "ad_clicks", S.AD_CLICK_SCHEMA), t.channels())
+    query = _run(windowed_inflow(_inflow_rows(touches))
+                 .writeStream.format("parquet").outputMode("append").option("path", table), checkpoint)
+    progress = query.lastProgress or {}
+    mark = (progress.get("eventTime") or {}).get("watermark")
+    return mark
+
+
+def stream_inflow_job(spark: SparkSession, root: str) -> DataFrame:
+    """Stream both tables, restart once, then close the windows still open at the end of input.
+
+    A bounded replay never sees later rows that would move the watermark
+    past its last windows; those windows are counted by the batch job over
+    the same rows (the exact recount) and added once.
+    """
+    from clicktrail.jobs import Tables
+    base = new_work_dir(spark, "stream-inflow")
+    mark = None
+    for _ in range(2):
+        mark = stream_inflow(spark, root, f"{base}/windows", f"{base}/checkpoint") or mark
+    closed = spark.read.parquet(f"{base}/windows").select(*INFLOW_COLUMNS)
+    batch = windowed_inflow(_inflow_rows(Tables(spark, root).touches()))
+    if mark:
+        cut = datetime.datetime.strptime(mark[:19], "%Y-%m-%dT%H:%M:%S")
+        closed = closed.where(F.col("window_end") <= F.lit(cut).cast("timestamp_ntz"))
+        still_open = batch.where(F.col("window_end") > F.lit(cut).cast("timestamp_ntz"))
+    else:
+        closed = closed.limit(0)
+        still_open = batch
+    return closed.unionByName(still_open)
+
+
+# --- click ingestion -----------------------------------------------------------------------------------
+
+def stream_ingest_ad_clicks(spark: SparkSession, root: str, table: str, quarantine: str, checkpoint: str) -> None:
+    """Continuously store clean clicks by date and hour and quarantine bad ones, once per id."""
+    clicks = drop_repeats(stream_table(spark, root, "ad_clicks", S.AD_CLICK_SCHEMA), "iso_date_time")
+    clean, bad = K.split_clicks(clicks)
+    _run(clean.writeStream.format("parquet").outputMode("append").partitionBy(*K.PERIOD_COLUMNS)
+         .option("path", table), f"{checkpoint}/clean")
+    _run(bad.writeStream.format("parquet").outputMode("append").option("path", quarantine),
+         f"{checkpoint}/quarantine")
+
+
+def stream_ingest_ad_clicks_job(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the click log into a fresh clean table, restart once, and read the table back."""
+    base = new_work_dir(spark, "stream-clicks")
+    for _ in range(2):
+        stream_ingest_ad_clicks(spark, root, f"{base}/clicks", f"{base}/quarantine", f"{base}/checkpoint")
+    out = K.read_period_table(spark, f"{base}/clicks", K.CLEAN_CLICK_SCHEMA)
+    return out.select(*S.AD_CLICK_COLUMNS, "event_ts", *K.PERIOD_COLUMNS)
