@@ -22,6 +22,7 @@ from clicktrail.operators import regions as G
 from clicktrail.operators import touches as TO
 from clicktrail.operators import traffic_reports as TR
 from clicktrail.operators import visitors as V
+from clicktrail.session import materialize
 from clicktrail.sources import tables as TB
 
 # Salt used by the pseudonymization job unless the caller passes one.
@@ -55,6 +56,11 @@ class Tables:
     def touches(self) -> DataFrame:
         return TO.classify_touches(self.views(), self.clicks(), self.channels())
 
+    def stored_touches(self) -> DataFrame:
+        """Touches classified once and kept in the shared folder, for jobs that read them
+        several times (as reports read the stored touch table in production)."""
+        return materialize(self.touches())
+
     def products(self) -> DataFrame:
         return TB.product_events(self.pixel_events)
 
@@ -143,7 +149,7 @@ def touch_type_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def match_click_landings(spark: SparkSession, root: str) -> DataFrame:
     """Every click paired with the landings that carry its token on the same day, pixel and link."""
-    return L.match_click_landings(Tables(spark, root).touches())
+    return L.match_click_landings(Tables(spark, root).stored_touches())
 
 
 def inflow_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -153,37 +159,37 @@ def inflow_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def landing_counts(spark: SparkSession, root: str) -> DataFrame:
     """Daily click-to-landing pair counts per pixel and link key."""
-    return L.landing_counts(Tables(spark, root).touches())
+    return L.landing_counts(Tables(spark, root).stored_touches())
 
 
 def link_report_daily(spark: SparkSession, root: str) -> DataFrame:
     """The daily ad-link report per site and link key."""
     t = Tables(spark, root)
-    return L.link_report(t.touches(), t.sites())
+    return L.link_report(t.stored_touches(), t.sites())
 
 
 def link_report_hourly(spark: SparkSession, root: str) -> DataFrame:
     """The hourly ad-link report; clicks pair with landings of the same hour."""
     t = Tables(spark, root)
-    return L.link_report(t.touches(), t.sites(), hourly=True)
+    return L.link_report(t.stored_touches(), t.sites(), hourly=True)
 
 
 def link_report_daily_compat(spark: SparkSession, root: str) -> DataFrame:
     """The daily link report with the historical join that ignores media."""
     t = Tables(spark, root)
-    return L.link_report(t.touches(), t.sites(), compat=True)
+    return L.link_report(t.stored_touches(), t.sites(), compat=True)
 
 
 def link_report_hourly_compat(spark: SparkSession, root: str) -> DataFrame:
     """The hourly link report with the historical media- and hour-blind join."""
     t = Tables(spark, root)
-    return L.link_report(t.touches(), t.sites(), hourly=True, compat=True)
+    return L.link_report(t.stored_touches(), t.sites(), hourly=True, compat=True)
 
 
 def link_report_daily_approx(spark: SparkSession, root: str) -> DataFrame:
     """The daily link report with HyperLogLog estimates of the distinct counts."""
     t = Tables(spark, root)
-    return L.link_report(t.touches(), t.sites(), approx=True)
+    return L.link_report(t.stored_touches(), t.sites(), approx=True)
 
 
 # --- region reports -------------------------------------------------------------

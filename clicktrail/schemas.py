@@ -80,3 +80,23 @@ PRODUCT_KINDS = {
 }
 
 MONEY = T.DecimalType(18, 2)
+
+
+def _text_table(*columns):
+    return T.StructType([T.StructField(c, T.StringType()) for c in columns])
+
+
+# Stored schemas of the dimension tables; every column is text.
+DIMENSION_SCHEMAS = {
+    "dim_pixel": _text_table("pixel_id", "catalog_id", "pixel_name", "use_yn", "del_yn"),
+    "dim_web": _text_table("web_id", "pixel_id", "catalog_id", "web_name", "web_url", "use_yn", "del_yn"),
+    "dim_user_web": _text_table("user_id", "web_id", "use_yn", "del_yn"),
+    "dim_channel": _text_table("channel_id", "regist_id", "channel_name", "save_type_code", "utm_medium",
+                               "utm_source", "utm_term", "utm_content", "use_yn", "del_yn"),
+    "dim_channel_utm": _text_table("channel_id", "utm_campaign", "use_yn", "del_yn"),
+    "dim_media": _text_table("media_id", "media_name", "use_yn", "del_yn"),
+    "dim_campaign": _text_table("campaign_id", "campaign_name", "use_yn", "del_yn"),
+    "dim_region_mobile_ip": _text_table("ip_band", "company", "network_type", "use_yn", "del_yn"),
+}
+
+TABLE_SCHEMAS = {"pixel_events": PIXEL_EVENT_SCHEMA, "ad_clicks": AD_CLICK_SCHEMA, **DIMENSION_SCHEMAS}

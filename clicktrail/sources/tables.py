@@ -19,8 +19,13 @@ def table_path(root: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """One table under ``root``; the stored schema is used as it is."""
-    return spark.read.parquet(table_path(root, name))
+    """One table under ``root``, bound to its fixed schema when it has one.
+
+    A fixed schema skips schema inference and makes absent fields NULL.
+    """
+    schema = S.TABLE_SCHEMAS.get(name)
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    return reader.parquet(table_path(root, name))
 
 
 def pixel_events(spark: SparkSession, root: str) -> DataFrame:
