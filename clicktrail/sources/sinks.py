@@ -175,6 +175,14 @@ def split_clicks(raw: DataFrame):
 
 
 CLEAN_CLICK_SCHEMA = T.StructType(S.AD_CLICK_SCHEMA.fields + [T.StructField("event_ts", T.TimestampNTZType())])
+QUARANTINE_SCHEMA = T.StructType(S.AD_CLICK_SCHEMA.fields + [T.StructField("reason", T.StringType())])
+
+
+def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
+    """The quarantine table (empty when no bad row was ever written)."""
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], QUARANTINE_SCHEMA)
+    return spark.read.schema(QUARANTINE_SCHEMA).option("basePath", path).parquet(path)
 
 
 def ingest_clicks(spark: SparkSession, raw: DataFrame, table: str, quarantine_table: str) -> None:
