@@ -236,8 +236,16 @@ def append_report(df: DataFrame, url: str, table: str, properties: dict | None =
      .option("createTableColumnTypes", sql_column_types(df)).options(**props).save())
 
 
-def read_sql_table(spark: SparkSession, url: str, table: str, properties: dict | None = None) -> DataFrame:
-    return spark.read.format("jdbc").option("url", url).option("dbtable", table).options(**(properties or {})).load()
+def read_sql_table(spark: SparkSession, url: str, table: str | None = None, properties: dict | None = None,
+                   query: str | None = None) -> DataFrame:
+    """A SQL table (``table``) or the result of a subquery (``query``) over JDBC.
+
+    Pass ``partitionColumn``, ``lowerBound``, ``upperBound`` and
+    ``numPartitions`` in ``properties`` to read a large table in parallel.
+    """
+    reader = spark.read.format("jdbc").option("url", url).options(**(properties or {}))
+    reader = reader.option("query", query) if query is not None else reader.option("dbtable", table)
+    return reader.load()
 
 
 EMBEDDED_DRIVER = "org.apache.derby.iapi.jdbc.AutoloadedDriver"

@@ -113,3 +113,38 @@ def scan_hour(df: DataFrame, hour: str, text_col: str = "log_date_time") -> Data
     col = F.col(text_col)
     ts = wall_clock_ts(col)
     return df.where(col.startswith(hour + ":") & (F.date_format(ts, "yyyy-MM-dd HH") == hour))
+
+
+CORRUPT_COLUMN = "_corrupt_record"
+
+
+def ingest_documents(spark: SparkSession, path: str, kind: str = "pixel_events") -> DataFrame:
+    """Raw JSON-lines documents bound to a table's fixed schema.
+
+    ``kind`` names the table (``pixel_events`` with its five optional
+    payload structs, or ``ad_clicks``).  Absent fields are NULL; lines that
+    do not parse keep their text in ``_corrupt_record``.  ``event_ts``,
+    ``log_date`` and ``log_hour`` come from the wall-clock time.
+    """
+    from pyspark.sql import types as T
+    schema = T.StructType(S.TABLE_SCHEMAS[kind].fields + [T.StructField(CORRUPT_COLUMN, T.StringType())])
+    raw = (spark.read.schema(schema).option("mode", "PERMISSIVE")
+           .option("columnNameOfCorruptRecord", CORRUPT_COLUMN).json(path))
+    ts = wall_clock_ts(F.col("log_date_time"))
+    return raw.select("*", ts.alias("event_ts"), F.date_format(ts, "yyyy-MM-dd").alias("log_date"),
+                      F.date_format(ts, "HH").alias("log_hour"))
+
+
+def scan_processed(spark: SparkSession, table: str, schema, period: str) -> DataFrame:
+    """One day ('yyyy-MM-dd') or hour ('yyyy-MM-dd HH') of a date/hour-partitioned table.
+
+    The filter is on the partition columns, so only that period's folders
+    are listed and read.
+    """
+    from clicktrail.sources.sinks import read_period_table
+    df = read_period_table(spark, table, schema)
+    day, _, hour = period.partition(" ")
+    cond = F.col("log_date") == day
+    if hour:
+        cond = cond & (F.col("log_hour") == hour)
+    return df.where(cond)

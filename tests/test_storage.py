@@ -91,3 +91,35 @@ def test_sql_delivery_appends(spark):
     K.append_report(df, url, "R", props)
     back = [{k.lower(): v for k, v in r.asDict().items()} for r in K.read_sql_table(spark, url, "R", props).collect()]
     assert len(back) == 2 and back[0]["click"] == 2 and back[1]["web_id"] == "w"
+
+
+def test_ingest_documents_binds_nested_schema(spark):
+    import json
+    import os
+    base = new_work_dir(spark, "docs")
+    path = os.path.join(base, "events.json")
+    docs = [{"id": "e1", "event_code": "PAGE_VIEW", "log_date_time": "2026-03-01 10:00:00",
+             "page_view": {"p_cid": "v", "href": "https://shop.example.com/"}}]
+    with open(path, "w") as f:
+        f.write(json.dumps(docs[0]) + "\n")
+        f.write("[broken\n")  # a broken line, made up for the test
+    from clicktrail.sources.tables import ingest_documents, page_views
+    df = ingest_documents(spark, path, "pixel_events")
+    rows = sorted(df.collect(), key=lambda r: r.id or "")
+    assert rows[0]._corrupt_record is not None and rows[1].page_view.pixel_id is None
+    assert rows[1].log_date == "2026-03-01" and rows[1].log_hour == "10"
+    assert [r.id for r in page_views(df.where("_corrupt_record is null")).collect()] == ["e1"]
+
+
+def test_scan_processed_reads_one_period(spark, touches):
+    table = new_work_dir(spark, "sp") + "/touches"
+    timed = K.with_period(touches).where(F.col("log_date").isNotNull())
+    K.write_hours(timed, table)
+    from clicktrail.schemas import TOUCH_SCHEMA
+    from clicktrail.sources.tables import scan_processed
+    r = timed.select("log_date", "log_hour").first()
+    got = scan_processed(spark, table, TOUCH_SCHEMA, f"{r.log_date} {r.log_hour}")
+    want = timed.where((F.col("log_date") == r.log_date) & (F.col("log_hour") == r.log_hour))
+    assert got.count() == want.count() > 0
+    assert scan_processed(spark, table, TOUCH_SCHEMA, r.log_date).count() == \
+        timed.where(F.col("log_date") == r.log_date).count()
