@@ -17,12 +17,18 @@ def sql_names():
     return sorted(p.stem for p in SQL_DIR.glob("*.sql"))
 
 
+def sql_text(name):
+    """A reference query with ``{{classify_touches}}`` replaced by the classification query."""
+    text = (SQL_DIR / f"{name}.sql").read_text()
+    return text.replace("{{classify_touches}}", (SQL_DIR / "classify_touches.sql").read_text())
+
+
 def duck_rows(root, name):
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for t in TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{root}/{t}.parquet')")
-    rel = con.sql((SQL_DIR / f"{name}.sql").read_text())
+    rel = con.sql(sql_text(name))
     cols = rel.columns
     return cols, [dict(zip(cols, r)) for r in rel.fetchall()]
 
