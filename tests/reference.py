@@ -1,6 +1,7 @@
 """Run a job and its reference SQL (DuckDB) over the same Parquet tables and compare."""
 
 import decimal
+import re
 from collections import Counter
 from pathlib import Path
 
@@ -18,9 +19,8 @@ def sql_names():
 
 
 def sql_text(name):
-    """A reference query with ``{{classify_touches}}`` replaced by the classification query."""
-    text = (SQL_DIR / f"{name}.sql").read_text()
-    return text.replace("{{classify_touches}}", (SQL_DIR / "classify_touches.sql").read_text())
+    """A reference query with its ``{{name}}`` includes expanded."""
+    return expand_sql((SQL_DIR / f"{name}.sql").read_text(), SQL_DIR)
 
 
 def duck_rows(root, name):
@@ -57,3 +57,14 @@ def compare(spark_df, root, name):
     assert not missing and not extra, (
         f"{name}: {sum(missing.values())} missing, {sum(extra.values())} extra; "
         f"e.g. missing {list(missing)[:3]} extra {list(extra)[:3]}")
+
+
+def expand_sql(text, folder):
+    """Replace each ``{{name}}`` with the query in ``name.sql`` (beside it or under ``includes/``)."""
+    def one(match):
+        name = match.group(1)
+        path = folder / f"{name}.sql"
+        if not path.exists():
+            path = folder / "includes" / f"{name}.sql"
+        return expand_sql(path.read_text(), folder)
+    return re.sub(r"\{\{(\w+)\}\}", one, text)
