@@ -396,13 +396,15 @@ def pseudonymize_ids(spark: SparkSession, root: str, salt: str = DEFAULT_SALT) -
 
 def clean_text(spark: SparkSession, root: str) -> DataFrame:
     """Product names of product views cleaned, with an e-mail flag."""
-    views = TB.product_events(Tables(spark, root).pixel_events, kinds=["view_content"], fields=["content_name"])
+    views = TB.product_events(Tables(spark, root).pixel_events, kinds=["view_content"], fields=["content_name"],
+                              base=("id",))
     return P.clean_text(views)
 
 
 def coerce_measures(spark: SparkSession, root: str) -> DataFrame:
     """Text prices of product events as decimals (0 when unreadable)."""
-    return P.coerce_measures(TB.product_events(Tables(spark, root).pixel_events, fields=["value"]))
+    return P.coerce_measures(TB.product_events(Tables(spark, root).pixel_events, fields=["value"],
+                                               base=("id", "event_code")))
 
 
 def with_calendar(spark: SparkSession, root: str, shift_days: int = 0, shift_hours: int = 0) -> DataFrame:

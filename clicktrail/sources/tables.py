@@ -65,12 +65,13 @@ def clicks(ad_clicks_df: DataFrame, dedup: bool = True) -> DataFrame:
     return once_per_id(ad_clicks_df) if dedup else ad_clicks_df
 
 
-def product_events(events: DataFrame, kinds=None, fields=None) -> DataFrame:
-    """View, cart-add and purchase events as one table with a ``kind`` column.
+def product_events(events: DataFrame, kinds=None, fields=None, base=("id", "log_date_time")) -> DataFrame:
+    """View, cart-add and purchase events as one table with a ``kind`` column, one row per id.
 
     ``kind`` is the payload name (``view_content``, ``add_to_cart`` or
-    ``purchased``).  Each payload is read only from its own struct, so the
-    scan keeps just the nested fields asked for.
+    ``purchased``).  Only ``base`` envelope columns and the payload
+    ``fields`` asked for are read: deduplication keeps every column it is
+    given, so the projection is narrowed before it.
     """
     kinds = list(kinds or S.PRODUCT_KINDS)
     fields = list(fields or ["p_cid", "pixel_id", "catalog_id", "user_agent", "content_ids",
@@ -79,8 +80,7 @@ def product_events(events: DataFrame, kinds=None, fields=None) -> DataFrame:
     for kind in kinds:
         parts.append(
             events.where(F.col(kind).isNotNull()).select(
-                "id", "event_code", "log_date_time", "iso_date", F.lit(kind).alias("kind"),
-                *[F.col(f"{kind}.{f}").alias(f) for f in fields],
+                *base, F.lit(kind).alias("kind"), *[F.col(f"{kind}.{f}").alias(f) for f in fields],
             )
         )
     return once_per_id(reduce(DataFrame.unionByName, parts))
