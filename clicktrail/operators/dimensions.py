@@ -86,3 +86,10 @@ def active_bands(bands: DataFrame) -> DataFrame:
     """Active carrier IP bands (``ip_band``, ``company``, ``network_type``), one row per band and company."""
     return (active(bands).select("ip_band", "company", "network_type")
             .dropDuplicates(["ip_band", "company"]))
+
+
+def active_dimension(df: DataFrame, columns) -> DataFrame:
+    """Active rows of a dimension with the given columns (a dict renames them)."""
+    if isinstance(columns, dict):
+        return active(df).select(*[F.col(k).alias(v) for k, v in columns.items()])
+    return active(df).select(*columns)

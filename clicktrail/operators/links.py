@@ -134,3 +134,28 @@ def touch_type_counts(touches: DataFrame) -> DataFrame:
     """Touches and distinct visitors per date and type (volume check)."""
     return (touches.groupBy("process_date", "conversion_rawdata_type_code")
             .agg(F.count(F.lit(1)).alias("touches"), F.count_distinct("p_cid").alias("visitors")))
+
+
+def combine_link_metrics(inflow: DataFrame, landed: DataFrame, hourly: bool = False) -> DataFrame:
+    """Inflow counts left-joined to landing counts on period, pixel and link key; missing counts are 0."""
+    keys = [*_period(hourly), "pixel_id", *S.LINK_KEY]
+    j = inflow.join(landed, keys, "left")
+    return j.select(*keys, "click", "unique_click",
+                    F.coalesce(F.col("click_and_pageview"), F.lit(0)).cast("bigint").alias("click_and_pageview"),
+                    F.coalesce(F.col("unique_click_and_pageview"), F.lit(0)).cast("bigint")
+                    .alias("unique_click_and_pageview"))
+
+
+def attach_site(df: DataFrame, sites: DataFrame) -> DataFrame:
+    """Rows paired with every active site of their pixel (none when the pixel has no active site)."""
+    return df.join(bounded_broadcast(sites.select("pixel_id", "web_id")), "pixel_id")
+
+
+def link_report_daily(touches: DataFrame, sites: DataFrame) -> DataFrame:
+    """The daily link report per site and link key."""
+    return link_report(touches, sites)
+
+
+def link_report_hourly(touches: DataFrame, sites: DataFrame) -> DataFrame:
+    """The hourly link report; clicks pair with landings of the same hour."""
+    return link_report(touches, sites, hourly=True)

@@ -241,3 +241,82 @@ def view_sources(views: DataFrame, channels: DataFrame) -> DataFrame:
         best["conversion_rawdata_type_code"].alias("conversion_rawdata_type_code"),
         *[best[c].alias(c) for c in S.LINK_KEY]))
     return df.select(*views.columns, "process_date", "device_type_code", source.alias("source"))
+
+
+# --- single steps, for use on their own ------------------------------------------------------------
+
+def with_device(df: DataFrame, agent: str = "user_agent") -> DataFrame:
+    """Add ``device_type_code`` from the user agent."""
+    return df.withColumn("device_type_code", R.device_type(F.col(agent)))
+
+
+def with_link_params(views: DataFrame) -> DataFrame:
+    """Add the link key and ``token`` read from the query string of ``href`` ('' when missing)."""
+    out = views
+    for c, p in LINK_PARAMS:
+        out = out.withColumn(c, url_param(F.col("href"), p))
+    return out.withColumn("token", url_param(F.col("href"), TOKEN_PARAM))
+
+
+def with_utm_params(views: DataFrame) -> DataFrame:
+    """Add the five UTM values read from the referrer's query string ('' when missing)."""
+    out = views
+    for c in S.UTM_FIELDS:
+        out = out.withColumn(c, url_param(F.col("referrer"), c))
+    return out
+
+
+def external_referrals(views: DataFrame) -> DataFrame:
+    """Views whose referrer site (last two host labels) differs from the page's; NULL sites drop the row."""
+    ref_site, href_site = url_site(F.col("referrer")), url_site(F.col("href"))
+    return views.where(ref_site.isNotNull() & href_site.isNotNull() & (ref_site != href_site))
+
+
+def with_media(views: DataFrame, search: bool = False) -> DataFrame:
+    """Add ``media_id`` from the referrer: referral rules, or search rules with Google as default."""
+    if search:
+        media = R.first_match(F.col("referrer"), R.SEARCH_MEDIA, F.lit(R.SEARCH_MEDIA_DEFAULT))
+    else:
+        media = R.first_match(F.col("referrer"), R.REFERRAL_MEDIA, _empty())
+    return views.withColumn("media_id", media)
+
+
+def with_search_keyword(views: DataFrame) -> DataFrame:
+    """Add ``keyword``: the decoded search term of a Naver or Daum referrer, else ''."""
+    return views.withColumn("keyword", R.search_keyword(F.col("referrer")))
+
+
+def exclude_search_portals(views: DataFrame) -> DataFrame:
+    """Drop views whose referrer host is a search portal (contains 'search' and a portal name)."""
+    return views.where(~R.is_search_portal_host(url_host(F.col("referrer"))))
+
+
+def lookup_utm_channel(views: DataFrame, channels: DataFrame) -> DataFrame:
+    """Add ``channel_id`` of the tenant's channel with the referrer's UTM values ('' when none)."""
+    df = _with_utm_channel(with_utm_params(views), channels)
+    return df.withColumn("channel_id", F.coalesce(F.col("lk_channel_id"), _empty())).drop("lk_channel_id")
+
+
+def landing_touches(views: DataFrame) -> DataFrame:
+    """CRT001 touches: landings from a tagged ad link."""
+    return view_touches(views, None, [S.LANDING])
+
+
+def direct_touches(views: DataFrame) -> DataFrame:
+    """CRT002 touches: no referrer and no ad tag."""
+    return view_touches(views, None, [S.DIRECT])
+
+
+def referral_touches(views: DataFrame) -> DataFrame:
+    """CRT003 touches: another site that is not a search portal."""
+    return view_touches(views, None, [S.REFERRAL])
+
+
+def utm_touches(views: DataFrame, channels: DataFrame) -> DataFrame:
+    """CRT004 touches: referrer with UTM tags, resolved to the tenant's channel."""
+    return view_touches(views, channels, [S.UTM])
+
+
+def search_touches(views: DataFrame) -> DataFrame:
+    """CRT005 touches: from a search portal, with the decoded keyword."""
+    return view_touches(views, None, [S.SEARCH])

@@ -266,3 +266,19 @@ def append_report_sql_job(spark: SparkSession, root: str) -> DataFrame:
     back = read_sql_table(spark, url, "LINK_REPORT_DAILY", props)
     renamed = back.select(*[F.col(c.upper()).alias(c) for c in report.columns])
     return renamed.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in report.schema.fields])
+
+
+def scan_jdbc(spark: SparkSession, options: dict, table_or_query: str) -> DataFrame:
+    """Read a SQL table, or a subquery when the text starts with SELECT, with the given JDBC options."""
+    opts = dict(options)
+    url = opts.pop("url")
+    if table_or_query.lstrip().lower().startswith("select"):
+        return read_sql_table(spark, url, properties=opts, query=table_or_query)
+    return read_sql_table(spark, url, table_or_query, properties=opts)
+
+
+def write_jdbc(df: DataFrame, options: dict, table: str) -> None:
+    """Append a report to a SQL table with the given JDBC options (``url`` and driver settings)."""
+    opts = dict(options)
+    url = opts.pop("url")
+    append_report(df, url, table, opts)

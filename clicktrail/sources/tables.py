@@ -148,3 +148,12 @@ def scan_processed(spark: SparkSession, table: str, schema, period: str) -> Data
     if hour:
         cond = cond & (F.col("log_hour") == hour)
     return df.where(cond)
+
+
+def scan_trailing_days(df: DataFrame, day: str, n: int, text_col: str = "log_date_time") -> DataFrame:
+    """Rows of the ``n`` days ending on ``day`` (n is 1, 3, 7, 14 or 28)."""
+    import datetime
+    if n not in (1, 3, 7, 14, 28):
+        raise ValueError(f"trailing window must be 1, 3, 7, 14 or 28 days, got {n}")
+    first = (datetime.date.fromisoformat(day) - datetime.timedelta(days=n - 1)).isoformat()
+    return scan_days(df, first, day, text_col)
