@@ -1,4 +1,4 @@
-"""Run a job and its reference SQL (DuckDB) over the same Parquet tables and compare."""
+"""Run a job and the SQL statement of its result (DuckDB) over the same Parquet tables and compare."""
 
 import decimal
 import re
@@ -19,7 +19,7 @@ def sql_names():
 
 
 def sql_text(name):
-    """A reference query with its ``{{name}}`` includes expanded."""
+    """A SQL statement with its ``{{name}}`` includes expanded."""
     return expand_sql((SQL_DIR / f"{name}.sql").read_text(), SQL_DIR)
 
 

@@ -8,7 +8,7 @@ from clicktrail.plans import runs
 from clicktrail.session import new_work_dir
 from clicktrail.sources import sinks as K
 from clicktrail.streaming import streams
-from reference import multiset
+from sqlcheck import multiset
 
 
 def _same(a, b):

@@ -9,7 +9,7 @@ from clicktrail import jobs
 from clicktrail.schemas import TOUCH_COLUMNS
 from clicktrail.session import materialize, new_work_dir
 from clicktrail.sources import sinks as K
-from reference import multiset
+from sqlcheck import multiset
 
 
 def _same(a, b):

@@ -9,7 +9,7 @@ from clicktrail.session import new_work_dir
 from clicktrail.sources import sinks as K
 from clicktrail.sources.tables import table_path
 from clicktrail.streaming import streams
-from reference import multiset
+from sqlcheck import multiset
 
 DIMS = ["dim_web", "dim_user_web", "dim_channel", "dim_channel_utm", "dim_media", "dim_campaign",
         "dim_region_mobile_ip", "dim_pixel"]
