@@ -55,8 +55,8 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder path under the shared folder for one run's output."""
     base = shared_dir(spark)
     path = f"{base}/{name}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path:
-        os.makedirs(path, exist_ok=True)
+    if spark.sparkContext.master.startswith("local") and ("://" not in path or path.startswith("file:")):
+        os.makedirs(path.removeprefix("file:"), exist_ok=True)
     return path
 
 
