@@ -370,6 +370,16 @@ def discover_codes(spark: SparkSession, root: str) -> DataFrame:
     return TR.discover_codes(t.touches(), t.dim_media, t.dim_channel, t.dim_campaign)
 
 
+def utm_campaign_report(spark: SparkSession, root: str) -> DataFrame:
+    """Daily UTM arrivals per pixel and UTM source, medium and campaign, with the resolved channel."""
+    return TR.utm_campaign_report(Tables(spark, root).touches())
+
+
+def funnel_report(spark: SparkSession, root: str) -> DataFrame:
+    """Daily distinct visitors per pixel at each funnel stage (page, product view, cart, purchase)."""
+    return V.funnel_report(Tables(spark, root).activity())
+
+
 def recent_inflow(spark: SparkSession, root: str, end: str | None = None, minutes: int = 5) -> DataFrame:
     """Arrivals per pixel and channel in the last ``minutes`` before ``end``.
 

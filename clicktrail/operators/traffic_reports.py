@@ -65,3 +65,14 @@ def recent_inflow(touches: DataFrame, end: str, minutes: int = 5) -> DataFrame:
         F.count("p_cid").alias("click"), F.count_distinct("p_cid").alias("unique_click")).select(
         start_ts.alias("window_start"), end_ts.alias("window_end"), "pixel_id", "channel_id", "click",
         "unique_click")
+
+
+def utm_campaign_report(touches: DataFrame) -> DataFrame:
+    """Daily UTM arrivals per pixel, UTM source, medium and campaign, and the channel they resolved to.
+
+    A channel of '' marks UTM values no registered channel of the tenant
+    matches, which is where tagging mistakes show up.
+    """
+    t = touches.where((F.col("conversion_rawdata_type_code") == S.UTM) & F.col("process_date").isNotNull())
+    return t.groupBy("process_date", "pixel_id", "utm_source", "utm_medium", "utm_campaign", "channel_id").agg(
+        F.count(F.lit(1)).alias("touches"), F.count_distinct("p_cid").alias("visitors"))

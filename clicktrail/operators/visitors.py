@@ -241,3 +241,17 @@ def retention_report(activity: DataFrame, days: int = 28) -> DataFrame:
             .select("pixel_id", "cohort_date", F.col("day_offset").cast("int").alias("day_offset"),
                     "cohort_size", "returning",
                     (F.col("returning") / F.col("cohort_size")).cast("double").alias("rate")))
+
+
+def funnel_report(activity: DataFrame) -> DataFrame:
+    """Daily distinct visitors per pixel at each funnel stage, and those who bought.
+
+    A visitor counts at a stage when any of that day's activity rows has an
+    event of it; stages are not required to be reached in order.
+    """
+    v = activity.groupBy("activity_date", "pixel_id", "p_cid").agg(
+        *[F.max(F.col(c) > 0).alias(c) for c in ["page_views", "view_contents", "add_to_carts", "purchases"]])
+    return v.groupBy("activity_date", "pixel_id").agg(
+        F.count(F.lit(1)).alias("visitors"),
+        *[F.count(F.when(F.col(c), 1)).alias(f"{c}_visitors")
+          for c in ["page_views", "view_contents", "add_to_carts", "purchases"]])
