@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from clicktrail import schemas as S
 from clicktrail.functions.time import wall_clock_ts
+from clicktrail.functions.traffic import device_type
 from clicktrail.operators import attribution as A
 from clicktrail.operators import commerce as C
 from clicktrail.operators import links as L
@@ -114,7 +115,7 @@ def _view_sources_from_touches(views: DataFrame, touches: DataFrame) -> DataFram
     src = (touches.where(F.col("conversion_rawdata_type_code") != S.CLICK)
            .groupBy("ids").agg(F.max(F.struct("conversion_rawdata_type_code", *S.LINK_KEY)).alias("source")))
     return (views.join(src, views["id"] == src["ids"], "left").drop("ids")
-            .withColumn("device_type_code", TO.R.device_type(F.col("user_agent"))))
+            .withColumn("device_type_code", device_type(F.col("user_agent"))))
 
 
 def _session_facts(spark, t, st, first_day: str, last_day: str) -> DataFrame:

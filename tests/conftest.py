@@ -28,9 +28,3 @@ def data_root():
 @pytest.fixture(scope="session")
 def small(data_root):
     return os.path.join(data_root, "sf0.001")
-
-
-def rows(df, *cols):
-    """Sorted tuples of the given columns, for order-free comparison."""
-    cols = cols or df.columns
-    return sorted((tuple(r[c] for c in cols) for r in df.collect()), key=repr)

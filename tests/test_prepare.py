@@ -6,7 +6,6 @@ import hashlib
 from pyspark.sql import functions as F
 
 from clicktrail import jobs
-from clicktrail.functions import calendar as C
 from clicktrail.functions.text import amount, clean_name, has_email
 from clicktrail.operators import prepare as P
 

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from clicktrail import jobs
 from clicktrail.plans import runs
 from clicktrail.session import new_work_dir
-from clicktrail.sources import sinks as K
 from clicktrail.streaming import streams
 from sqlcheck import multiset
 

@@ -5,7 +5,6 @@ from clicktrail.operators import links as L
 from clicktrail.operators import touches as TO
 from clicktrail.sources import sinks as K
 from clicktrail.sources import tables as TB
-from clicktrail.session import new_work_dir
 from helpers import DEFAULT_HREF, click, landing, sites, touches, views
 
 

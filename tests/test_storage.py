@@ -1,6 +1,5 @@
 """Period tables, click ingestion and SQL delivery."""
 
-import datetime as dt
 
 import pytest
 from pyspark.sql import functions as F

@@ -4,8 +4,7 @@ import pytest
 
 from clicktrail import schemas as S
 from clicktrail.operators import touches as TO
-from helpers import DEFAULT_HREF, views
-from conftest import rows
+from helpers import DEFAULT_HREF, rows, views
 
 D = DEFAULT_HREF
 CASES = [

@@ -1,7 +1,6 @@
 """Sessions and visitor reports against a plain-Python sessionizer."""
 
 import datetime as dt
-import os
 from collections import defaultdict
 
 import pytest
