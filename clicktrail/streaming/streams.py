@@ -159,7 +159,8 @@ def stream_inflow_job(spark: SparkSession, root: str) -> DataFrame:
         closed = closed.where(F.col("window_end") <= F.lit(cut).cast("timestamp_ntz"))
         still_open = batch.where(F.col("window_end") > F.lit(cut).cast("timestamp_ntz"))
     else:
-        closed = closed.limit(0)
+        # No watermark was reached, so the stream has closed no window yet.
+        closed = closed.where(F.lit(False))
         still_open = batch
     return closed.unionByName(still_open)
 
