@@ -73,3 +73,13 @@ def test_window_edges_and_ties(spark):
                    "p_z": (None, "CRT002", "7.00")}
     report = A.last_click_report(A.attribute_purchases(purchases, tt))
     assert sum(r.orders for r in report.collect()) == 5
+
+
+def test_last_click_report_conserves_orders_and_revenue(spark, small):
+    t = jobs.Tables(spark, small)
+    attributed = A.attribute_purchases(t.purchases(), t.touches()).cache()
+    report = A.last_click_report(attributed).collect()
+    rows = attributed.collect()
+    assert sum(r.orders for r in report) == len(rows)
+    assert sum(r.revenue for r in report) == sum(r.revenue for r in rows)
+    assert len({r.purchase_id for r in rows}) == len(rows)

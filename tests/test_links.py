@@ -101,3 +101,19 @@ def test_daily_equals_union_of_days(spark):
     for d in ["2026-03-01", "2026-03-02"]:
         parts += counts(L.link_report(t.where(f"process_date = '{d}'"), sites(spark)), "report_date")
     assert whole == sorted(parts)
+
+
+def test_hourly_report_equals_one_hour_runs(spark, small):
+    from pyspark.sql import functions as F
+    from clicktrail import jobs
+    from clicktrail.sources.sinks import with_period
+    t = jobs.Tables(spark, small)
+    touches = with_period(t.touches()).cache()
+    day = "2026-03-10"
+    whole = counts(L.link_report(touches.where(F.col("log_date") == day), t.sites(), hourly=True),
+                   "report_hour", "web_id", "link_id")
+    parts = []
+    for hh in sorted(r[0] for r in touches.where(F.col("log_date") == day).select("log_hour").distinct().collect()):
+        one = touches.where((F.col("log_date") == day) & (F.col("log_hour") == hh))
+        parts += counts(L.link_report(one, t.sites(), hourly=True), "report_hour", "web_id", "link_id")
+    assert whole and whole == sorted(parts)
