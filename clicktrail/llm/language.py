@@ -17,18 +17,12 @@ from clicktrail.llm.text import slices
 TRAINING_ROWS = 400
 SNIPPETS = 6
 SPAN = 64
+LEARNED = 32
 HIDDEN = 8
 UNKNOWN = "und"
 SLICE = 1 << 18
 
 
-def _sigmoid(x):
-    np.negative(x, out=x)
-    np.exp(x, out=x)
-    x += 1
-    return np.reciprocal(x, out=x)
-
-
 class ByteNetwork:
     """Two gated recurrent layers, one for each direction, and a label for every byte.
 
@@ -39,62 +33,76 @@ class ByteNetwork:
     def __init__(self, languages: list[str], seed: int = 0):
         rng = np.random.default_rng(seed)
         self.languages = languages
-        shapes = [(256, 3 * HIDDEN), (HIDDEN, 3 * HIDDEN)] * 2 + [(2 * HIDDEN, len(languages)), (1, len(languages))]
+        shapes = [(256, 3 * HIDDEN), (3 * HIDDEN, HIDDEN)] * 2 + [(len(languages), 2 * HIDDEN), (len(languages), 1)]
         self.parameters = [rng.normal(0, 0.3, s).astype(np.float32) for s in shapes]
 
-    def _layer(self, spans, table, inner, trace=None):
-        """States after each byte of spans laid out as (position, span)."""
-        state = np.zeros((spans.shape[1], HIDDEN), np.float32)
-        states = np.empty((*spans.shape, HIDDEN), np.float32)
-        for at, byte in enumerate(spans):
-            given, last = table[byte], state @ inner
-            gates = _sigmoid(given[:, :2 * HIDDEN] + last[:, :2 * HIDDEN])
-            keep, reset = gates[:, :HIDDEN], gates[:, HIDDEN:]
-            new = np.tanh(given[:, 2 * HIDDEN:] + reset * last[:, 2 * HIDDEN:])
+    def _layer(self, spans, table, inner, states, trace=None):
+        """Fill in the states after each byte of spans laid out as (position, span).
+
+        A gate is (1 + tanh(x)) / 2. Arrays have one row for each hidden unit.
+        """
+        state = np.zeros((HIDDEN, spans.shape[1]), np.float32)
+        table = np.ascontiguousarray(table.T)
+        for byte, after in zip(spans, states, strict=True):
+            given, last = np.take(table, byte, 1, mode="clip"), inner @ state
+            gates = given[:2 * HIDDEN]
+            gates += last[:2 * HIDDEN]
+            np.tanh(gates, out=gates)
+            gates *= 0.5
+            gates += 0.5
+            keep, reset = gates[:HIDDEN], gates[HIDDEN:]
+            new = reset * last[2 * HIDDEN:]
+            new += given[2 * HIDDEN:]
+            np.tanh(new, out=new)
             if trace is not None:
-                trace.append((byte, state, keep, reset, new, last[:, 2 * HIDDEN:]))
-            state = new + keep * (state - new)
-            states[at] = state
-        return states
+                trace.append((byte, state, keep, reset, new, last[2 * HIDDEN:]))
+            state = state - new
+            state *= keep
+            state += new
+            after[:] = state
 
     def labels(self, spans, traces=(None, None)):
-        """States of both directions and each byte's probabilities."""
+        """States of both directions and each byte's probabilities, with one row for each unit or language."""
         a, b, c, d, out, bias = self.parameters
-        both = np.concatenate([self._layer(spans, a, b, traces[0]), self._layer(spans[::-1], c, d, traces[1])[::-1]], 2)
-        chance = np.exp(both @ out + bias)
-        chance /= chance.sum(2, keepdims=True)
+        both = np.empty((len(spans), 2 * HIDDEN, spans.shape[1]), np.float32)
+        self._layer(spans, a, b, both[:, :HIDDEN], traces[0])
+        self._layer(spans[::-1], c, d, both[::-1, HIDDEN:], traces[1])
+        chance = np.matmul(out, both)
+        chance += bias
+        np.exp(chance, out=chance)
+        chance /= chance.sum(1, keepdims=True)
         return both, chance
 
     def gradients(self, spans, truth):
         """Gradients of the mean cross-entropy over all bytes of ``spans``, whose languages are ``truth``."""
         traces = [], []
         both, chance = self.labels(spans, traces)
-        real = (spans > 0)[:, :, None]
-        error = (chance - np.eye(len(self.languages), dtype=np.float32)[truth]) * real / max(real.sum(), 1)
+        real = (spans > 0)[:, None]
+        error = (chance - np.eye(len(self.languages), dtype=np.float32)[:, truth]) * real / max(real.sum(), 1)
         found = [np.zeros_like(p) for p in self.parameters]
-        found[4] += both.reshape(-1, 2 * HIDDEN).T @ error.reshape(-1, error.shape[2])
-        found[5] += error.sum((0, 1))
-        back = error @ self.parameters[4].T
-        for k, (trace, slope) in enumerate(zip(traces, (back[..., :HIDDEN], back[::-1, :, HIDDEN:]), strict=True)):
+        found[4] += np.einsum("tln,thn->lh", error, both)
+        found[5] += error.sum((0, 2))[:, None]
+        back = np.matmul(self.parameters[4].T, error)
+        for k, (trace, slope) in enumerate(zip(traces, (back[:, :HIDDEN], back[::-1, HIDDEN:]), strict=True)):
             inner, state_slope = self.parameters[2 * k + 1], 0
             for (byte, state, keep, reset, new, last), own in zip(trace[::-1], slope[::-1], strict=True):
                 state_slope = state_slope + own
                 into = state_slope * (1 - keep) * (1 - new * new)
-                gates = np.concatenate([state_slope * (state - new) * keep * (1 - keep), into * last * reset * (1 - reset), into], 1)
-                np.add.at(found[2 * k], byte, gates)
-                gates[:, 2 * HIDDEN:] *= reset
-                found[2 * k + 1] += state.T @ gates
-                state_slope = state_slope * keep + gates @ inner.T
+                gates = np.concatenate([2 * state_slope * (state - new) * keep * (1 - keep), 2 * into * last * reset * (1 - reset), into])
+                np.add.at(found[2 * k], byte, gates.T)
+                gates[2 * HIDDEN:] *= reset
+                found[2 * k + 1] += gates @ state.T
+                state_slope = state_slope * keep + inner.T @ gates
         return found
 
-    def fit(self, spans: np.ndarray, truth: np.ndarray, steps: int = 250, batch: int = 256, rate: float = 0.02, seed: int = 0):
-        """Train on spans laid out as (span, position) by Adam."""
+    def fit(self, spans: np.ndarray, truth: np.ndarray, steps: int = 150, batch: int = 128, rate: float = 0.03, seed: int = 0):
+        """Train on the first ``LEARNED`` bytes of spans laid out as (span, position), by Adam."""
         rng = np.random.default_rng(seed)
         means = [np.zeros_like(p) for p in self.parameters]
         squares = [np.zeros_like(p) for p in self.parameters]
         for step in range(1, steps + 1):
             chosen = rng.integers(0, len(truth), batch)
-            for p, g, m, s in zip(self.parameters, self.gradients(spans[chosen].T, truth[chosen]), means, squares, strict=True):
+            for p, g, m, s in zip(self.parameters, self.gradients(spans[chosen, :LEARNED].T, truth[chosen]), means, squares, strict=True):
                 m += 0.1 * (g - m)
                 s += 0.01 * (g * g - s)
                 p -= rate * (1 - step / (steps + 1)) * (m / (1 - 0.9 ** step)) / (np.sqrt(s / (1 - 0.99 ** step)) + 1e-8)
@@ -112,8 +120,8 @@ class ByteNetwork:
         spans = np.where(at < offsets[1:][row][:, None], padded[at], 0).astype(np.uint8)
         total = np.zeros((len(sizes), len(self.languages)))
         for k in range(0, len(row), 4096):
-            part = spans[k:k + 4096].T
-            chance = (self.labels(part)[1] * (part > 0)[:, :, None]).sum(0)
+            part = np.ascontiguousarray(spans[k:k + 4096].T, np.intp)
+            chance = np.einsum("tln,tn->nl", self.labels(part)[1], (part > 0).astype(np.float32))
             np.add.at(total, row[k:k + 4096], chance)
         return total / np.maximum(total.sum(1, keepdims=True), 1e-9)
 
