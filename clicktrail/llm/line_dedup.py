@@ -42,9 +42,10 @@ def remove_repeated_lines(docs: DataFrame, id_column: str = "doc_id") -> DataFra
     ``n_lines`` and ``n_removed`` are replaced.
     """
     docs = docs.drop("n_lines", "n_removed")
+    # The outer form: else Spark tests the list for emptiness right at the scan, where it would build it once more.
     chunks = (_with_chunks(docs.where(F.col("text").contains("\n") & F.col(id_column).isNotNull())
                            .select(F.col(id_column).alias("doc"), "text"), "chunks")
-              .select("doc", F.posexplode("chunks").alias("at", "lines")).where(F.size("lines") > 1)
+              .select("doc", F.posexplode_outer("chunks").alias("at", "lines")).where(F.size("lines") > 1)
               .select("doc", "at", F.array_join("lines", "\n").alias("body")).withColumn("hash", F.xxhash64("body")))
     again = chunks.groupBy("hash").count().where("count > 1").select("hash")
     likely = chunks.join(again, "hash")
