@@ -8,10 +8,16 @@ window occurs; the second pass then groups only windows estimated to repeat.
 To keep the sketch small, a window is counted by its anchor, the smallest
 fingerprint among its runs of ``ANCHOR`` words. Equal windows have equal
 anchors, so an anchor is seen at least as often as any of its windows.
+
+Windows are grouped in arrays, dealt out by ranges of their fingerprints. Where
+a task already holds an earlier document with the same window, the later ones
+are settled there, so a passage shared by very many documents isn't shuffled
+once for each.
 """
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -21,6 +27,7 @@ from clicktrail.llm.text import Spans, free_name, grams, room, slices, sliding_m
 
 WINDOW = 13
 ANCHOR = 7
+TOGETHER = 1 << 21
 RESULT = T.StructType([T.StructField("n_words", T.LongType()), T.StructField("n_removed", T.LongType()),
                        T.StructField("kept", T.StringType())])
 
@@ -41,6 +48,65 @@ def _anchors(data, offsets):
     return anchors[new]
 
 
+def _is_later(window: np.ndarray, doc: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Which windows have an equal in a document with a smaller id, and the documents' ranks."""
+    _, rank = np.unique(doc.to_numpy(zero_copy_only=False), return_inverse=True)
+    order = np.lexsort((rank, window))
+    new = np.ones(len(order), bool)
+    new[1:] = window[order][1:] != window[order][:-1]
+    first = rank[order][new][np.cumsum(new) - 1]
+    later = np.empty(len(order), bool)
+    later[order] = rank[order] > first
+    return later, rank
+
+
+def _by_range(found: list, parts: int):
+    """Windows as one row of arrays for each range of fingerprints; settled ones come without fingerprint."""
+    window, at = (np.concatenate([f[k] for f in found]) for k in (0, 2))
+    doc = pa.concat_arrays([f[1] for f in found])
+    later, _ = _is_later(window, doc)
+    part = ((window >> np.uint64(40)) * np.uint64(parts) >> np.uint64(24)).astype(np.int32)
+    for chosen, settled in ((np.flatnonzero(~later), False), (np.flatnonzero(later), True)):
+        order = chosen if settled else chosen[np.argsort(part[chosen], kind="stable")]
+        own = np.arange(len(order)) >> 16 if settled else part[order]
+        start = np.flatnonzero(np.append(True, own[1:] != own[:-1])) if len(order) else order
+        cuts = pa.array(np.append(start, len(order)).astype(np.int32))
+        empty = pa.array(np.zeros(len(start) + 1, np.int32))
+        windows = (pa.ListArray.from_arrays(empty, pa.array([], pa.int64())) if settled
+                   else pa.ListArray.from_arrays(cuts, pa.array(window[order].view(np.int64))))
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(part[order[start]]), windows, pa.ListArray.from_arrays(cuts, doc.take(pa.array(order))),
+             pa.ListArray.from_arrays(cuts, pa.array(at[order]))], ["part", "window", "doc", "at"])
+
+
+def _later(batches):
+    """Places of windows that an earlier document has, as one list for each document."""
+    open_rows, settled = [], []
+    for batch in batches:
+        known = pa.compute.equal(batch.column("window").value_lengths(), 0)
+        settled.append(batch.filter(known))
+        open_rows.append(batch.filter(pa.compute.invert(known)))
+    for rows, done in ((open_rows, False), (settled, True)):
+        rows = [r for r in rows if r.num_rows]
+        if not rows:
+            continue
+        window, doc, at = (pa.concat_arrays([r.column(c).flatten() for r in rows]) for c in ("window", "doc", "at"))
+        if done:
+            _, rank = np.unique(doc.to_numpy(zero_copy_only=False), return_inverse=True)
+            chosen = np.arange(len(rank))
+        else:
+            later, rank = _is_later(window.to_numpy(), doc)
+            chosen = np.flatnonzero(later)
+        chosen = chosen[np.argsort(rank[chosen], kind="stable")]
+        if not len(chosen):
+            continue
+        own = rank[chosen]
+        start = np.flatnonzero(np.append(True, own[1:] != own[:-1]))
+        cuts = pa.array(np.append(start, len(chosen)).astype(np.int32))
+        yield pa.RecordBatch.from_arrays([doc.take(pa.array(chosen[start])), pa.ListArray.from_arrays(cuts, at.take(pa.array(chosen)))],
+                                         ["doc", "at"])
+
+
 def remove_repeated_passages(docs: DataFrame, id_column: str = "doc_id", layout: bool = False) -> DataFrame:
     """``docs`` with ``n_words``, ``n_removed`` and the text that is ``kept``.
 
@@ -55,23 +121,27 @@ def remove_repeated_passages(docs: DataFrame, id_column: str = "doc_id", layout:
     seen = docs.sparkSession.sparkContext.broadcast(count_sketch(texts, _anchors, text_bytes(texts) / 25))
     kind = texts.schema["doc"].dataType
 
+    parts = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
     def candidates(batches):
+        found, size = [], 0
         for batch, data, offsets in slices(batches):
             hashes, anchors, row, bounds, whole = _windows(data, offsets)
             at = np.flatnonzero(whole)
             at = at[seen.value(anchors[at])]
-            window = grams(hashes, WINDOW)[at]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(window.view(np.int64)), batch.column("doc").take(pa.array(row[at])),
-                 pa.array((at - bounds[row[at]]).astype(np.int32))], ["window", "doc", "at"])
-
-    found = texts.mapInArrow(candidates, T.StructType([
-        T.StructField("window", T.LongType()), T.StructField("doc", kind), T.StructField("at", T.IntegerType())]))
-    shared = (found.groupBy("window").agg(F.min("doc").alias("first"), F.max("doc").alias("last"))
-              .where("first < last").select("window", "first"))
+            found.append((grams(hashes, WINDOW)[at], batch.column("doc").take(pa.array(row[at])), (at - bounds[row[at]]).astype(np.int32)))
+            size += len(at)
+            if size > TOGETHER:
+                yield from _by_range(found, parts)
+                found, size = [], 0
+        if size:
+            yield from _by_range(found, parts)
+
+    lists = "part int, window array<long>, doc array<{0}>, at array<int>".format(kind.simpleString())
+    late = texts.mapInArrow(candidates, lists).repartition("part").mapInArrow(
+        _later, T.StructType([T.StructField("doc", kind), T.StructField("at", T.ArrayType(T.IntegerType()))]))
     spots = free_name(docs.columns, "repeated")
-    late = (found.join(shared, "window").where("doc > first")
-            .groupBy(F.col("doc").alias(id_column)).agg(F.collect_list("at").alias(spots)))
+    late = late.groupBy(F.col("doc").alias(id_column)).agg(F.flatten(F.collect_list("at")).alias(spots))
     joined = docs.join(late, id_column, "left").select(*docs.columns, spots)
 
     def cut(batches):
