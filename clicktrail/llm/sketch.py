@@ -22,6 +22,11 @@ SECTION_BITS = 16
 FLUSH = 1 << 22
 
 
+def _slots(hashes: np.ndarray, bits: int) -> np.ndarray:
+    """A counter for each fingerprint, also where only small fingerprints are kept."""
+    return (hashes * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - bits)
+
+
 class Seen:
     """Which fingerprints may occur at least as often as each threshold."""
 
@@ -29,7 +34,7 @@ class Seen:
         self.bits, self.planes = bits, planes
 
     def __call__(self, hashes: np.ndarray, plane: int = 0) -> np.ndarray:
-        slot = (hashes >> np.uint64(64 - self.bits)).astype(np.int64)
+        slot = _slots(hashes, self.bits).astype(np.int64)
         return (self.planes[plane][slot >> 3] >> (slot & 7).astype(np.uint8)) & 1 == 1
 
 
@@ -61,7 +66,7 @@ def count_sketch(docs: DataFrame, hashes: Callable[[np.ndarray, np.ndarray], np.
             return pa.RecordBatch.from_arrays([pa.array(full.astype(np.int32)), body], ["section", "slots"])
 
         for _, data, offsets in slices(batches):
-            found = (hashes(data, offsets) >> np.uint64(64 - bits)).astype(np.uint32)
+            found = _slots(hashes(data, offsets), bits).astype(np.uint32)
             waiting.append(found)
             size += len(found)
             if size >= FLUSH:
