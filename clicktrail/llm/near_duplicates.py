@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 
 from clicktrail.llm.components import connected_components
 from clicktrail.llm.sketch import count_sketch, text_bytes
-from clicktrail.llm.text import LOWER, Spans, grams, mix, room, slices, words
+from clicktrail.llm.text import LOWER, Spans, grams, mix, room, slices, value_hashes, whole_texts, words
 from clicktrail.session import materialize
 
 SIZE = 5
@@ -109,16 +109,20 @@ def _verify(pairs: DataFrame, nodes: DataFrame, texts: DataFrame) -> DataFrame:
         .select("a", "b", F.col("a_node.doc").alias("a_doc"), F.col("b_node.doc").alias("b_doc")))
     wanted = likely.select(F.col("a_doc").alias("doc")).union(likely.select("b_doc")).distinct()
 
+    # A filter on ids picks the documents at the scan; the joins below drop what it lets through by chance.
+    needed = texts.sparkSession.sparkContext.broadcast(
+        count_sketch(wanted.select(F.col("doc").cast("string").alias("text")), whole_texts, wanted.count(), (1,)))
+
     def run(batches):
-        for batch, data, offsets in slices(batches):
+        picked = (batch.filter(pa.array(needed.value(value_hashes(batch.column("doc"))))) for batch in batches)
+        for batch, data, offsets in slices(picked):
             sets, bounds = shingle_sets(data, offsets)
             yield pa.RecordBatch.from_arrays([batch.column("doc"), _lists(sets.view(np.int64), bounds)], ["doc", "members"])
 
-    sets = (texts.join(wanted, "doc").dropDuplicates(["doc"]).select("doc", "text")
-            .mapInArrow(run, T.StructType([texts.schema["doc"], T.StructField("members", T.ArrayType(T.LongType()))])))
+    sets = texts.mapInArrow(run, T.StructType([texts.schema["doc"], T.StructField("members", T.ArrayType(T.LongType()))]))
     a, b = (sets.select(F.col("doc").alias(f"{x}_doc"), F.col("members").alias(f"{x}_set")) for x in "ab")
     return (likely.join(a, "a_doc").join(b, "b_doc").withColumn("overlap", F.size(F.array_intersect("a_set", "b_set")))
-            .where(_least(F.size("a_set") + F.size("b_set"))).select("a", "b"))
+            .where(_least(F.size("a_set") + F.size("b_set"))).select("a", "b").distinct())
 
 
 def similar_groups(docs: DataFrame, id_column: str = "doc_id") -> DataFrame:

@@ -111,6 +111,17 @@ class Spans:
         return mix((self.sums[length:] - self.sums[:count]) * self.down[:count])
 
 
+def whole_texts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """A fingerprint of each whole text."""
+    return Spans(data).of(offsets[:-1], offsets[1:])
+
+
+def value_hashes(column: pa.Array) -> np.ndarray:
+    """A fingerprint of each value, written as text."""
+    batch = pa.RecordBatch.from_arrays([column.cast(pa.string())], ["text"])
+    return np.concatenate([np.zeros(0, np.uint64), *(whole_texts(data, offsets) for _, data, offsets in slices([batch]))])
+
+
 def grams(hashes: np.ndarray, size: int) -> np.ndarray:
     """Fingerprints of all runs of ``size`` consecutive words, by first word."""
     count = max(0, len(hashes) - size + 1)
