@@ -12,7 +12,7 @@ anchors, so an anchor is seen at least as often as any of its windows.
 Windows are grouped in arrays, dealt out by ranges of their fingerprints. Where
 a task already holds an earlier document with the same window, the later ones
 are settled there, so a passage shared by very many documents isn't shuffled
-once for each.
+once for each. The repeats found go back to their documents in arrays as well.
 """
 
 import numpy as np
@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from clicktrail.llm.sketch import count_sketch, text_bytes
-from clicktrail.llm.text import Spans, free_name, grams, room, slices, sliding_min, text_array, words
+from clicktrail.llm.text import Spans, free_name, grams, room, slices, sliding_min, text_array, value_hashes, words
 
 WINDOW = 13
 ANCHOR = 7
@@ -79,31 +79,44 @@ def _by_range(found: list, parts: int):
              pa.ListArray.from_arrays(cuts, pa.array(at[order]))], ["part", "window", "doc", "at"])
 
 
-def _later(batches):
-    """Places of windows that an earlier document has, as one list for each document."""
-    open_rows, settled = [], []
-    for batch in batches:
-        known = pa.compute.equal(batch.column("window").value_lengths(), 0)
-        settled.append(batch.filter(known))
-        open_rows.append(batch.filter(pa.compute.invert(known)))
-    for rows, done in ((open_rows, False), (settled, True)):
-        rows = [r for r in rows if r.num_rows]
-        if not rows:
-            continue
-        window, doc, at = (pa.concat_arrays([r.column(c).flatten() for r in rows]) for c in ("window", "doc", "at"))
-        if done:
-            _, rank = np.unique(doc.to_numpy(zero_copy_only=False), return_inverse=True)
-            chosen = np.arange(len(rank))
-        else:
-            later, rank = _is_later(window.to_numpy(), doc)
-            chosen = np.flatnonzero(later)
-        chosen = chosen[np.argsort(rank[chosen], kind="stable")]
-        if not len(chosen):
+def _together(batches, columns: list[str]):
+    """The lists of a partition's rows, each column as one array."""
+    rows = [batch for batch in batches if batch.num_rows]
+    return [pa.concat_arrays([r.column(c).flatten() for r in rows]) for c in columns] if rows else None
+
+
+def _later(batches, parts: int):
+    """Places of windows that an earlier document has, as one row of arrays for each part of the documents."""
+    batches = list(batches)
+    settled = [b.filter(pa.compute.equal(b.column("window").value_lengths(), 0)) for b in batches]
+    other = [b.filter(pa.compute.greater(b.column("window").value_lengths(), 0)) for b in batches]
+    for rows in (settled, other):
+        found = _together(rows, ["window", "doc", "at"])
+        if not found:
             continue
-        own = rank[chosen]
-        start = np.flatnonzero(np.append(True, own[1:] != own[:-1]))
-        cuts = pa.array(np.append(start, len(chosen)).astype(np.int32))
-        yield pa.RecordBatch.from_arrays([doc.take(pa.array(chosen[start])), pa.ListArray.from_arrays(cuts, at.take(pa.array(chosen)))],
+        window, doc, at = found
+        if len(window):
+            chosen = pa.array(np.flatnonzero(_is_later(window.to_numpy(), doc)[0]))
+            doc, at = doc.take(chosen), at.take(chosen)
+        part = (value_hashes(doc) % np.uint64(parts)).astype(np.int32)
+        order = np.argsort(part, kind="stable")
+        start = np.flatnonzero(np.diff(part[order], prepend=-1))
+        cuts = pa.array(np.append(start, len(order)).astype(np.int32))
+        order = pa.array(order)
+        yield pa.RecordBatch.from_arrays([pa.array(part).take(order).take(pa.array(start)), pa.ListArray.from_arrays(cuts, doc.take(order)),
+                                          pa.ListArray.from_arrays(cuts, at.take(order))], ["part", "doc", "at"])
+
+
+def _by_document(batches):
+    """One row for each document, with the places of its repeated windows."""
+    found = _together(batches, ["doc", "at"])
+    if found:
+        doc, at = found
+        _, rank = np.unique(doc.to_numpy(zero_copy_only=False), return_inverse=True)
+        order = np.argsort(rank, kind="stable")
+        start = np.flatnonzero(np.diff(rank[order], prepend=-1))
+        cuts = pa.array(np.append(start, len(order)).astype(np.int32))
+        yield pa.RecordBatch.from_arrays([doc.take(pa.array(order[start])), pa.ListArray.from_arrays(cuts, at.take(pa.array(order)))],
                                          ["doc", "at"])
 
 
@@ -138,10 +151,11 @@ def remove_repeated_passages(docs: DataFrame, id_column: str = "doc_id", layout:
             yield from _by_range(found, parts)
 
     lists = "part int, window array<long>, doc array<{0}>, at array<int>".format(kind.simpleString())
-    late = texts.mapInArrow(candidates, lists).repartition("part").mapInArrow(
-        _later, T.StructType([T.StructField("doc", kind), T.StructField("at", T.ArrayType(T.IntegerType()))]))
+    found = texts.mapInArrow(candidates, lists).repartition("part")
+    found = found.mapInArrow(lambda b: _later(b, parts), lists.replace("window array<long>, ", "")).repartition("part")
+    late = found.mapInArrow(_by_document, T.StructType([T.StructField("doc", kind), T.StructField("at", T.ArrayType(T.IntegerType()))]))
     spots = free_name(docs.columns, "repeated")
-    late = late.groupBy(F.col("doc").alias(id_column)).agg(F.flatten(F.collect_list("at")).alias(spots))
+    late = late.withColumnsRenamed({"doc": id_column, "at": spots})
     joined = docs.join(late, id_column, "left").select(*docs.columns, spots)
 
     def cut(batches):
