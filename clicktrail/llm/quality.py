@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 
 from clicktrail.llm.text import Spans, grams, mix, room, slices, words
 
-TRAINING_ROWS = 3000
+TRAINING_ROWS = 2000
 BUCKET_BITS = 16
 CHARACTERS = 4
 REPEAT = 5

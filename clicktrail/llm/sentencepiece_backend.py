@@ -119,7 +119,9 @@ class Encoder:
         self.by_word = self.model.by_word()
         self.tokenizer = self.model.tokenizer(normalized=self.by_word)
         self.reference = sentencepiece.SentencePieceProcessor(model_proto=data)
-        self.known: dict[str, bytes] = {}
+        # A lone mark ends a text; on its own the library would read it as an empty text.
+        self.alone = {MARK: np.array([self.reference.piece_to_id(MARK)], "<i4").tobytes()}
+        self.known: dict[str, bytes] = dict(self.alone)
         self.differ: set[str] = set()
 
     def _both(self, texts: list[str], plain: list[str]) -> list[tuple[bytes, bool]]:
@@ -134,7 +136,7 @@ class Encoder:
             return [ids for ids, _ in both], [same for _, same in both]
         parts = [WORD.findall(MARK + text.replace(" ", MARK)) if text else [] for text in texts]
         if len(self.known) > REMEMBERED_WORDS:
-            self.known.clear()
+            self.known = dict(self.alone)
         new = list({word for part in parts for word in part if word not in self.known})
         for word, (ids, same) in zip(new, self._both(new, [word[1:] for word in new]), strict=True):
             self.known[word] = ids
