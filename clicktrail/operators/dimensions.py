@@ -9,38 +9,16 @@ still turn into a broadcast from measured sizes.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Most rows a dimension may have to be broadcast to every task.
-BROADCAST_MAX_ROWS = 2_000_000
-# Largest planned size (bytes on storage) accepted as a bound without counting.
-BROADCAST_MAX_PLANNED_BYTES = 32 * 1024 * 1024
 
+def bounded_broadcast(df: DataFrame, materialize: bool = False) -> DataFrame:
+    """A dimension to join with; Spark broadcasts it if its measured size allows.
 
-def planned_size(df: DataFrame) -> int:
-    """Catalyst's size estimate of ``df``.
-
-    For filters and projections over file scans it is the files' size, an
-    upper bound; across joins it multiplies the inputs, so it only grows.
-    """
-    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, materialize: bool = False) -> DataFrame:
-    """``broadcast(df)`` when its size is proven small, else ``df`` for a shuffled join.
-
-    The proof is the planned size when that is at most
-    ``BROADCAST_MAX_PLANNED_BYTES`` (no job), else a row count of at most
-    ``max_rows``.  ``materialize=True`` first checkpoints a derived
-    dimension, so counting and broadcasting it do not each recompute it.
+    ``materialize=True`` first checkpoints a derived dimension that several
+    joins read, which also gives Spark its real size.
     """
-    if planned_size(df) <= BROADCAST_MAX_PLANNED_BYTES:
-        return F.broadcast(df)
     if materialize:
         from clicktrail.session import materialize as checkpointed
-        df = checkpointed(df)
-        if planned_size(df) <= BROADCAST_MAX_PLANNED_BYTES:
-            return F.broadcast(df)
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
+        return checkpointed(df)
     return df
 
 

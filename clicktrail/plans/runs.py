@@ -103,7 +103,7 @@ def rebuild_day(spark: SparkSession, root: str, store: str, day: str) -> DataFra
     stored = K.read_touches(spark, st.touches).where(F.col("log_date") == day).drop(*K.PERIOD_COLUMNS)
     write_period(L.link_report(stored, t.sites()), st.link_report_daily, report_date=day)
     hourly = L.link_report(stored, t.sites(), hourly=True)
-    (hourly.drop("report_date").repartition("report_hour").write.mode("overwrite")
+    (hourly.drop("report_date").hint("rebalance", "report_hour").write.mode("overwrite")
      .partitionBy("report_hour").parquet(f"{st.link_report_hourly}/report_date={day}"))
     return stored.select(*S.TOUCH_COLUMNS)
 
@@ -211,7 +211,7 @@ def daily_run(spark: SparkSession, root: str, store: str, day: str | None = None
 
     codes = TR.discover_codes(touches, t.dim_media, t.dim_channel, t.dim_campaign)
     if K.path_exists(spark, st.codes):
-        codes = codes.join(spark.read.parquet(st.codes).select("kind", "code"), ["kind", "code"], "left_anti")
+        codes = codes.join(spark.read.parquet(st.codes).where(F.col("recorded_date") != day).select("kind", "code"), ["kind", "code"], "left_anti")
     write_period(codes, st.codes, recorded_date=day)
 
     report = read_output(spark, st.link_report_daily, report_date=day)

@@ -47,7 +47,6 @@ def shared_dir(spark: SparkSession) -> str:
         raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
     folder = tempfile.mkdtemp(prefix="clicktrail-")
     sc.setCheckpointDir(folder)
-    spark.conf.set("spark.checkpoint.dir", folder)
     return folder
 
 

@@ -58,6 +58,28 @@ def _period_schema(schema: T.StructType) -> T.StructType:
     return T.StructType(fields + [T.StructField(c, T.StringType()) for c in PERIOD_COLUMNS])
 
 
+def append_new(df: DataFrame, table: str, schema: T.StructType, keys: list[str],
+               partitions: list[str] = PERIOD_COLUMNS) -> None:
+    """Append the rows of ``df`` whose ``keys`` its partitions of ``table`` don't hold yet, each once.
+
+    However old a row is, it is stored; a repeat is known from the stored rows,
+    so no state has to remember it. NULL keys are equal to each other.
+    """
+    new = df.dropDuplicates([*keys, *partitions])
+    if path_exists(df.sparkSession, table):
+        stored = df.sparkSession.read.schema(schema).option("basePath", table).parquet(table).alias("s")
+        same = F.lit(True)
+        for c in [*keys, *partitions]:
+            same = same & F.col(f"n.{c}").eqNullSafe(F.col(f"s.{c}"))
+        touched = new.select(*partitions).distinct().alias("n")
+        in_period = F.lit(True)
+        for c in partitions:
+            in_period = in_period & F.col(f"s.{c}").eqNullSafe(F.col(f"n.{c}"))
+        stored = stored.join(touched, in_period, "left_semi")
+        new = new.alias("n").join(stored, same, "left_anti")
+    materialize(new).write.mode("append").partitionBy(*partitions).parquet(table)
+
+
 def read_period_table(spark: SparkSession, table: str, schema: T.StructType) -> DataFrame:
     """A period-partitioned table read back with ``log_date`` and ``log_hour`` kept as text."""
     return spark.read.schema(_period_schema(schema)).option("basePath", table).parquet(table)
@@ -68,7 +90,7 @@ def write_day(df: DataFrame, table: str, day: str) -> None:
     check_day(day)
     out = df.drop(*[c for c in PERIOD_COLUMNS if c in df.columns])
     hour = F.date_format(wall_clock_ts(F.col("log_date_time")), "HH")
-    (out.withColumn("log_hour", hour).repartition("log_hour")
+    (out.withColumn("log_hour", hour).hint("rebalance", "log_hour")
      .write.mode("overwrite").partitionBy("log_hour").parquet(f"{table}/log_date={day}"))
 
 
@@ -86,7 +108,7 @@ def write_hours(df: DataFrame, table: str) -> None:
     Dynamic partition overwrite replaces exactly the hours that have rows
     and leaves all other hours of the table as they were.
     """
-    (df.repartition(*PERIOD_COLUMNS).write.mode("overwrite")
+    (df.hint("rebalance", *PERIOD_COLUMNS).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(*PERIOD_COLUMNS).parquet(table))
 
 
@@ -170,12 +192,14 @@ def split_clicks(raw: DataFrame):
     clean = (tagged.where(F.col("reason").isNull())
              .select(*S.AD_CLICK_COLUMNS, ts.alias("event_ts"),
                      F.date_format(ts, "yyyy-MM-dd").alias("log_date"), F.date_format(ts, "HH").alias("log_hour")))
-    quarantine = tagged.where(F.col("reason").isNotNull()).select(*S.AD_CLICK_COLUMNS, "reason")
+    text = F.col(CORRUPT_COLUMN) if CORRUPT_COLUMN in raw.columns else F.lit(None).cast("string")
+    record = F.coalesce(text, F.when(F.col("id").isNull(), F.to_json(F.struct(*S.AD_CLICK_COLUMNS))))
+    quarantine = tagged.where(F.col("reason").isNotNull()).select(*S.AD_CLICK_COLUMNS, record.alias("record"), "reason")
     return clean, quarantine
 
 
 CLEAN_CLICK_SCHEMA = T.StructType(S.AD_CLICK_SCHEMA.fields + [T.StructField("event_ts", T.TimestampNTZType())])
-QUARANTINE_SCHEMA = T.StructType(S.AD_CLICK_SCHEMA.fields + [T.StructField("reason", T.StringType())])
+QUARANTINE_SCHEMA = T.StructType(S.AD_CLICK_SCHEMA.fields + [T.StructField(c, T.StringType()) for c in ("record", "reason")])
 
 
 def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
@@ -191,7 +215,8 @@ def ingest_clicks(spark: SparkSession, raw: DataFrame, table: str, quarantine_ta
     Rows already stored for the periods this batch touches are merged with
     the batch and deduplicated by id before those periods are rewritten, so
     a rerun or a late redelivery never duplicates or drops rows.  Bad rows
-    go once per id to the quarantine table, by reason.
+    are added to the quarantine table, by reason and once per id; those
+    without an id are told apart by their text, which is kept in ``record``.
     """
     clean, bad = split_clicks(raw)
     clean = clean.dropDuplicates(["id"])
@@ -201,9 +226,7 @@ def ingest_clicks(spark: SparkSession, raw: DataFrame, table: str, quarantine_ta
         stored = read_period_table(spark, table, CLEAN_CLICK_SCHEMA).join(periods, PERIOD_COLUMNS, "left_semi")
         merged = clean.unionByName(stored.select(*clean.columns)).dropDuplicates(["id"])
     write_hours(materialize(merged), table)
-    bad_once = bad.dropDuplicates(["id"])
-    (bad_once.repartition("reason").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("reason").parquet(quarantine_table))
+    append_new(bad, quarantine_table, QUARANTINE_SCHEMA, ["id", "record"], ["reason"])
 
 
 def ingest_ad_clicks_job(spark: SparkSession, root: str) -> DataFrame:
@@ -218,10 +241,20 @@ def ingest_ad_clicks_job(spark: SparkSession, root: str) -> DataFrame:
 
 # --- SQL report delivery -------------------------------------------------------------------
 
+LONGEST_VARCHAR = 32_672
+
+
 def sql_column_types(df: DataFrame, text_length: int = 1024) -> str:
-    """``createTableColumnTypes`` mapping every text column to VARCHAR (not CLOB)."""
-    return ", ".join(f"{f.name} VARCHAR({text_length})" for f in df.schema.fields
-                     if isinstance(f.dataType, T.StringType))
+    """``createTableColumnTypes`` mapping text columns to VARCHAR, long enough for their longest value.
+
+    Columns with values that no VARCHAR holds are left to the database's type for long text.
+    """
+    texts = [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
+    if not texts:
+        return ""
+    longest = df.agg(*(F.max(F.octet_length(c)).alias(c) for c in texts)).first()
+    sizes = {c: text_length * -(-max(longest[c] or 1, 1) // text_length) for c in texts}
+    return ", ".join(f"{c} VARCHAR({min(n, LONGEST_VARCHAR)})" for c, n in sizes.items() if (longest[c] or 0) <= LONGEST_VARCHAR)
 
 
 def append_report(df: DataFrame, url: str, table: str, properties: dict | None = None,
@@ -232,6 +265,7 @@ def append_report(df: DataFrame, url: str, table: str, properties: dict | None =
     """
     props = dict(properties or {})
     props.setdefault("batchsize", str(batch_size))
+    df = materialize(df)
     (df.write.format("jdbc").mode("append").option("url", url).option("dbtable", table)
      .option("createTableColumnTypes", sql_column_types(df)).options(**props).save())
 

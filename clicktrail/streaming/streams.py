@@ -2,8 +2,9 @@
 
 Sources are the event and click tables read as file streams in stored
 order; sinks are file sinks with a checkpoint, which makes each stream
-exactly-once across stops and restarts.  Repeated ids are dropped with
-watermark-bounded state, so state does not grow with the whole history.
+exactly-once across stops and restarts.  Stored touches and clicks are
+compared by id with what their periods already hold, so rows of any age are
+stored once; the inflow windows drop repeats with watermark-bounded state.
 """
 
 import datetime
@@ -19,8 +20,6 @@ from clicktrail.session import new_work_dir
 from clicktrail.sources import sinks as K
 from clicktrail.sources import tables as TB
 
-# How long a redelivered copy is recognised after the original (receipt time).
-DEDUP_HORIZON = "3 days"
 WINDOW = "5 minutes"
 LATENESS = "10 minutes"
 
@@ -34,7 +33,7 @@ def stream_table(spark: SparkSession, root: str, name: str, schema: T.StructType
             .option("latestFirst", "false").parquet(glob))
 
 
-def drop_repeats(stream: DataFrame, time_col: str, horizon: str = DEDUP_HORIZON) -> DataFrame:
+def drop_repeats(stream: DataFrame, time_col: str, horizon: str) -> DataFrame:
     """Drop repeated ids across micro-batches; state lives for ``horizon`` past ``time_col``.
 
     Copies are equal in every field, so they share ``time_col``.
@@ -58,13 +57,8 @@ def _run(writer, checkpoint: str) -> None:
 # --- touches -------------------------------------------------------------------------------------
 
 def touch_stream(events: DataFrame, ad_clicks: DataFrame, channels: DataFrame) -> DataFrame:
-    """Classified touches of the page-view and click streams (static dimensions).
-
-    Repeated ids are dropped within the receipt-time horizon.
-    """
-    views = TB.page_views(drop_repeats(events, "iso_date"), dedup=False)
-    clicks = drop_repeats(ad_clicks, "iso_date_time")
-    return TO.view_touches(views, channels).unionByName(TO.click_touches(clicks))
+    """Classified touches of the page-view and click streams (static dimensions), repeats included."""
+    return TO.view_touches(TB.page_views(events, dedup=False), channels).unionByName(TO.click_touches(ad_clicks))
 
 
 def timed_touch_stream(events: DataFrame, ad_clicks: DataFrame, channels: DataFrame) -> DataFrame:
@@ -86,8 +80,9 @@ def stream_touches(spark: SparkSession, root: str, table: str, checkpoint: str)
     touches = K.with_period(touch_stream(stream_table(spark, root, "pixel_events", S.PIXEL_EVENT_SCHEMA),
                                          stream_table(spark, root, "ad_clicks", S.AD_CLICK_SCHEMA),
                                          t.channels()))
-    _run(touches.writeStream.format("parquet").outputMode("append").partitionBy(*K.PERIOD_COLUMNS)
-         .option("path", table), checkpoint)
+    schema = T.StructType([*S.TOUCH_SCHEMA.fields, *(T.StructField(c, T.StringType()) for c in K.PERIOD_COLUMNS)])
+    keys = ["ids", "conversion_rawdata_type_code"]
+    _run(touches.writeStream.foreachBatch(lambda batch, _: K.append_new(batch, table, schema, keys)), checkpoint)
 
 
 def stream_touches_job(spark: SparkSession, root: str) -> DataFrame:
@@ -169,12 +164,15 @@ def stream_inflow_job(spark: SparkSession, root: str) -> DataFrame:
 
 def stream_ingest_ad_clicks(spark: SparkSession, root: str, table: str, quarantine: str, checkpoint: str) -> None:
     """Continuously store clean clicks by date and hour and quarantine bad ones, once per id."""
-    clicks = drop_repeats(stream_table(spark, root, "ad_clicks", S.AD_CLICK_SCHEMA), "iso_date_time")
-    clean, bad = K.split_clicks(clicks)
-    _run(clean.writeStream.format("parquet").outputMode("append").partitionBy(*K.PERIOD_COLUMNS)
-         .option("path", table), f"{checkpoint}/clean")
-    _run(bad.writeStream.format("parquet").outputMode("append").option("path", quarantine),
-         f"{checkpoint}/quarantine")
+    schema = T.StructType([*K.CLEAN_CLICK_SCHEMA.fields, *(T.StructField(c, T.StringType()) for c in K.PERIOD_COLUMNS)])
+
+    def store(batch, _):
+        clean, bad = K.split_clicks(batch)
+        K.append_new(clean, table, schema, ["id"])
+        K.append_new(bad, quarantine, K.QUARANTINE_SCHEMA, ["id", "record"], ["reason"])
+
+    clicks = stream_table(spark, root, "ad_clicks", S.AD_CLICK_SCHEMA)
+    _run(clicks.writeStream.foreachBatch(store), checkpoint)
 
 
 def stream_ingest_ad_clicks_job(spark: SparkSession, root: str) -> DataFrame:

@@ -1,5 +1,4 @@
 import os
-import tempfile
 
 import pytest
 
@@ -9,10 +8,6 @@ from clicktrail.session import local_session
 @pytest.fixture(scope="session")
 def spark():
     s = local_session(cores=4, shuffle_partitions=4, app="clicktrail-tests")
-    if not s.conf.get("spark.checkpoint.dir", None):
-        folder = tempfile.mkdtemp(prefix="clicktrail-test-")
-        s.sparkContext.setCheckpointDir(folder)
-        s.conf.set("spark.checkpoint.dir", folder)
     yield s
 
 
