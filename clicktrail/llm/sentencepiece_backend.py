@@ -22,7 +22,8 @@ from pyspark.sql import types as T
 MARK = "▁"
 WORD = re.compile(f"{MARK}+[^{MARK}]*")
 INNER_MARK = re.compile(f"[^{MARK}]{MARK}")
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 300_000
+ROWS_AT_ONCE = 500
 UNIGRAM, BPE = 1, 2
 NORMAL, UNKNOWN, CONTROL, USER, BYTE = 1, 2, 3, 4, 6
 
@@ -163,8 +164,8 @@ def encode(docs: DataFrame, model: bytes, id_column: str = "doc_id") -> DataFram
         if key not in _encoders:
             _encoders[key] = Encoder(shared.value)
         for whole in batches:
-            for at in range(0, whole.num_rows, 500):
-                batch = whole.slice(at, 500)
+            for at in range(0, whole.num_rows, ROWS_AT_ONCE):
+                batch = whole.slice(at, ROWS_AT_ONCE)
                 texts = batch.column("text").to_pylist()
                 ids, same = _encoders[key].encode([t or "" for t in texts])
                 ids = [None if t is None else i for t, i in zip(texts, ids, strict=True)]
@@ -191,7 +192,7 @@ def decode(encoded: DataFrame, model: bytes) -> DataFrame:
         sizes = np.array([len(p) for p in pieces])
         firsts = np.cumsum(sizes) - sizes
         table = np.frombuffer(b"".join(pieces), np.uint8)
-        for batch in batches:
+        for batch in (whole.slice(at, ROWS_AT_ONCE) for whole in batches for at in range(0, whole.num_rows, ROWS_AT_ONCE)):
             texts = []
             for ids in batch.column("ids"):
                 if not ids.is_valid:
