@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from clicktrail.llm.components import connected_components
-from clicktrail.llm.sketch import count_sketch, text_bytes
+from clicktrail.llm.sketch import count_sketch, sketch_batches, text_bytes
+from clicktrail.llm.stored import stored
 from clicktrail.llm.text import LOWER, Spans, grams, mix, room, slices, value_hashes, whole_texts, words
 from clicktrail.session import materialize
 
@@ -92,6 +93,32 @@ def _profiles(texts: DataFrame) -> DataFrame:
         T.StructField("places", T.ArrayType(T.IntegerType()))]))
 
 
+def _postings(nodes: DataFrame) -> DataFrame:
+    """``gram``, ``set``, ``size`` and ``place`` of the prefixes' 5-grams, almost all of which occur in several sets.
+
+    The corpus sketch lets more 5-grams pass that occur once the larger the
+    corpus, and all those of exact copies. A second one over the distinct
+    sets' prefixes, with counters of its own, keeps most of them out of the joins.
+    """
+    def grams_of(batches):
+        return (mix(batch.column("grams").flatten().to_numpy().view(np.uint64)) for batch in batches)
+
+    number = nodes.agg(F.sum(F.size("grams"))).first()[0] or 0
+    seen = nodes.sparkSession.sparkContext.broadcast(sketch_batches(nodes.select("grams"), grams_of, number))
+
+    def run(batches):
+        for batch in batches:
+            row = np.repeat(np.arange(batch.num_rows), batch.column("grams").value_lengths().to_numpy())
+            found = batch.column("grams").flatten().to_numpy()
+            kept = np.flatnonzero(seen.value(mix(found.view(np.uint64))))
+            own = pa.array(row[kept])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(found[kept]), batch.column("set").take(own), batch.column("size").take(own),
+                 batch.column("places").flatten().take(pa.array(kept))], ["gram", "set", "size", "place"])
+
+    return nodes.select("set", "size", "grams", "places").mapInArrow(run, "gram long, set long, size long, place int")
+
+
 def _may_link(a: str, b: str) -> Column:
     """Length and position filters for two postings of one 5-gram."""
     n, m, i, j = (F.col(f"{x}.{c}") for c in ("size", "place") for x in (a, b))
@@ -133,28 +160,28 @@ def similar_groups(docs: DataFrame, id_column: str = "doc_id") -> DataFrame:
     id are one document and should have one text; rows without an id are left out.
     """
     texts = docs.select(F.col(id_column).alias("doc"), F.col("text")).where(F.col("doc").isNotNull())
-    profiles = materialize(_profiles(texts))
-    nodes = (profiles.where("set IS NOT NULL").groupBy("set")
-             .agg(F.min("doc").alias("doc"), F.min("size").alias("size"), F.min("classes").alias("classes")))
-    postings = profiles.select("set", "size", F.explode(F.arrays_zip("grams", "places")).alias("x")).select(
-        F.col("x.grams").alias("gram"), "set", "size", F.col("x.places").alias("place"))
-    hubs = (postings.groupBy("gram").agg(F.min(F.struct("place", "set", "size")).alias("h"), F.max("set").alias("last"),
-                                         F.min("set").alias("first"))
-            .where("first < last").select("gram", F.col("h.*")))
-    pairs = (postings.alias("p").join(hubs.alias("h"), F.col("p.gram") == F.col("h.gram"))
-             .where((F.col("p.set") != F.col("h.set")) & _may_link("p", "h"))
+    profiles = stored(_profiles(texts), "profiles")
+    nodes = stored(profiles.where("set IS NOT NULL").groupBy("set")
+                   .agg(F.min(F.struct("doc", "size", "classes", "grams", "places")).alias("x")).select("set", "x.*"), "sets")
+    postings = _postings(nodes)
+    hubs = (postings.groupBy("gram").agg(F.min(F.struct("place", "set", "size")).alias("h"), F.count(F.lit(1)).alias("sets"))
+            .where("sets > 1").select("gram", *(F.col(f"h.{c}").alias(f"hub_{c}") for c in ("set", "size", "place"))))
+    postings = stored(postings.join(hubs, "gram"), "postings")
+    pairs = (postings.where("set <> hub_set").select(F.struct("set", "size", "place").alias("p"), F.struct(
+                 *(F.col(f"hub_{c}").alias(c) for c in ("set", "size", "place"))).alias("h"))
+             .where(_may_link("p", "h"))
              .select(F.least("p.set", "h.set").alias("a"), F.greatest("p.set", "h.set").alias("b")).distinct())
     links = materialize(_verify(pairs, nodes, texts))
     labels = connected_components(links)
 
     own = F.coalesce("label", "set")
-    placed = (postings.join(hubs.select("gram", F.col("set").alias("hub")), "gram").distinct()
+    placed = (postings.withColumnRenamed("hub_set", "hub")
               .join(labels.withColumnRenamed("node", "set"), "set", "left").withColumn("label", own)
               .join(labels.select(F.col("node").alias("hub"), F.col("label").alias("hub_label")), "hub", "left")
               .withColumn("apart", F.col("label") != F.coalesce("hub_label", "hub"))
               # Sets of similar size lie in the same class of sizes or in the next.
               .withColumn("scale", F.floor(F.log(F.col("size").cast("double")) / F.log(F.lit(100 / PERCENT))).cast("int")))
-    placed = materialize(placed.select("gram", "set", "size", "place", "label", "apart", "scale"))
+    placed = stored(placed.select("gram", "set", "size", "place", "label", "apart", "scale"), "placed")
     mixed = placed.where("apart").select("gram").distinct()
     others = placed.join(mixed, "gram").withColumn("scale", F.explode(F.array(*(F.col("scale") + k for k in (-1, 0, 1)))))
     across = (placed.where("apart").alias("p").join(others.alias("o"), (F.col("p.gram") == F.col("o.gram"))

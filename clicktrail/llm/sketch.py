@@ -8,7 +8,7 @@ wrong no. The number of counters follows the corpus up to ``MAX_BITS``; beyond
 that more unrepeated fingerprints pass, which costs shuffle but no result.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -43,9 +43,20 @@ def text_bytes(docs: DataFrame, column: str = "text") -> int:
     return docs.agg(F.sum(F.octet_length(column))).first()[0] or 0
 
 
+def text_hashes(hashes: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> Callable[[Iterable[pa.RecordBatch]], Iterator[np.ndarray]]:
+    """The fingerprints that ``hashes(data, offsets)`` finds in the texts of batches."""
+    return lambda batches: (hashes(data, offsets) for _, data, offsets in slices(batches))
+
+
 def count_sketch(docs: DataFrame, hashes: Callable[[np.ndarray, np.ndarray], np.ndarray],
                  expected: float, thresholds: tuple[int, ...] = (2,)) -> Seen:
-    """Sketch the fingerprints that ``hashes(data, offsets)`` finds in the ``text`` of all rows.
+    """Sketch the fingerprints that ``hashes(data, offsets)`` finds in the ``text`` of all rows."""
+    return sketch_batches(docs.select("text"), text_hashes(hashes), expected, thresholds)
+
+
+def sketch_batches(rows: DataFrame, found_in: Callable[[Iterable[pa.RecordBatch]], Iterator[np.ndarray]],
+                   expected: float, thresholds: tuple[int, ...] = (2,)) -> Seen:
+    """Sketch the fingerprints that ``found_in(batches)`` yields for all rows.
 
     ``expected`` is about how many there are; eight counters are kept for each.
     """
@@ -65,8 +76,8 @@ def count_sketch(docs: DataFrame, hashes: Callable[[np.ndarray, np.ndarray], np.
             body = pa.Array.from_buffers(pa.binary(), len(full), [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(low)])
             return pa.RecordBatch.from_arrays([pa.array(full.astype(np.int32)), body], ["section", "slots"])
 
-        for _, data, offsets in slices(batches):
-            found = _slots(hashes(data, offsets), bits).astype(np.uint32)
+        for hashes in found_in(batches):
+            found = _slots(hashes, bits).astype(np.uint32)
             waiting.append(found)
             size += len(found)
             if size >= FLUSH:
@@ -83,7 +94,7 @@ def count_sketch(docs: DataFrame, hashes: Callable[[np.ndarray, np.ndarray], np.
         planes = [np.packbits(counts >= t, bitorder="little").tobytes() for t in thresholds]
         return pa.table({"section": table.column("section")[:1].cast(pa.int32()), "planes": pa.array([planes], pa.list_(pa.binary()))})
 
-    merged = (docs.select("text").mapInArrow(count, "section int, slots binary")
+    merged = (rows.mapInArrow(count, "section int, slots binary")
               .groupBy("section").applyInArrow(merge, "section int, planes array<binary>"))
     planes = [np.zeros(1 << bits - 3, np.uint8) for _ in thresholds]
     width = 1 << SECTION_BITS - 3
