@@ -57,9 +57,9 @@ class Tables:
         return TO.classify_touches(self.views(), self.clicks(), self.channels())
 
     def stored_touches(self) -> DataFrame:
-        """Touches classified once and kept in the shared folder, for jobs that read them
-        several times (as reports read the stored touch table in production)."""
-        return materialize(self.touches())
+        """What link reports read of the touches, classified once and kept in the shared
+        folder (as reports read the stored touch table in production)."""
+        return materialize(self.touches().select(*L.TOUCH_COLUMNS))
 
     def products(self) -> DataFrame:
         return TB.product_events(self.pixel_events)
@@ -302,8 +302,9 @@ def product_ranking(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
 
 def product_audience(spark: SparkSession, root: str, end_day: str | None = None, n: int = 28) -> DataFrame:
     """Per visitor and product: funnel counts over trailing days and latest details."""
-    products = Tables(spark, root).products()
-    end_day = end_day or C.last_date(C.audience_lines(products))
+    t = Tables(spark, root)
+    products = t.products()
+    end_day = end_day or C.last_date(C.audience_lines(TB.product_events(t.pixel_events, dedup=False)))
     return C.product_audience(products, end_day, n)
 
 
@@ -386,9 +387,12 @@ def recent_inflow(spark: SparkSession, root: str, end: str | None = None, minute
     ``end`` defaults to the minute after the latest touch, so the window
     covers the newest data.
     """
-    touches = Tables(spark, root).touches()
+    t = Tables(spark, root)
+    touches = t.touches()
     if end is None:
-        latest = touches.agg(F.max(wall_clock_ts(F.col("log_date_time"))).alias("m")).first()["m"]
+        # Repeats don't change the latest time, so they needn't be removed first.
+        repeated = TO.classify_touches(TB.page_views(t.pixel_events, dedup=False), TB.clicks(t.ad_clicks, dedup=False), t.channels())
+        latest = repeated.agg(F.max(wall_clock_ts(F.col("log_date_time"))).alias("m")).first()["m"]
         if latest is None:
             end = "1970-01-01 00:00"
         else:

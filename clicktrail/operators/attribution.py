@@ -46,6 +46,7 @@ def attribute_purchases(purchases: DataFrame, touches: DataFrame, days: int = LO
          .where(F.col("pixel_id").isNotNull() & F.col("p_cid").isNotNull() & F.col("event_ts").isNotNull())
          .select(*VISITOR, "event_ts", F.lit(1).alias("_kind"), F.lit(None).cast(t.schema["touch"].dataType)
                  .alias("touch"), F.col("id").alias("purchase_id"), "value", "currency"))
+    t = t.join(p.select(*VISITOR).distinct(), VISITOR, "left_semi")
     bucket = [*VISITOR, "_hb"]
     u = materialize(t.unionByName(p).withColumn("_hb", F.date_trunc("hour", F.col("event_ts"))), *bucket)
 

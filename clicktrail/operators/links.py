@@ -22,6 +22,10 @@ from clicktrail.operators.dimensions import bounded_broadcast
 
 REPORT_COUNTS = ["click", "unique_click", "click_and_pageview", "unique_click_and_pageview"]
 
+# What the link reports read of a touch.
+TOUCH_COLUMNS = ["process_date", "log_date_time", "conversion_rawdata_type_code", "pixel_id", *S.LINK_KEY,
+                 "utm_content", "ids", "p_cid"]
+
 # Relative standard deviation of the approximate distinct counts.
 APPROX_RSD = 0.01
 

@@ -194,8 +194,9 @@ def advance_user_totals(previous: DataFrame | None, day_activity: DataFrame) ->
 
 def new_users(activity: DataFrame) -> DataFrame:
     """Activity rows on each visitor's first day over all of the input."""
-    firsts = activity.groupBy(*VISITOR).agg(F.min("activity_date").alias("activity_date"))
-    return activity.join(firsts, [*VISITOR, "activity_date"], "left_semi").select(*activity.columns)
+    first = F.min("activity_date").over(Window.partitionBy(*VISITOR))
+    return (activity.withColumn("_first", first).where(F.col("activity_date") == F.col("_first"))
+            .where(F.col("pixel_id").isNotNull() & F.col("p_cid").isNotNull()).select(*activity.columns))
 
 
 def visitor_report(activity: DataFrame, keys) -> DataFrame:

@@ -20,7 +20,7 @@ from clicktrail.operators import regions as G
 from clicktrail.operators import touches as TO
 from clicktrail.operators import traffic_reports as TR
 from clicktrail.operators import visitors as V
-from clicktrail.session import new_work_dir
+from clicktrail.session import materialize, new_work_dir
 from clicktrail.sources import sinks as K
 from clicktrail.sources import tables as TB
 
@@ -119,25 +119,67 @@ def _view_sources_from_touches(views: DataFrame, touches: DataFrame) -> DataFram
 
 
 def _session_facts(spark, t, st, first_day: str, last_day: str) -> DataFrame:
-    """Sessions built from events of ``[first_day - 1, last_day + 1]`` with sources from stored touches."""
-    lo, hi = _shift(first_day, -1), _shift(last_day, 1)
-    events = TB.scan_days(t.pixel_events, lo, hi)
-    touches = K.read_touches(spark, st.touches).where(F.col("log_date").between(lo, hi))
-    views = _view_sources_from_touches(TB.page_views(events), touches)
-    facts = V.session_facts(V.visit_events(views, TB.product_events(events)))
-    start = F.date_format("session_start", "yyyy-MM-dd")
-    return facts.where(start.between(first_day, last_day))
+    """Sessions that start in ``[first_day, last_day]``, each followed to its end, stored once.
+
+    The day before shows which events continue an earlier session. Days after
+    are added, twice as many each time, while a session is still open at the
+    end of what was read and later events exist.
+    """
+    lo, ahead, latest = _shift(first_day, -1), 1, None
+    while True:
+        hi = _shift(last_day, ahead)
+        events = TB.scan_days(t.pixel_events, lo, hi)
+        touches = K.read_touches(spark, st.touches).where(F.col("log_date").between(lo, hi))
+        views = _view_sources_from_touches(TB.page_views(events), touches)
+        facts = V.session_facts(V.visit_events(views, TB.product_events(events)))
+        start = F.date_format("session_start", "yyyy-MM-dd")
+        facts = materialize(facts.where(start.between(first_day, last_day)))
+        still_open = F.col("session_end") >= F.lit(f"{_shift(hi, 1)} 00:00:00").cast("timestamp_ntz") - F.expr(
+            f"INTERVAL {V.SESSION_GAP_MINUTES} MINUTES")
+        if facts.where(still_open).isEmpty():
+            return facts
+        latest = latest or _latest_day(t.pixel_events)
+        if latest <= hi:
+            return facts
+        ahead *= 2
+
+
+def _latest_day(events: DataFrame) -> str:
+    return events.agg(F.max(wall_clock_ts(F.col("log_date_time"))).alias("m")).first()["m"].date().isoformat()
 
 
 def bootstrap_totals(spark: SparkSession, root: str, store: str, before_day: str) -> DataFrame | None:
-    """Lifetime totals of all activity before ``before_day``, in one pass (first run of a store)."""
+    """Lifetime totals of all activity before ``before_day``, in one pass (first run of a store).
+
+    They are stored as the snapshot of the day before.
+    """
     from clicktrail.jobs import Tables
     t, st = Tables(spark, root), Store(store)
     lo = t.pixel_events.agg(F.min(wall_clock_ts(F.col("log_date_time"))).alias("m")).first()["m"]
     if lo is None or lo.date().isoformat() >= before_day:
         return None
-    facts = _session_facts(spark, t, st, lo.date().isoformat(), _shift(before_day, -1))
-    return V.user_totals(V.user_activity(facts))
+    last = _shift(before_day, -1)
+    facts = _session_facts(spark, t, st, lo.date().isoformat(), last)
+    write_period(V.user_totals(V.user_activity(facts)), st.user_totals, snapshot_date=last)
+    return spark.read.parquet(f"{st.user_totals}/snapshot_date={last}")
+
+
+def store_user_totals(spark: SparkSession, activity_table: str, table: str) -> DataFrame | None:
+    """Write the lifetime snapshot of every day from the first to the last with activity; returns the last.
+
+    Each day reads the snapshot before it and its own activity, and writes a
+    folder of its own. A day without activity carries the snapshot forward.
+    None if there is no activity at all.
+    """
+    activity = spark.read.parquet(activity_table)
+    activity = activity.withColumn("activity_date", F.col("activity_date").cast("string"))
+    span = activity.agg(F.min("activity_date").alias("first"), F.max("activity_date").alias("last")).first()
+    day, previous = span["first"], None
+    while day is not None and day <= span["last"]:
+        write_period(V.advance_user_totals(previous, activity.where(F.col("activity_date") == day)), table, snapshot_date=day)
+        previous = spark.read.parquet(f"{table}/snapshot_date={day}")
+        day = _shift(day, 1)
+    return previous
 
 
 def _retention_for_day(activity_day: DataFrame, snapshot: DataFrame, day: str) -> DataFrame:
@@ -154,29 +196,10 @@ def _retention_for_day(activity_day: DataFrame, snapshot: DataFrame, day: str) -
                     "cohort_size", "returning", (F.col("returning") / F.col("cohort_size")).alias("rate")))
 
 
-def daily_run(spark: SparkSession, root: str, store: str, day: str | None = None) -> DataFrame:
-    """Write one day's link report and every visitor, product and attribution output.
-
-    Reads the day's stored touches (from the hourly runs), the events of the
-    day and its neighbours (sessions cross midnight), 28 days of touches for
-    attribution, and the previous day's lifetime snapshot (built in one pass
-    on a store's first run).  Returns the day's link report rows as stored.
-    """
+def visitor_outputs(spark: SparkSession, root: str, store: str, day: str) -> None:
+    """Write one day's visitor activity, lifetime snapshot, new visitors and the reports on them."""
     from clicktrail.jobs import Tables
-    day = K.check_day(day or yesterday())
     t, st = Tables(spark, root), Store(store)
-    all_touches = K.read_touches(spark, st.touches)
-    touches = all_touches.where(F.col("log_date") == day).drop(*K.PERIOD_COLUMNS)
-
-    write_period(L.link_report(touches, t.sites()), st.link_report_daily, report_date=day)
-
-    catalog = C.catalog_records(TB.scan_days(t.pixel_events, _shift(day, -27), day))
-    write_period(C.product_feed(catalog, day, 28), st.product_feed, feed_date=day)
-    products_28 = TB.product_events(TB.scan_days(t.pixel_events, _shift(day, -27), day))
-    write_period(C.product_audience(products_28, day, 28), st.product_audience, audience_date=day)
-    products_day = TB.product_events(TB.scan_day(t.pixel_events, day))
-    write_period(C.product_ranking(products_day), st.product_ranking, activity_date=day)
-
     facts = _session_facts(spark, t, st, day, day)
     activity = V.user_activity(facts)
     write_period(activity, st.user_activity_daily, activity_date=day)
@@ -189,7 +212,7 @@ def daily_run(spark: SparkSession, root: str, store: str, day: str | None = None
                                                           ["pixel_id", "p_cid"], "left_anti")
     write_period(new, st.new_users, activity_date=day)
     snapshot_path = f"{st.user_totals}/snapshot_date={day}"
-    V.advance_user_totals(previous, activity).write.mode("overwrite").parquet(snapshot_path)
+    write_period(V.advance_user_totals(previous, activity), st.user_totals, snapshot_date=day)
     snapshot = spark.read.parquet(snapshot_path)
 
     new = read_output(spark, st.new_users, activity_date=day)
@@ -200,6 +223,38 @@ def daily_run(spark: SparkSession, root: str, store: str, day: str | None = None
     write_period(V.duration_report(facts), st.duration_report, activity_date=day)
     write_period(_retention_for_day(activity, snapshot, day), st.retention_report, activity_date=day)
 
+
+def daily_run(spark: SparkSession, root: str, store: str, day: str | None = None) -> DataFrame:
+    """Write one day's link report and every visitor, product and attribution output.
+
+    Reads the day's stored touches (from the hourly runs), the events of the
+    day and of its sessions' later days, 28 days of touches for attribution,
+    and the previous day's lifetime snapshot (built in one pass on a store's
+    first run).  The visitor outputs of the day before are written again, as
+    its last visits may have gone on after its own run; visits that went on
+    for longer are completed by running their first day again.  Returns the
+    day's link report rows as stored.
+    """
+    from clicktrail.jobs import Tables
+    day = K.check_day(day or yesterday())
+    t, st = Tables(spark, root), Store(store)
+    all_touches = K.read_touches(spark, st.touches)
+    touches = all_touches.where(F.col("log_date") == day).drop(*K.PERIOD_COLUMNS)
+
+    write_period(L.link_report(touches, t.sites()), st.link_report_daily, report_date=day)
+
+    catalog = C.catalog_records(TB.scan_days(t.pixel_events, _shift(day, -27), day))
+    write_period(C.product_feed(catalog, day, 28), st.product_feed, feed_date=day)
+    products_28 = TB.product_events(TB.scan_days(t.pixel_events, _shift(day, -27), day))
+    write_period(C.product_audience(products_28, day, 28), st.product_audience, audience_date=day)
+    products_day = TB.product_events(TB.scan_day(t.pixel_events, day))
+    write_period(C.product_ranking(products_day), st.product_ranking, activity_date=day)
+
+    before = _shift(day, -1)
+    if K.path_exists(spark, f"{st.user_activity_daily}/activity_date={before}"):
+        visitor_outputs(spark, root, store, before)
+    visitor_outputs(spark, root, store, day)
+
     window = all_touches.where(F.col("log_date").between(_shift(day, -ATTRIBUTION_DAYS), day)).drop(
         *K.PERIOD_COLUMNS)
     purchases = TB.product_events(TB.scan_day(t.pixel_events, day), kinds=["purchased"],
@@ -250,3 +305,13 @@ def daily_run_job(spark: SparkSession, root: str) -> DataFrame:
     hour = _last_hour(t.ad_clicks)
     day = hour.split(" ")[0] if hour else yesterday()
     return daily_run(spark, root, store.path, day)
+
+
+def user_totals_job(spark: SparkSession, root: str) -> DataFrame:
+    """Store daily activity and a lifetime snapshot for each day in a fresh store; returns the last snapshot."""
+    from clicktrail.jobs import Tables
+    store = Store(new_work_dir(spark, "store"))
+    activity = Tables(spark, root).activity()
+    activity.write.partitionBy("activity_date").parquet(store.user_activity_daily)
+    last = store_user_totals(spark, store.user_activity_daily, store.user_totals)
+    return V.user_totals(activity.limit(0)) if last is None else last

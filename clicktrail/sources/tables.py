@@ -7,7 +7,7 @@ payload fields included) and pushes predicates into the scan.
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicktrail import schemas as S
@@ -65,25 +65,22 @@ def clicks(ad_clicks_df: DataFrame, dedup: bool = True) -> DataFrame:
     return once_per_id(ad_clicks_df) if dedup else ad_clicks_df
 
 
-def product_events(events: DataFrame, kinds=None, fields=None, base=("id", "log_date_time")) -> DataFrame:
+def product_events(events: DataFrame, kinds=None, fields=None, base=("id", "log_date_time"), dedup: bool = True) -> DataFrame:
     """View, cart-add and purchase events as one table with a ``kind`` column, one row per id.
 
     ``kind`` is the payload name (``view_content``, ``add_to_cart`` or
     ``purchased``).  Only ``base`` envelope columns and the payload
     ``fields`` asked for are read: deduplication keeps every column it is
-    given, so the projection is narrowed before it.
+    given, so the projection is narrowed before it. An event has one payload,
+    so one scan serves all kinds.
     """
     kinds = list(kinds or S.PRODUCT_KINDS)
     fields = list(fields or ["p_cid", "pixel_id", "catalog_id", "user_agent", "content_ids",
                              "content_name", "content_category", "value", "currency"])
-    parts = []
-    for kind in kinds:
-        parts.append(
-            events.where(F.col(kind).isNotNull()).select(
-                *base, F.lit(kind).alias("kind"), *[F.col(f"{kind}.{f}").alias(f) for f in fields],
-            )
-        )
-    return once_per_id(reduce(DataFrame.unionByName, parts))
+    rows = events.where(reduce(Column.__or__, [F.col(k).isNotNull() for k in kinds])).select(
+        *base, F.coalesce(*[F.when(F.col(k).isNotNull(), F.lit(k)) for k in kinds]).alias("kind"),
+        *[F.coalesce(*[F.col(f"{k}.{f}") for k in kinds]).alias(f) for f in fields])
+    return once_per_id(rows) if dedup else rows
 
 
 def with_event_time(df: DataFrame, text_col: str = "log_date_time") -> DataFrame:

@@ -1,11 +1,15 @@
 """Scheduled runs and streams equal the batch queries they stand for."""
 
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
 from clicktrail import jobs
+from clicktrail.operators import visitors
 from clicktrail.plans import runs
 from clicktrail.session import new_work_dir
+from clicktrail.sources import sinks
 from clicktrail.streaming import streams
 from sqlcheck import multiset
 
@@ -51,6 +55,47 @@ def test_daily_run_equals_daily_report(spark, small):
     assert _same(want, out)
 
 
+def test_next_daily_run_completes_a_long_visit(spark, small, tmp_path):
+    # The visit is made up: three days, a page every 20 minutes.
+    first, full = tmp_path / "first", tmp_path / "full"
+    events = spark.read.parquet(f"{small}/pixel_events.parquet")
+    page = events.where("page_view.p_cid IS NOT NULL AND page_view.pixel_id IS NOT NULL").limit(1)
+    visit = (page.withColumn("k", F.explode(F.sequence(F.lit(0), F.lit(215))))
+             .withColumn("id", F.concat(F.lit("visit-"), "k"))
+             .withColumn("page_view", F.col("page_view").withField("p_cid", F.lit("walker")))
+             .withColumn("log_date_time", F.expr("date_format(timestamp'2026-03-10 12:00:00' + make_interval(0, 0, 0, 0, 0, 20 * k), 'yyyy-MM-dd HH:mm:ss')"))
+             .drop("k"))
+    both = events.unionByName(visit)
+    for root, rows in ((first, both.where("log_date_time < '2026-03-11'")), (full, both)):
+        root.mkdir()
+        for table in Path(small).glob("*.parquet"):
+            if table.stem != "pixel_events":
+                (root / table.name).symlink_to(table)
+        rows.write.parquet(f"{root}/pixel_events.parquet")
+    store = new_work_dir(spark, "long")
+    touches = sinks.with_period(jobs.Tables(spark, str(full)).touches()).where("log_date IS NOT NULL")
+    sinks.write_hours(touches, f"{store}/touches")
+    runs.visitor_outputs(spark, str(first), store, "2026-03-10")
+
+    def pages():
+        stored = runs.read_output(spark, f"{store}/user_activity_daily", activity_date="2026-03-10")
+        return stored, stored.where("p_cid = 'walker'").agg(F.sum("page_views")).first()[0]
+
+    assert pages()[1] == 36
+    for _ in range(2):
+        runs.daily_run(spark, str(full), store, "2026-03-11")
+        stored, count = pages()
+        assert count == 216
+    activity = jobs.user_activity_daily(spark, str(full))
+    assert _same(activity.where("activity_date = '2026-03-10'"), stored)
+    totals = spark.read.parquet(f"{store}/user_totals/snapshot_date=2026-03-11")
+    assert _same(visitors.user_totals(activity.where("activity_date <= '2026-03-11'")), totals)
+
+
+def test_stored_lifetime_snapshots_equal_one_pass(spark, small):
+    assert _same(jobs.user_totals(spark, small), runs.user_totals_job(spark, small))
+
+
 def test_stream_touches_equal_batch_after_restart(spark, small):
     assert _same(jobs.classify_touches(spark, small), streams.stream_touches_job(spark, small))
 
