@@ -14,6 +14,7 @@ from clicktrail.llm.language import UNKNOWN, held_out, identify, train
 from clicktrail.llm.line_dedup import remove_repeated_lines
 from clicktrail.llm.near_duplicates import similar_groups
 from clicktrail.llm.packing import pack, tokenizer_json
+from clicktrail.llm.stored import stored
 from clicktrail.llm.substring_dedup import remove_repeated_passages
 from clicktrail.session import new_work_dir
 
@@ -31,7 +32,8 @@ def keep_languages(spark, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_repeated_lines(spark, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without multi-line passages that occur earlier; those left with nothing go."""
-    return _with_text(remove_repeated_lines(docs).where("n_removed = 0 OR text <> ''"), docs.columns)
+    # Stored first: Spark would move the filter below the cutting of texts and cut them anew for every line.
+    return _with_text(stored(remove_repeated_lines(docs), "lines").where("n_removed = 0 OR text <> ''"), docs.columns)
 
 
 def drop_near_duplicates(spark, docs: DataFrame, sf_dir: str) -> DataFrame:
