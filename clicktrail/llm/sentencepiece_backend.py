@@ -150,38 +150,34 @@ class Encoder:
 _encoders: dict[int, Encoder] = {}
 
 
-def encode(docs: DataFrame, model: bytes, id_column: str = "doc_id") -> DataFrame:
-    """Id, ``ids`` (little-endian 32-bit numbers) and ``same`` of each row's whole text.
+DECODED = T.StructField("decoded", T.StringType())
 
-    ``same`` says that the tokenizers and sentencepiece libraries agree; where
-    they don't, the ids are sentencepiece's. A null text has null ids; an empty
-    one has none. Repeated rows and other columns don't matter.
-    """
+
+def _slices(batches):
+    return (whole.slice(at, ROWS_AT_ONCE) for whole in batches for at in range(0, whole.num_rows, ROWS_AT_ONCE))
+
+
+def _encoding(docs: DataFrame, model: bytes, id_column: str):
+    """Ids and texts of the rows, the function that encodes their batches, and its schema."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches):
         key = hash(shared.value)
         if key not in _encoders:
             _encoders[key] = Encoder(shared.value)
-        for whole in batches:
-            for at in range(0, whole.num_rows, ROWS_AT_ONCE):
-                batch = whole.slice(at, ROWS_AT_ONCE)
-                texts = batch.column("text").to_pylist()
-                ids, same = _encoders[key].encode([t or "" for t in texts])
-                ids = [None if t is None else i for t, i in zip(texts, ids, strict=True)]
-                yield pa.RecordBatch.from_arrays([batch.column("doc"), pa.array(ids, pa.binary()), pa.array(same)],
-                                                 ["doc", "ids", "same"])
+        for batch in _slices(batches):
+            texts = batch.column("text").to_pylist()
+            ids, same = _encoders[key].encode([t or "" for t in texts])
+            ids = [None if t is None else i for t, i in zip(texts, ids, strict=True)]
+            yield pa.RecordBatch.from_arrays([batch.column("doc"), pa.array(ids, pa.binary()), pa.array(same)],
+                                             ["doc", "ids", "same"])
 
     texts = docs.select(F.col(id_column).alias("doc"), F.col("text"))
-    schema = T.StructType([texts.schema["doc"], T.StructField("ids", T.BinaryType()), T.StructField("same", T.BooleanType())])
-    return texts.mapInArrow(run, schema).withColumnRenamed("doc", id_column)
+    return texts, run, [texts.schema["doc"], T.StructField("ids", T.BinaryType()), T.StructField("same", T.BooleanType())]
 
 
-def decode(encoded: DataFrame, model: bytes) -> DataFrame:
-    """``encoded`` with the ``decoded`` text of its ``ids``; null ids have a null text.
-
-    Control pieces have no text. Bytes that make no valid text become U+FFFD.
-    """
+def _decoding(model: bytes):
+    """The function that adds the decoded text to batches with ``ids``."""
     parsed = Model(model)
     pieces = [b"" if kind == CONTROL else bytes([int(piece[3:5], 16)]) if kind == BYTE else
               " ⁇ ".encode() if kind == UNKNOWN else piece.replace(MARK, " ").encode()
@@ -192,7 +188,7 @@ def decode(encoded: DataFrame, model: bytes) -> DataFrame:
         sizes = np.array([len(p) for p in pieces])
         firsts = np.cumsum(sizes) - sizes
         table = np.frombuffer(b"".join(pieces), np.uint8)
-        for batch in (whole.slice(at, ROWS_AT_ONCE) for whole in batches for at in range(0, whole.num_rows, ROWS_AT_ONCE)):
+        for batch in _slices(batches):
             texts = []
             for ids in batch.column("ids"):
                 if not ids.is_valid:
@@ -207,8 +203,38 @@ def decode(encoded: DataFrame, model: bytes) -> DataFrame:
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())],
                                              [*batch.schema.names, "decoded"])
 
+    return run
+
+
+def encode(docs: DataFrame, model: bytes, id_column: str = "doc_id") -> DataFrame:
+    """Id, ``ids`` (little-endian 32-bit numbers) and ``same`` of each row's whole text.
+
+    ``same`` says that the tokenizers and sentencepiece libraries agree; where
+    they don't, the ids are sentencepiece's. A null text has null ids; an empty
+    one has none. Repeated rows and other columns don't matter.
+    """
+    texts, run, fields = _encoding(docs, model, id_column)
+    return texts.mapInArrow(run, T.StructType(fields)).withColumnRenamed("doc", id_column)
+
+
+def decode(encoded: DataFrame, model: bytes) -> DataFrame:
+    """``encoded`` with the ``decoded`` text of its ``ids``; null ids have a null text.
+
+    Control pieces have no text. Bytes that make no valid text become U+FFFD.
+    """
     encoded = encoded.drop("decoded")
-    return encoded.mapInArrow(run, T.StructType([*encoded.schema.fields, T.StructField("decoded", T.StringType())]))
+    return encoded.mapInArrow(_decoding(model), T.StructType([*encoded.schema.fields, DECODED]))
+
+
+def encode_and_decode(docs: DataFrame, model: bytes, id_column: str = "doc_id") -> DataFrame:
+    """What ``decode`` gives for the result of ``encode``, in one pass.
+
+    A task then runs one Python worker instead of two, each with its own libraries and tables.
+    """
+    texts, to_ids, fields = _encoding(docs, model, id_column)
+    to_text = _decoding(model)
+    return (texts.mapInArrow(lambda batches: to_text(to_ids(batches)), T.StructType([*fields, DECODED]))
+            .withColumnRenamed("doc", id_column))
 
 
 def sentencepiece_round_trip(spark, root: str, model_path: str | None = None) -> DataFrame:
@@ -216,6 +242,6 @@ def sentencepiece_round_trip(spark, root: str, model_path: str | None = None) ->
     path = model_path or Path(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     model = Path(path).read_bytes()
     docs = spark.read.parquet(f"{root}/documents.parquet")
-    out = decode(encode(docs, model), model)
+    out = encode_and_decode(docs, model)
     return out.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"),
                       F.col("same").alias("libraries_agree"), F.sha2("decoded", 256).alias("decoded_sha256"))

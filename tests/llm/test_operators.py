@@ -142,7 +142,9 @@ def test_sentencepiece_round_trip(docs, texts):
     import sentencepiece
     model = Path(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model").read_bytes()
     reference = sentencepiece.SentencePieceProcessor(model_proto=model)
-    for r in sentencepiece_backend.decode(sentencepiece_backend.encode(docs, model), model).collect():
+    steps = sentencepiece_backend.decode(sentencepiece_backend.encode(docs, model), model).collect()
+    assert sorted(steps, key=repr) == sorted(sentencepiece_backend.encode_and_decode(docs, model).collect(), key=repr)
+    for r in steps:
         text = texts[r.doc_id]
         assert r.decoded == text and r.same
         assert text is None or np.frombuffer(r.ids, "<i4").tolist() == reference.encode(text)
