@@ -308,6 +308,18 @@ def product_audience(spark: SparkSession, root: str, end_day: str | None = None,
     return C.product_audience(products, end_day, n)
 
 
+def abandoned_carts(spark: SparkSession, root: str, end_day: str | None = None, n: int = 28) -> DataFrame:
+    """Products left in visitors' carts over the trailing days, with what an ad for them needs."""
+    t = Tables(spark, root)
+    end_day = end_day or C.last_date(C.audience_lines(TB.product_events(t.pixel_events, dedup=False)))
+    return C.abandoned_carts(t.products(), C.product_feed(C.catalog_records(t.pixel_events), end_day, n), end_day, n)
+
+
+def product_recommendations(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """For each product, the products that its buyers most often buy too."""
+    return C.product_recommendations(Tables(spark, root).purchases(), k)
+
+
 def category_report(spark: SparkSession, root: str) -> DataFrame:
     """Daily product activity per pixel and category levels."""
     return C.category_report(Tables(spark, root).products())

@@ -120,6 +120,50 @@ def product_audience(products: DataFrame, end_day: str, n: int = 28) -> DataFram
                     F.col("r.value").alias("price"))
 
 
+def abandoned_carts(products: DataFrame, feed: DataFrame, end_day: str, n: int = 28) -> DataFrame:
+    """Products that visitors put in the cart in the trailing days and haven't bought since.
+
+    Name and price are those of the latest cart add; availability and links
+    come from ``feed`` (a ``product_feed`` of the same days), NULL if the
+    product isn't in it.
+    """
+    lines = audience_lines(products).where(in_trailing_days(F.col("event_ts"), end_day, n))
+    added = F.struct("event_ts", "id", "catalog_id", "content_name", "value")
+    carts = (lines.groupBy("pixel_id", "p_cid", "content_id")
+             .agg(F.max(F.when(F.col("kind") == "add_to_cart", added)).alias("a"),
+                  F.max(F.when(F.col("kind") == "purchased", F.col("event_ts"))).alias("bought"))
+             .where("a IS NOT NULL AND (bought IS NULL OR bought < a.event_ts)")
+             .select("pixel_id", "p_cid", "content_id", F.col("a.event_ts").alias("last_add_to_cart"),
+                     "a.catalog_id", "a.content_name", F.col("a.value").alias("price")))
+    details = feed.select("catalog_id", "content_id", "availability", "link", "image_link")
+    return carts.join(details, ["catalog_id", "content_id"], "left").select(
+        "pixel_id", "p_cid", "content_id", "last_add_to_cart", "content_name", "price", "availability", "link", "image_link")
+
+
+def product_recommendations(purchases: DataFrame, k: int = 10) -> DataFrame:
+    """For each product, the ``k`` products that most of its buyers bought too; ties share a rank.
+
+    A visitor counts once per product. Each pair of a buyer's products is made
+    once and counted before it is turned round, so rows grow with the distinct
+    products of a buyer, not with the number of purchases.
+    """
+    bought = (purchases.where(F.col("pixel_id").isNotNull() & F.col("p_cid").isNotNull())
+              .select("pixel_id", "p_cid", F.explode(F.split("content_ids", ",")).alias("product"))
+              .select("pixel_id", "p_cid", F.trim("product").alias("content_id")).where("content_id <> ''").distinct())
+    buyers = bought.groupBy("pixel_id", "content_id").agg(F.count(F.lit(1)).alias("buyers"))
+    other = bought.withColumnRenamed("content_id", "companion_id")
+    pairs = (bought.join(other, ["pixel_id", "p_cid"]).where("content_id < companion_id")
+             .groupBy("pixel_id", "content_id", "companion_id").agg(F.count(F.lit(1)).alias("common_buyers")))
+    turned = F.explode(F.array(F.struct("content_id", "companion_id"),
+                               F.struct(F.col("companion_id").alias("content_id"), F.col("content_id").alias("companion_id"))))
+    both = pairs.select("pixel_id", turned.alias("pair"), "common_buyers").select("pixel_id", "pair.*", "common_buyers")
+    rank = F.rank().over(Window.partitionBy("pixel_id", "content_id").orderBy(F.col("common_buyers").desc()))
+    best = both.withColumn("companion_rank", rank.cast("int")).where(F.col("companion_rank") <= k)
+    return best.join(buyers, ["pixel_id", "content_id"]).select(
+        "pixel_id", "content_id", "companion_id", "buyers", "common_buyers",
+        (F.col("common_buyers") / F.col("buyers")).alias("confidence"), "companion_rank")
+
+
 def category_levels(category):
     """First and second level of a ``>``- or ``/``-separated category path."""
     parts = F.split(F.regexp_replace(category, r"\s*[>/]\s*", ">"), ">")

@@ -192,6 +192,15 @@ def advance_user_totals(previous: DataFrame | None, day_activity: DataFrame) ->
         F.min("first_date").alias("first_date"), F.max("last_date").alias("last_date"))
 
 
+def visitor_base_report(snapshots: DataFrame) -> DataFrame:
+    """Per ``snapshot_date`` and pixel of the lifetime snapshots: all, new, active and buying visitors, and revenue."""
+    on = F.col("snapshot_date")
+    return snapshots.groupBy("snapshot_date", "pixel_id").agg(
+        F.count(F.lit(1)).alias("visitors"), F.count(F.when(F.col("first_date") == on, 1)).alias("new_visitors"),
+        F.count(F.when(F.col("last_date") == on, 1)).alias("active_visitors"),
+        F.count(F.when(F.col("purchases") > 0, 1)).alias("buyers"), F.sum("revenue").cast(S.MONEY).alias("revenue"))
+
+
 def new_users(activity: DataFrame) -> DataFrame:
     """Activity rows on each visitor's first day over all of the input."""
     first = F.min("activity_date").over(Window.partitionBy(*VISITOR))

@@ -307,11 +307,24 @@ def daily_run_job(spark: SparkSession, root: str) -> DataFrame:
     return daily_run(spark, root, store.path, day)
 
 
-def user_totals_job(spark: SparkSession, root: str) -> DataFrame:
-    """Store daily activity and a lifetime snapshot for each day in a fresh store; returns the last snapshot."""
+def _all_user_totals(spark: SparkSession, root: str):
+    """Daily activity and a lifetime snapshot for each day in a fresh store: activity, last snapshot and the snapshots' folder."""
     from clicktrail.jobs import Tables
     store = Store(new_work_dir(spark, "store"))
     activity = Tables(spark, root).activity()
     activity.write.partitionBy("activity_date").parquet(store.user_activity_daily)
     last = store_user_totals(spark, store.user_activity_daily, store.user_totals)
+    return activity, last, store.user_totals
+
+
+def user_totals_job(spark: SparkSession, root: str) -> DataFrame:
+    """Store daily activity and a lifetime snapshot for each day in a fresh store; returns the last snapshot."""
+    activity, last, _ = _all_user_totals(spark, root)
     return V.user_totals(activity.limit(0)) if last is None else last
+
+
+def visitor_base_report_job(spark: SparkSession, root: str) -> DataFrame:
+    """Growth of each pixel's visitor base, read from a fresh store's snapshot of every day."""
+    activity, last, table = _all_user_totals(spark, root)
+    snapshots = V.user_totals(activity.limit(0)).withColumn("snapshot_date", F.lit("")) if last is None else spark.read.parquet(table)
+    return V.visitor_base_report(snapshots.withColumn("snapshot_date", F.col("snapshot_date").cast("string")))

@@ -88,12 +88,19 @@ def with_event_time(df: DataFrame, text_col: str = "log_date_time") -> DataFrame
     return df.withColumn("event_ts", wall_clock_ts(F.col(text_col)))
 
 
+def _in_periods(df: DataFrame, first_day: str, last_day: str) -> DataFrame:
+    """Of a log stored by ``log_date``, only the folders of these days."""
+    return df.where(F.col("log_date").between(first_day, last_day)) if "log_date" in df.columns else df
+
+
 def scan_days(df: DataFrame, first_day: str, last_day: str, text_col: str = "log_date_time") -> DataFrame:
     """Rows whose wall-clock date lies in ``[first_day, last_day]``.
 
-    The text range test is pushed down to the Parquet scan as plain string
-    comparisons; the exact parsed date is checked after it.
+    A log stored by date is read in those days' folders only. The text range
+    test is pushed down to the Parquet scan as plain string comparisons; the
+    exact parsed date is checked after it.
     """
+    df = _in_periods(df, first_day, last_day)
     col = F.col(text_col)
     date = F.to_date(wall_clock_ts(col))
     return df.where((col >= first_day) & (col < last_day + "~")
@@ -107,6 +114,9 @@ def scan_day(df: DataFrame, day: str, text_col: str = "log_date_time") -> DataFr
 
 def scan_hour(df: DataFrame, hour: str, text_col: str = "log_date_time") -> DataFrame:
     """Rows of one wall-clock hour ('yyyy-MM-dd HH'); the prefix test is pushed to the scan."""
+    df = _in_periods(df, hour[:10], hour[:10])
+    if "log_hour" in df.columns:
+        df = df.where(F.col("log_hour").cast("int") == int(hour[11:]))
     col = F.col(text_col)
     ts = wall_clock_ts(col)
     return df.where(col.startswith(hour + ":") & (F.date_format(ts, "yyyy-MM-dd HH") == hour))

@@ -11,7 +11,8 @@ import clicktrail.operators as ops
 
 SQL_DIR = Path(ops.__file__).resolve().parent
 TABLES = ["pixel_events", "ad_clicks", "dim_pixel", "dim_web", "dim_user_web", "dim_channel",
-          "dim_channel_utm", "dim_media", "dim_campaign", "dim_region_mobile_ip"]
+          "dim_channel_utm", "dim_media", "dim_campaign", "dim_region_mobile_ip",
+          "pixel_event_lines", "ad_click_lines"]
 
 
 def sql_names():
