@@ -50,13 +50,10 @@ def text_counts(data: np.ndarray, offsets: np.ndarray) -> list[np.ndarray]:
 
     spans = Spans(data)
     breaks = np.flatnonzero(data == 10)
-    lines = np.sort(np.concatenate([offsets[:-1], breaks + 1]))
-    line_ends = np.minimum(np.append(lines[1:] - 1, len(data)), len(data))
+    lines = np.unique(np.concatenate([offsets[:-1], breaks + 1]))
+    lines = lines[lines < len(data)]
     line_row = np.searchsorted(offsets, lines, "right") - 1
-    line_row = np.minimum(line_row, len(offsets) - 2)
-    line_ends = np.where(np.append(lines[1:], -1) == offsets[1:][line_row], offsets[1:][line_row], line_ends)
-    last_of_row = np.append(line_row[1:] != line_row[:-1], True)
-    line_ends = np.where(last_of_row, offsets[1:][line_row], line_ends)
+    line_ends = np.minimum(np.append(breaks, len(data))[np.searchsorted(breaks, lines)], offsets[1:][line_row])
     filled = np.searchsorted(starts, lines) < np.searchsorted(starts, line_ends)
     lines, line_ends, line_row = lines[filled], line_ends[filled], line_row[filled]
     repeated_lines, _ = _seen_before(spans.of(lines, line_ends), line_row)
