@@ -33,6 +33,7 @@ class WordTokens(dict):
 
     For tokenizers that split at white space, lower-case the text and encode
     letters apart from punctuation: a word's ids never depend on its neighbours.
+    Lower-casing "İ" leaves a combining dot, which counts as punctuation.
     """
 
     def __init__(self, tokenizer):
@@ -43,7 +44,7 @@ class WordTokens(dict):
         if len(self) > REMEMBERED_WORDS:
             self.clear()
             self[""] = b""
-        if len(word) > 1 and word[-1] in ".," and word[-2].isalpha() and word[-2] < "ɐ":
+        if len(word) > 1 and word[-1] in ".," and word[-2].isalpha() and word[-2] < "ɐ" and word[-2] != "İ":
             ids = self[word[:-1]] + self[word[-1]]
         elif word.isascii() and word.isalpha() and not word.islower():
             ids = self[word.lower()]

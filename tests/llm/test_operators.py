@@ -29,7 +29,7 @@ def _texts():
     near[50] = "changed"
     texts += [base, base, " ".join(near), base.upper()]
     texts += [prose(40) + " " + passage + " " + prose(30) for _ in range(8)] + [prose(60) for _ in range(20)]
-    texts += ["abc\nabc\n", "abc\nabc\n\n", "abc\nabc"]
+    texts += ["abc\nabc\n", "abc\nabc\n\n", "abc\nabc", "GELDİ. GELDİ, geldi."]
     return dict(enumerate(texts))
 
 
