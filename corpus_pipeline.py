@@ -25,9 +25,11 @@ def _with_text(docs: DataFrame, columns: list[str]) -> DataFrame:
 
 
 def keep_languages(spark, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents with a text in some language."""
-    known = identify(docs, train(docs, ~held_out()))
-    return known.where(F.col("lang_pred") != UNKNOWN).select(docs.columns)
+    """Documents with a text in some language; without labelled texts to learn from, those with a letter."""
+    network = train(docs, ~held_out())
+    if network is None:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    return identify(docs, network).where(F.col("lang_pred") != UNKNOWN).select(docs.columns)
 
 
 def drop_repeated_lines(spark, docs: DataFrame, sf_dir: str) -> DataFrame:
