@@ -120,6 +120,28 @@ def test_repeated_line_passages_go_once(spark):
     assert len(out[2].text.split("\n")) == 42 - out[2].n_removed
 
 
+def test_short_line_passages_of_earlier_documents_go(spark):
+    rng, fresh = random.Random(3), iter(range(10 ** 6))
+    passages = [[f"shared {k} {i}" for i in range(size)] for k, size in enumerate([2, 3, 4, 5, 7, 10] * 3)]
+
+    def own():
+        return [f"own {next(fresh)}" for _ in range(rng.randint(1, 4))]
+
+    rows = [own() + p + own() for p in passages * 2] + [["x"] * 6, ["y"] * 3, ["shared 0 0", "z", "shared 0 1"], ["", "end", ""], ["end", ""]]
+    places = [(i, k) for i, lines in enumerate(rows) for k in range(len(lines) - 1)]
+    first, gone = {}, defaultdict(set)
+    for i, k in places:
+        j, m = first.setdefault(tuple(rows[i][k:k + 2]), (i, k))
+        if j < i or k > m + 1:
+            gone[i] |= {k, k + 1}
+    docs = spark.createDataFrame([(i, "\n".join(lines), "own", None) for i, lines in enumerate(rows)], SCHEMA).repartition(3)
+    out = {r.doc_id: r for r in line_dedup.remove_repeated_lines(docs).collect()}
+    for i, lines in enumerate(rows):
+        left = "\n".join(line for k, line in enumerate(lines) if k not in gone[i])
+        assert (out[i].text, out[i].n_lines, out[i].n_removed) == (left, len(lines), len(gone[i]))
+    assert all("shared" not in out[i].text for i in range(len(passages), 2 * len(passages)))
+
+
 def test_packing_keeps_every_id_once(docs, texts, none):
     from tokenizers import Tokenizer
     tokenizer = Tokenizer.from_str(packing.tokenizer_json())
