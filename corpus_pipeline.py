@@ -25,11 +25,15 @@ def _with_text(docs: DataFrame, columns: list[str]) -> DataFrame:
 
 
 def keep_languages(spark, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents with a text in some language; without labelled texts to learn from, those with a letter."""
+    """Documents with a text in some language; missing language labels are filled in.
+
+    Without labelled texts to learn from, documents with a letter stay as they are.
+    """
     network = train(docs, ~held_out())
     if network is None:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    return identify(docs, network).where(F.col("lang_pred") != UNKNOWN).select(docs.columns)
+    known = identify(docs, network).where(F.col("lang_pred") != UNKNOWN)
+    return known.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
 
 
 def drop_repeated_lines(spark, docs: DataFrame, sf_dir: str) -> DataFrame:
