@@ -135,17 +135,18 @@ def snippet_spans(texts: list[bytes]) -> np.ndarray:
 def train(docs: DataFrame, usable: Column, rows: int = TRAINING_ROWS) -> ByteNetwork | None:
     """Fit a network on ``SNIPPETS`` spans, spread over the whole text, of about ``rows`` texts of each language.
 
-    Only rows where ``usable`` holds and that have a text and a language count.
+    Only rows where ``usable`` holds and that have a text and a language count,
+    and copies of a text count once for each language.
     None if there are no such rows.
     """
     docs = docs.where(usable & F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).select("text", "lang")
-    counts = dict(docs.groupBy("lang").count().collect())
+    counts = dict(docs.groupBy("lang").agg(F.count_distinct(F.xxhash64("text"))).collect())
     if not counts:
         return None
     part = F.create_map(*(F.lit(x) for lang, n in counts.items() for x in (lang, min(1.0, rows / n))))[F.col("lang")]
     spread = F.transform(F.sequence(F.lit(0), F.lit(SNIPPETS - 1)), lambda k: F.substring(
         F.col("text"), (k * F.length("text") / SNIPPETS).cast("int") + 1, F.lit(SPAN)))
-    chosen = (docs.where(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < part * (1 << 30))
+    chosen = (docs.where(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < part * (1 << 30)).distinct()
               .select("lang", F.explode(F.array_distinct(spread)).alias("text")).orderBy(F.xxhash64("text", "lang")).collect())
     languages = sorted(counts)
     truth = np.array([languages.index(r.lang) for r in chosen])
