@@ -128,7 +128,7 @@ class Encoder:
     def _both(self, texts: list[str], plain: list[str]) -> list[tuple[bytes, bool]]:
         own = [np.array(e.ids, "<i4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
         other = [np.array(ids, "<i4").tobytes() for ids in self.reference.encode(plain)]
-        return [(b, a == b) for a, b in zip(own, other, strict=True)]
+        return [(a, a == b) for a, b in zip(own, other, strict=True)]
 
     def encode(self, texts: list[str]) -> tuple[list[bytes], list[bool]]:
         """Ids (little-endian 32-bit) of each text, and whether both libraries found the same."""
@@ -210,7 +210,7 @@ def encode(docs: DataFrame, model: bytes, id_column: str = "doc_id") -> DataFram
     """Id, ``ids`` (little-endian 32-bit numbers) and ``same`` of each row's whole text.
 
     ``same`` says that the tokenizers and sentencepiece libraries agree; where
-    they don't, the ids are sentencepiece's. A null text has null ids; an empty
+    they don't, the ids are those of tokenizers. A null text has null ids; an empty
     one has none. Repeated rows and other columns don't matter.
     """
     texts, run, fields = _encoding(docs, model, id_column)
