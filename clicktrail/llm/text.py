@@ -55,12 +55,13 @@ def text_array(data: np.ndarray, offsets: np.ndarray, binary: bool = False) -> p
     return array.cast(pa.binary() if binary else pa.string())
 
 
-def words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def words(data: np.ndarray, offsets: np.ndarray, between: np.ndarray = WHITESPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Starts and ends of the words ``[^\\x20\\x09-\\x0D]+``, and each row's range of words.
 
     Words never cross rows. Row ``i`` has the words ``bounds[i]`` to ``bounds[i + 1]``.
+    ``between`` tells for each byte whether it parts words.
     """
-    inside = ~WHITESPACE[data]
+    inside = ~between[data]
     first, last = inside.copy(), inside.copy()
     first[1:] &= ~inside[:-1]
     last[:-1] &= ~inside[1:]
