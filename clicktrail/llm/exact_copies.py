@@ -20,6 +20,8 @@ from clicktrail.streaming.streams import stream_table
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
+    # Else every partition reserves several megabytes of disk, however small its state.
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
 }
 FILES_AT_ONCE = 10_000
 # A group with more than this share of all rows is joined by broadcast; there are fewer than 1 / share of them.
