@@ -52,23 +52,29 @@ def _near_by_trie(words: DataFrame) -> DataFrame:
     paths = words.select(F.explode(both).alias("path"), F.length("word").alias("size"))
     # Position k of a path is letter k of the word, from 1; a longer neighbour's half may begin one letter earlier.
     on_path = paths.select("path", "size", F.explode(F.sequence(F.floor((F.col("size") - 1) / 2).cast("int") + 1, F.col("size") + 1)).alias("at"))
-    on_path = on_path.withColumn("node", F.substring("path", F.lit(1), F.col("at"))).withColumn("letter", _letter(F.col("path"), F.col("at")))
+    on_path = on_path.select("path", "size", "at", F.substring("path", F.lit(1), F.col("at")).alias("node"), _letter(F.col("path"), F.col("at")).alias("letter"),
+                             _letter(F.col("path"), F.col("at") + 1).alias("next"))
     edges = stored(on_path.select("node", "letter").distinct(), "edges")
 
-    other = edges.where(F.col("letter") != END).withColumnRenamed("letter", "other")
-    own = F.col("letter")
-    branches = on_path.where("at > floor(size / 2)").join(other, "node").where(own != F.col("other"))
-    # A letter less in one word is one more in the other, and either word finds a changed letter.
-    after = F.when((own != END) & (own < F.col("other")), F.array("at", F.col("at") + 1)).otherwise(F.array("at"))
-    states = branches.select("path", F.explode(after).alias("at"), F.concat("node", "other").alias("node"))
+    # The edit and the letter after it are one step, as few branches go on with the right letter. A letter less
+    # in one word is one more in the other, and of two words that differ in a letter one finds the other.
+    branches = on_path.where(F.col("letter") != END).select("node", F.col("letter").alias("other"), F.col("next").alias("then")).distinct()
+    # A node has no more branches than pairs of letters, so this side is even enough to be hashed.
+    added = F.struct(F.col("letter").alias("then"), (F.col("at") + 1).alias("at"), F.lit(END).alias("above"))
+    changed = F.when(F.col("letter") != END, F.struct(F.col("next").alias("then"), (F.col("at") + 2).alias("at"), F.col("letter").alias("above")))
+    edits = (on_path.where("at > floor(size / 2)").select("path", "node", "letter", F.explode(F.array(added, changed)).alias("edit"))
+             .select("path", "node", "letter", "edit.*"))
+    states = (edits.join(branches.hint("shuffle_hash"), ["node", "then"]).where((F.col("letter") != F.col("other")) & (F.col("above") < F.col("other")))
+              .select("path", "at", F.concat("node", "other", "then").alias("node")))
     found = []
     while True:
-        states = stored(_step(states, edges), "states")
+        states = stored(states, "states")
         arrived = F.col("at") == F.length("path")
         found.append(states.where(arrived).select("path", "node"))
         states = states.where(~arrived)
         if states.isEmpty():
             break
+        states = _step(states, edges)
     inner = [F.substring(c, F.lit(2), F.length(c) - 2) for c in ("path", "node")]
     forwards = F.col("path").startswith(">")
     return reduce(DataFrame.unionByName, found).select(*(F.when(forwards, w).otherwise(F.reverse(w)).alias(c) for w, c in zip(inner, "ab", strict=True)))
