@@ -22,7 +22,10 @@ from pyspark.sql import types as T
 MARK = "▁"
 WORD = re.compile(f"{MARK}+[^{MARK}]*")
 INNER_MARK = re.compile(f"[^{MARK}]{MARK}")
-REMEMBERED_WORDS = 300_000
+REMEMBERED_BYTES = 64 << 20
+WORDS_AT_ONCE = 4_000
+# What Python keeps for a remembered word besides its letters and ids.
+WORD_OVERHEAD = 200
 ROWS_AT_ONCE = 500
 UNIGRAM, BPE = 1, 2
 NORMAL, UNKNOWN, CONTROL, USER, BYTE = 1, 2, 3, 4, 6
@@ -123,6 +126,7 @@ class Encoder:
         # A lone mark ends a text; on its own the library would read it as an empty text.
         self.alone = {MARK: np.array([self.reference.piece_to_id(MARK)], "<i4").tobytes()}
         self.known: dict[str, bytes] = dict(self.alone)
+        self.size = 0
         self.differ: set[str] = set()
 
     def _both(self, texts: list[str], plain: list[str]) -> list[tuple[bytes, bool]]:
@@ -136,13 +140,16 @@ class Encoder:
             both = self._both(texts, texts)
             return [ids for ids, _ in both], [same for _, same in both]
         parts = [WORD.findall(MARK + text.replace(" ", MARK)) if text else [] for text in texts]
-        if len(self.known) > REMEMBERED_WORDS:
-            self.known = dict(self.alone)
+        if self.size > REMEMBERED_BYTES:
+            self.known, self.size = dict(self.alone), 0
         new = list({word for part in parts for word in part if word not in self.known})
-        for word, (ids, same) in zip(new, self._both(new, [word[1:] for word in new]), strict=True):
-            self.known[word] = ids
-            if not same:
-                self.differ.add(word)
+        for at in range(0, len(new), WORDS_AT_ONCE):
+            some = new[at:at + WORDS_AT_ONCE]
+            for word, (ids, same) in zip(some, self._both(some, [word[1:] for word in some]), strict=True):
+                self.known[word] = ids
+                self.size += 4 * len(word) + len(ids) + WORD_OVERHEAD
+                if not same:
+                    self.differ.add(word)
         ids = [b"".join(map(self.known.__getitem__, part)) for part in parts]
         return ids, [not self.differ or self.differ.isdisjoint(part) for part in parts]
 
