@@ -67,6 +67,12 @@ def ingest_events(lines: DataFrame, table: str) -> None:
     materialize(rows).hint("rebalance", *PERIOD_COLUMNS).write.mode("append").partitionBy(*PERIOD_COLUMNS).parquet(table)
 
 
+def load_export(lines: DataFrame, source_table: str, table: str, quarantine: str) -> None:
+    """Put every line of a pixel event export either into the store or into the quarantine."""
+    ingest_events(lines, table)
+    quarantine_lines(lines, source_table, quarantine)
+
+
 def flat_events(events: DataFrame) -> DataFrame:
     """Stored events with the fields of their payload as columns, NULL where it has no such field."""
     kind = F.coalesce(*(F.when(F.col(p).isNotNull(), F.lit(p)) for p in PAYLOADS))
@@ -80,9 +86,13 @@ def flat_events(events: DataFrame) -> DataFrame:
 
 
 def ingest_pixel_events(spark: SparkSession, root: str) -> DataFrame:
-    """Load the pixel event export into a fresh store and read it back with flat payloads."""
-    table = f"{new_work_dir(spark, 'events')}/pixel_events.parquet"
-    ingest_events(read_table(spark, root, "pixel_event_lines"), table)
+    """Load the pixel event export into a fresh store and read it back with flat payloads.
+
+    Lines that can't be loaded are kept in a quarantine beside it.
+    """
+    folder = new_work_dir(spark, "events")
+    table = f"{folder}/pixel_events.parquet"
+    load_export(read_table(spark, root, "pixel_event_lines"), "pixel_event_lines", table, f"{folder}/quarantine")
     return flat_events(read_period_table(spark, table, STORE_SCHEMA))
 
 
