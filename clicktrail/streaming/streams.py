@@ -95,7 +95,10 @@ def stream_touches_job(spark: SparkSession, root: str) -> DataFrame:
 
 # --- inflow windows ------------------------------------------------------------------------------------
 
-INFLOW_COLUMNS = ["window_start", "window_end", "pixel_id", "channel_id", "click", "unique_click"]
+INFLOW_SCHEMA = ("window_start timestamp_ntz, window_end timestamp_ntz, pixel_id string, channel_id string, "
+                 "click bigint, unique_click bigint")
+# From the last row to the closing mark: its window, the allowed lateness, and a little more.
+MARK_AFTER = datetime.timedelta(minutes=5 + 10 + 1)
 
 
 def _inflow_rows(touches: DataFrame) -> DataFrame:
@@ -122,42 +125,49 @@ def windowed_inflow(rows: DataFrame) -> DataFrame:
                             "pixel_id", "channel_id", "click", "unique_click")
 
 
-def stream_inflow(spark: SparkSession, root: str, table: str, checkpoint: str):
-    """Emit each closed 5-minute window once; returns the final watermark (or None)."""
-    from clicktrail.jobs import Tables
-    t = Tables(spark, root)
-    touches = timed_touch_stream(stream_table(spark, root, "pixel_events", S.PIXEL_EVENT_SCHEMA),
-                                 stream_table(spark, root, "ad_clicks", S.AD_CLICK_SCHEMA), t.channels())
-    query = _run(windowed_inflow(_inflow_rows(touches))
-                 .writeStream.format("parquet").outputMode("append").option("path", table), checkpoint)
-    progress = query.lastProgress or {}
-    mark = (progress.get("eventTime") or {}).get("watermark")
-    return mark
+def _followed_by_marks(spark: SparkSession, root: str, name: str, schema: T.StructType, marks: str) -> DataFrame:
+    """A table's stream together with the closing marks written to ``marks``."""
+    folder = f"{marks}/{name}"
+    if not K.path_exists(spark, folder):
+        spark.createDataFrame([], schema).write.parquet(folder)
+    return stream_table(spark, root, name, schema).unionByName(spark.readStream.schema(schema).parquet(folder))
 
 
-def stream_inflow_job(spark: SparkSession, root: str) -> DataFrame:
-    """Stream both tables, restart once, then close the windows still open at the end of input.
+def close_windows(spark: SparkSession, root: str, marks: str) -> None:
+    """Mark the end of both streams: the next run closes every window that has rows by now.
 
-    A bounded replay never sees later rows that would move the watermark
-    past its last windows; those windows are counted by the batch job over
-    the same rows (the exact recount) and added once.
+    A mark is a row without visitor or pixel, late enough to move the watermark
+    past the last window. Rows that arrive afterwards count as late up to it.
     """
+    texts = TB.pixel_events(spark, root).select("log_date_time").union(TB.ad_clicks(spark, root).select("log_date_time"))
+    latest = texts.agg(F.max(wall_clock_ts(F.col("log_date_time"))).alias("latest")).first()["latest"]
+    if latest is None:
+        return
+    time = (latest + MARK_AFTER).strftime("%Y-%m-%d %H:%M:%S")
+    for name, schema in (("pixel_events", S.PIXEL_EVENT_SCHEMA), ("ad_clicks", S.AD_CLICK_SCHEMA)):
+        mark = {"id": f"closing {time}", "log_date_time": time, "page_view": {}}
+        row = tuple(mark.get(c) for c in schema.names)
+        spark.createDataFrame([row], schema).write.mode("append").parquet(f"{marks}/{name}")
+
+
+def stream_inflow(spark: SparkSession, root: str, table: str, checkpoint: str, marks: str) -> None:
+    """Read what is new in both tables and emit each 5-minute window once, when it closes."""
     from clicktrail.jobs import Tables
+    t = Tables(spark, root)
+    touches = timed_touch_stream(_followed_by_marks(spark, root, "pixel_events", S.PIXEL_EVENT_SCHEMA, marks),
+                                 _followed_by_marks(spark, root, "ad_clicks", S.AD_CLICK_SCHEMA, marks), t.channels())
+    _run(windowed_inflow(_inflow_rows(touches))
+         .writeStream.format("parquet").outputMode("append").option("path", table), checkpoint)
+
+
+def stream_inflow_job(spark: SparkSession, root: str) -> DataFrame:
+    """Stream both tables to their end, then restart from the checkpoint to close the last windows."""
     base = new_work_dir(spark, "stream-inflow")
-    mark = None
-    for _ in range(2):
-        mark = stream_inflow(spark, root, f"{base}/windows", f"{base}/checkpoint") or mark
-    closed = spark.read.parquet(f"{base}/windows").select(*INFLOW_COLUMNS)
-    batch = windowed_inflow(_inflow_rows(Tables(spark, root).touches()))
-    if mark:
-        cut = datetime.datetime.strptime(mark[:19], "%Y-%m-%dT%H:%M:%S")
-        closed = closed.where(F.col("window_end") <= F.lit(cut).cast("timestamp_ntz"))
-        still_open = batch.where(F.col("window_end") > F.lit(cut).cast("timestamp_ntz"))
-    else:
-        # No watermark was reached, so the stream has closed no window yet.
-        closed = closed.where(F.lit(False))
-        still_open = batch
-    return closed.unionByName(still_open)
+    folders = f"{base}/windows", f"{base}/checkpoint", f"{base}/marks"
+    stream_inflow(spark, root, *folders)
+    close_windows(spark, root, folders[2])
+    stream_inflow(spark, root, *folders)
+    return spark.read.schema(INFLOW_SCHEMA).parquet(folders[0])
 
 
 # --- click ingestion -----------------------------------------------------------------------------------

@@ -57,3 +57,12 @@ def test_quarantine_keeps_earlier_lines(spark):
     for batch in (lines(spark, "x", "x", event("a")), lines(spark, "x", "x"), lines(spark, "x", first=5)):
         E.quarantine_lines(batch, "pixel_event_lines", table)
     assert sorted(r.line_id for r in spark.read.parquet(table).collect()) == ["l0", "l1", "l5"]
+
+
+def test_every_line_is_stored_or_quarantined(spark):
+    folder = new_work_dir(spark, "test")
+    some = lines(spark, event("a"), "cut {", event("b"), event("c", "soon"), "", event(None))
+    for _ in range(2):
+        E.load_export(some, "pixel_event_lines", f"{folder}/events", f"{folder}/quarantine")
+        assert spark.read.parquet(f"{folder}/events").count() == 2
+        assert sorted(r.line_id for r in spark.read.parquet(f"{folder}/quarantine").collect()) == ["l1", "l3", "l4", "l5"]

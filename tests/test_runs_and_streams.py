@@ -2,6 +2,7 @@
 
 from pathlib import Path
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -105,10 +106,33 @@ def test_stream_clicks_equal_batch_ingest(spark, small):
     assert _same(ingest_ad_clicks_job(spark, small), streams.stream_ingest_ad_clicks_job(spark, small))
 
 
-def test_stream_inflow_within_bounds(spark, small):
-    got = {(r.window_start, r.pixel_id, r.channel_id): (r.click, r.unique_click)
-           for r in streams.stream_inflow_job(spark, small).collect()}
-    exact = {(r.window_start, r.pixel_id, r.channel_id): (r.click, r.unique_click)
-             for r in streams.windowed_inflow(streams._inflow_rows(jobs.Tables(spark, small).touches())).collect()}
-    assert set(got) <= set(exact)
-    assert all(got[k][0] <= exact[k][0] and got[k][1] <= exact[k][1] for k in got)
+def _counts(windows):
+    return {(r.window_start, r.pixel_id, r.channel_id): (r.click, r.unique_click) for r in windows.collect()}
+
+
+def test_stream_inflow_of_one_delivery_is_exact(spark, small):
+    exact = _counts(streams.windowed_inflow(streams._inflow_rows(jobs.Tables(spark, small).touches())))
+    assert _counts(streams.stream_inflow_job(spark, small)) == exact
+
+
+def test_stream_inflow_counts_all_rows_on_time(spark, small, tmp_path):
+    # Several deliveries, so the watermark moves on in between and late rows may be left out.
+    on_time = set()
+    for table in Path(small).glob("*.parquet"):
+        if table.stem not in ("pixel_events", "ad_clicks"):
+            (tmp_path / table.name).symlink_to(table)
+            continue
+        rows = pd.read_parquet(table)
+        times = pd.to_datetime(rows.log_date_time, format="ISO8601", errors="coerce")
+        before = times.cummax().ffill().shift()
+        on_time |= set(rows.id[~(times < before - pd.Timedelta(minutes=10))])
+        log = spark.read.parquet(str(table)).coalesce(1).withColumn("_row", F.monotonically_increasing_id())
+        for k in range(4):
+            log.where(F.col("_row").between(k * len(rows) // 4, (k + 1) * len(rows) // 4 - 1)).drop("_row").write.mode("append").parquet(f"{tmp_path}/{table.name}")
+    touches = jobs.Tables(spark, small).touches()
+    got = _counts(streams.stream_inflow_job(spark, str(tmp_path)))
+    most = _counts(streams.windowed_inflow(streams._inflow_rows(touches)))
+    least = _counts(streams.windowed_inflow(streams._inflow_rows(touches.where(F.col("ids").isin(list(on_time))))))
+    assert least and got.keys() <= most.keys() and least.keys() <= got.keys()
+    assert all(a <= b for k in got for a, b in zip(got[k], most[k]))
+    assert all(a <= b for k in least for a, b in zip(least[k], got[k]))
