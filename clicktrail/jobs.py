@@ -354,6 +354,12 @@ def last_click_report(spark: SparkSession, root: str) -> DataFrame:
     return A.last_click_report(Tables(spark, root).attributed())
 
 
+def conversion_paths(spark: SparkSession, root: str) -> DataFrame:
+    """Which sequences of channels lead to purchases, with their orders and revenue."""
+    t = Tables(spark, root)
+    return A.conversion_paths(t.purchases(), t.touches())
+
+
 def top_revenue_channels(spark: SparkSession, root: str) -> DataFrame:
     """The ten channels with the most attributed revenue per pixel and currency."""
     return A.top_revenue_channels(Tables(spark, root).attributed())

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from clicktrail import schemas as S
 from clicktrail.functions.text import amount
 from clicktrail.functions.time import wall_clock_ts
-from clicktrail.operators.dimensions import bounded_broadcast
 from clicktrail.session import materialize
 
 VISITOR = ["pixel_id", "p_cid"]
@@ -48,7 +47,7 @@ def attribute_purchases(purchases: DataFrame, touches: DataFrame, days: int = LO
                  .alias("touch"), F.col("id").alias("purchase_id"), "value", "currency"))
     t = t.join(p.select(*VISITOR).distinct(), VISITOR, "left_semi")
     bucket = [*VISITOR, "_hb"]
-    u = materialize(t.unionByName(p).withColumn("_hb", F.date_trunc("hour", F.col("event_ts"))), *bucket)
+    u = materialize(t.unionByName(p).withColumn("_hb", F.date_trunc("hour", F.col("event_ts"))))
 
     in_bucket = (Window.partitionBy(*bucket)
                  .orderBy("event_ts", "_kind", F.col("touch.type"), F.col("touch.ids"))
@@ -73,6 +72,43 @@ def attribute_purchases(purchases: DataFrame, touches: DataFrame, days: int = LO
         amount(F.col("value")).alias("revenue"), "currency")
 
 
+def conversion_paths(purchases: DataFrame, touches: DataFrame, days: int = LOOKBACK_DAYS) -> DataFrame:
+    """Orders and revenue per pixel, path of channels and currency.
+
+    A purchase's path lists the channels of all touches that
+    :func:`attribute_purchases` considers for it, from the earliest to the
+    latest, joined by '>'; neighbouring equal channels are one step, a touch
+    without a channel is an empty one. Purchases without touches are direct.
+
+    Touches shrink to runs of one channel inside (visitor, hour) buckets, and
+    runs to one list a visitor and day. A purchase meets at most ``days`` + 1 of
+    those lists, however many touches its visitor has.
+    """
+    known = F.col("pixel_id").isNotNull() & F.col("p_cid").isNotNull() & F.col("event_ts").isNotNull()
+    event_ts = wall_clock_ts(F.col("log_date_time")).alias("event_ts")
+    orders = purchases.select("id", *VISITOR, event_ts, amount(F.col("value")).alias("revenue"), "currency").where(known)
+    t = (touches.where(F.col("conversion_rawdata_type_code") != S.DIRECT)
+         .select(*VISITOR, event_ts, F.col("conversion_rawdata_type_code").alias("type"), "ids", F.coalesce("channel_id", F.lit("")).alias("channel"))
+         .where(known).join(orders.select(*VISITOR).distinct(), VISITOR, "left_semi").withColumn("hour", F.date_trunc("hour", "event_ts")))
+    in_hour = Window.partitionBy(*VISITOR, "hour").orderBy("event_ts", "type", "ids")
+    before = F.lag("channel").over(in_hour)
+    t = t.withColumn("new", F.when(before.isNull() | (before != F.col("channel")), 1).otherwise(0)).withColumn("run", F.sum("new").over(in_hour))
+    runs = t.groupBy(*VISITOR, "hour", "run").agg(F.min("event_ts").alias("first"), F.max("event_ts").alias("last"), F.min("channel").alias("channel"))
+    daily = runs.groupBy(*VISITOR, F.to_date("hour").alias("day")).agg(F.sort_array(F.collect_list(F.struct("hour", "run", "first", "last", "channel"))).alias("runs"))
+
+    earliest = F.col("event_ts") - F.expr(f"INTERVAL {int(days) * 24} HOURS")
+    window = orders.select("id", *VISITOR, "event_ts", earliest.alias("earliest"), F.explode(F.sequence(F.to_date(earliest), F.to_date("event_ts"))).alias("day"))
+    near = F.filter("runs", lambda r: (r["last"] >= F.col("earliest")) & (r["first"] <= F.col("event_ts")))
+    pieces = window.join(daily, [*VISITOR, "day"]).select("id", "day", F.transform(near, lambda r: r["channel"]).alias("channels"))
+    paths = pieces.groupBy("id").agg(F.flatten(F.sort_array(F.collect_list(F.struct("day", "channels")))["channels"]).alias("all"))
+    steps = F.filter("all", lambda c, i: (i == 0) | (c != F.get("all", i - 1)))
+    paths = paths.select("id", steps.alias("path")).where(F.size("path") > 0)
+    path = F.coalesce("path", F.array(F.lit(S.DIRECT_CHANNEL)))
+    return (orders.join(paths, "id", "left").select("pixel_id", F.array_join(path, ">").alias("path"), "currency", F.size(path).alias("steps"), "revenue")
+            .groupBy("pixel_id", "path", "currency", "steps")
+            .agg(F.count(F.lit(1)).alias("orders"), F.sum("revenue").cast(S.MONEY).alias("revenue")))
+
+
 def last_click_report(attributed: DataFrame) -> DataFrame:
     """Orders and revenue per purchase date, pixel, link key and currency."""
     return attributed.groupBy("purchase_date", "pixel_id", *S.LINK_KEY, "currency").agg(
@@ -105,6 +141,6 @@ def ecomm_report_web(attributed: DataFrame, sites: DataFrame) -> DataFrame:
         F.count(F.when(attributed_order, 1)).alias("attributed_orders"),
         F.coalesce(F.sum(F.when(attributed_order, F.col("revenue"))), F.lit(0)).cast(S.MONEY)
         .alias("attributed_revenue"))
-    site = bounded_broadcast(sites.select("pixel_id", "web_id"))
+    site = sites.select("pixel_id", "web_id")
     return g.join(site, "pixel_id").select("purchase_date", "web_id", "pixel_id", "currency", "orders",
                                            "buyers", "revenue", "attributed_orders", "attributed_revenue")

@@ -1,27 +1,14 @@
 """Dimension tables: active rows, sites, UTM channels, carrier bands.
 
-Dimensions are small SQL tables that change slowly.  Joins against them are
-broadcast only after their row count has been checked against a bound; a
-larger table falls back to a shuffled join that adaptive execution can
-still turn into a broadcast from measured sizes.
+Dimensions are small SQL tables that change slowly.  Spark broadcasts them in
+joins if their measured size allows it; dimensions that are derived by joins
+are written first, so that they have a measured size.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def bounded_broadcast(df: DataFrame, materialize: bool = False) -> DataFrame:
-    """A dimension to join with; Spark broadcasts it if its measured size allows.
-
-    ``materialize=True`` first checkpoints a derived dimension that several
-    joins read, which also gives Spark its real size.
-    """
-    if materialize:
-        from clicktrail.session import materialize as checkpointed
-        return checkpointed(df)
-    return df
-
-
 def is_active(prefix: str = "") -> F.Column:
     """``use_yn = 'Y' and del_yn = 'N'`` (NULL flags are not active)."""
     return F.coalesce(

@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 
 from clicktrail import schemas as S
 from clicktrail.functions.time import wall_clock_hour
-from clicktrail.operators.dimensions import bounded_broadcast
 
 REPORT_COUNTS = ["click", "unique_click", "click_and_pageview", "unique_click_and_pageview"]
 
@@ -124,7 +123,7 @@ def link_report(touches: DataFrame, sites: DataFrame, hourly: bool = False, comp
     else:
         on = [*period, "pixel_id", *S.LINK_KEY]
     joined = inflow.join(landed, on, "left")
-    site = bounded_broadcast(sites.select("pixel_id", "web_id"))
+    site = sites.select("pixel_id", "web_id")
     return (joined.join(site, "pixel_id")
             .select(*period, "web_id", *S.LINK_KEY,
                     F.lit(0).cast("int").alias("impression"), F.lit(0).cast("int").alias("reach"),
@@ -152,7 +151,7 @@ def combine_link_metrics(inflow: DataFrame, landed: DataFrame, hourly: bool = Fa
 
 def attach_site(df: DataFrame, sites: DataFrame) -> DataFrame:
     """Rows paired with every active site of their pixel (none when the pixel has no active site)."""
-    return df.join(bounded_broadcast(sites.select("pixel_id", "web_id")), "pixel_id")
+    return df.join(sites.select("pixel_id", "web_id"), "pixel_id")
 
 
 def link_report_daily(touches: DataFrame, sites: DataFrame) -> DataFrame:

@@ -26,7 +26,7 @@ from clicktrail import schemas as S
 from clicktrail.functions import traffic as R
 from clicktrail.functions.time import wall_clock_date
 from clicktrail.functions.url import url_host, url_param, url_site
-from clicktrail.operators.dimensions import bounded_broadcast
+from clicktrail.session import written
 
 # Query parameters of a landing URL that carry the link key and the click token.
 LINK_PARAMS = [("media_id", "mediaId"), ("channel_id", "channelId"),
@@ -93,7 +93,7 @@ def _with_utm_channel(df: DataFrame, channels: DataFrame) -> DataFrame:
     cond = F.col("catalog_id").eqNullSafe(F.col("lk_catalog_id"))
     for c in S.UTM_FIELDS:
         cond = cond & (F.col(c) == F.col(f"lk_{c}"))
-    joined = df.join(bounded_broadcast(lookup, materialize=True), cond, "left")
+    joined = df.join(written(lookup, "utm-channels"), cond, "left")
     return joined.drop(*[f"lk_{c}" for c in S.UTM_FIELDS], "lk_catalog_id")
 
 
@@ -213,7 +213,7 @@ def utm_touches_compat(views: DataFrame, channels: DataFrame) -> DataFrame:
     for c in S.UTM_FIELDS:
         eq = F.col(c) == F.col(f"lk_{c}")
         cond = eq if cond is None else cond & eq
-    joined = df.join(bounded_broadcast(ch, materialize=True), cond, "left")
+    joined = df.join(written(ch, "utm-channels"), cond, "left")
     _, touch = _utm()
     return _project(joined.select("*", touch.alias("t")))
 

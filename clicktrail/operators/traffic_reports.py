@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from clicktrail import schemas as S
 from clicktrail.functions.time import wall_clock_ts
 from clicktrail.functions.url import url_host, url_path
-from clicktrail.operators.dimensions import bounded_broadcast
 
 
 def keyword_report(touches: DataFrame) -> DataFrame:
@@ -45,7 +44,7 @@ def discover_codes(touches: DataFrame, media: DataFrame, channel: DataFrame, cam
              .unionByName(channel.select(F.lit("channel").alias("kind"), F.col("channel_id").alias("code")))
              .unionByName(campaign.select(F.lit("campaign").alias("kind"), F.col("campaign_id").alias("code")))
              .where(F.col("code").isNotNull()).distinct())
-    return used.join(bounded_broadcast(known), ["kind", "code"], "left_anti")
+    return used.join(known, ["kind", "code"], "left_anti")
 
 
 def recent_inflow(touches: DataFrame, end: str, minutes: int = 5) -> DataFrame:

@@ -59,18 +59,25 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     return path
 
 
-def materialize(df, *partition_cols: str):
+def written(df, name: str):
+    """``df`` written as Parquet in the shared folder and read back.
+
+    Unlike a checkpoint it has a measured size, so Spark broadcasts it in joins
+    if it is small.
+    """
+    path = f"{new_work_dir(df.sparkSession, name)}/rows"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def materialize(df):
     """Write ``df`` once to the shared checkpoint folder and cut its lineage.
 
     Used where a multi-pass job reads the same intermediate table several
     times (sessionization, attribution): the upstream scan, deduplication
-    and classification then run once.  With ``partition_cols`` the rows are
-    hash-partitioned first, and the checkpoint keeps that partitioning, so
-    later windows and aggregates on those keys need no further shuffle.
+    and classification then run once.
     The checkpoint is reliable (not executor-local), so losing an executor
     does not lose it.
     """
     shared_dir(df.sparkSession)
-    if partition_cols:
-        df = df.repartition(*partition_cols)
     return df.checkpoint(eager=True)

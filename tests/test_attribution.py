@@ -83,3 +83,22 @@ def test_last_click_report_conserves_orders_and_revenue(spark, small):
     assert sum(r.orders for r in report) == len(rows)
     assert sum(r.revenue for r in report) == sum(r.revenue for r in rows)
     assert len({r.purchase_id for r in rows}) == len(rows)
+
+
+def test_paths_keep_order_and_drop_repeated_steps(spark):
+    from helpers import touches
+    tt = touches(spark, [dict(ids=f"t{k}", conversion_rawdata_type_code=code, p_cid="v", channel_id=channel, log_date_time=time) for k, (code, channel, time) in enumerate([
+        ("CRT003", "old", "2026-02-01 11:59:59"), ("CRT003", "a", "2026-02-01 12:00:00"), ("CRT003", "a", "2026-02-03 09:00:00"),
+        ("CRT002", "direct", "2026-02-03 09:30:00"), ("CRT005", "b", "2026-02-03 09:59:59"), ("CRT005", "b", "2026-02-03 10:00:00"),
+        ("CRT004", None, "2026-02-03 10:00:00"), ("CRT006", "a", "2026-03-01 12:00:00"), ("CRT006", "later", "2026-03-01 12:00:01")])])
+    ddl = "id string, pixel_id string, p_cid string, value string, currency string, log_date_time string"
+    purchases = spark.createDataFrame([("1", "px_0", "v", "5", "KRW", "2026-03-01 12:00:00"), ("2", "px_0", "v", "7", "KRW", "2026-02-01 11:00:00"),
+                                       ("3", "px_0", "w", "x", None, "2026-03-01 12:00:00"), ("4", "px_0", None, "1", "KRW", "2026-03-01 12:00:00")], ddl)
+    got = {(r.path, r.currency): (r.steps, r.orders, str(r.revenue)) for r in A.conversion_paths(purchases, tt).collect()}
+    assert got == {("a>b>>b>a", "KRW"): (5, 1, "5.00"), ("chn_direct", "KRW"): (1, 1, "7.00"), ("chn_direct", None): (1, 1, "0.00")}
+
+
+def test_paths_conserve_orders_and_revenue(spark, small):
+    paths = jobs.conversion_paths(spark, small).collect()
+    rows = jobs.attribute_purchases(spark, small).collect()
+    assert sum(r.orders for r in paths) == len(rows) and sum(r.revenue for r in paths) == sum(r.revenue for r in rows)

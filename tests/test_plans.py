@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from clicktrail import jobs
+from clicktrail.operators import touches
 from clicktrail.schemas import TOUCH_SCHEMA
 from clicktrail.session import new_work_dir
 from clicktrail.sources import sinks as K
@@ -58,3 +59,10 @@ def test_column_pruning_into_payload(spark, small):
     p = plan(jobs.purchase_items(spark, small))
     assert "ReadSchema: struct<id:string,log_date_time:string,purchased:struct<p_cid" in p
     assert "href" not in p.split("ReadSchema")[1].split("\n")[0]
+
+
+def test_utm_lookup_does_not_shuffle_page_views(spark, small):
+    t = jobs.Tables(spark, small)
+    views = TB.page_views(t.pixel_events, dedup=False)
+    p = plan(touches.view_touches(views, t.channels()))
+    assert "BroadcastHashJoin" in p and "SortMergeJoin" not in p and "hashpartitioning" not in p
