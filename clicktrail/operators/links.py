@@ -15,11 +15,15 @@ pixel and the link key (media, channel, products, campaign, link ids).
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from clicktrail import schemas as S
 from clicktrail.functions.time import wall_clock_hour
 
 REPORT_COUNTS = ["click", "unique_click", "click_and_pageview", "unique_click_and_pageview"]
+HOURLY_REPORT_SCHEMA = T.StructType(
+    [T.StructField(c, T.StringType()) for c in ("report_date", "report_hour", "web_id", *S.LINK_KEY)]
+    + [T.StructField(c, T.IntegerType()) for c in ("impression", "reach")] + [T.StructField(c, T.LongType()) for c in REPORT_COUNTS])
 
 # What the link reports read of a touch.
 TOUCH_COLUMNS = ["process_date", "log_date_time", "conversion_rawdata_type_code", "pixel_id", *S.LINK_KEY,

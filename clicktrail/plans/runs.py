@@ -89,6 +89,96 @@ def hourly_run(spark: SparkSession, root: str, store: str, hour: str | None = No
     return read_output(spark, st.link_report_hourly, report_date=day, report_hour=hh).select(*link.columns)
 
 
+# --- late rows -------------------------------------------------------------------------------
+
+# The logs' wall clock is this far ahead of UTC.
+CLOCK_AHEAD_HOURS = 9
+# How long after its end an hour is run.
+RUN_DELAY_MINUTES = 10
+REPORT_HOUR = ["report_date", "report_hour"]
+
+
+def seen_in_time(received: str, delay_minutes: int = RUN_DELAY_MINUTES) -> F.Column:
+    """Whether a row had been received when its hour was run; NULL without a readable time."""
+    start = F.date_trunc("hour", wall_clock_ts(F.col("log_date_time"))).cast("timestamp_ntz")
+    end = F.timestamp_diff("SECOND", F.lit("1970-01-01").cast("timestamp_ntz"), start) + (1 - CLOCK_AHEAD_HOURS) * 3600
+    return F.unix_micros(received) < (end + delay_minutes * 60) * 1_000_000
+
+
+def write_report_hours(report: DataFrame, table: str) -> None:
+    """Replace every hour that is present in ``report``."""
+    (report.hint("rebalance", *REPORT_HOUR).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(*REPORT_HOUR).parquet(table))
+
+
+def restate_late_hours(spark: SparkSession, root: str, store: str, delay_minutes: int = RUN_DELAY_MINUTES) -> DataFrame:
+    """Bring the touches and link reports of hours up to date that got rows after their run.
+
+    Returns the report rows whose counts changed, with what had been published
+    (0 for rows that are new). Only late rows are classified, and only hours
+    that lack some of them are read and written again; running this twice
+    changes nothing more.
+    """
+    from clicktrail.jobs import Tables
+    t, st = Tables(spark, root), Store(store)
+    late_views = t.pixel_events.where(~seen_in_time("iso_date", delay_minutes))
+    late_clicks = t.ad_clicks.where(~seen_in_time("iso_date_time", delay_minutes))
+    late = K.with_period(TO.classify_touches(TB.page_views(late_views), TB.clicks(late_clicks), t.channels()))
+    stored = K.read_touches(spark, st.touches)
+    missing = materialize(late.join(stored.select("ids", "conversion_rawdata_type_code", *K.PERIOD_COLUMNS),
+                                    ["ids", "conversion_rawdata_type_code", *K.PERIOD_COLUMNS], "left_anti"))
+    hours = missing.select(*K.PERIOD_COLUMNS).distinct()
+    touches = materialize(stored.join(hours, K.PERIOD_COLUMNS, "left_semi").unionByName(missing))
+    K.write_hours(touches, st.touches)
+
+    report = materialize(L.link_report(touches.drop(*K.PERIOD_COLUMNS), t.sites(), hourly=True))
+    published = spark.read.schema(report.schema).option("basePath", st.link_report_hourly).parquet(st.link_report_hourly)
+    published = materialize(published.join(hours.toDF(*REPORT_HOUR), REPORT_HOUR, "left_semi"))
+    write_report_hours(report, st.link_report_hourly)
+
+    keys = [*REPORT_HOUR, "web_id", *S.LINK_KEY]
+    same = F.lit(True)
+    for c in keys:
+        same = same & F.col(f"new.{c}").eqNullSafe(F.col(f"old.{c}"))
+    counts = [(F.coalesce(f"old.{c}", F.lit(0)), F.col(f"new.{c}")) for c in L.REPORT_COUNTS]
+    changed = F.lit(False)
+    for before, after in counts:
+        changed = changed | (before != after)
+    pairs = [column for c, (before, after) in zip(L.REPORT_COUNTS, counts, strict=True) for column in (before.alias(f"published_{c}"), after.alias(c))]
+    return report.alias("new").join(published.alias("old"), same, "left").where(changed).select(*(f"new.{c}" for c in keys), *pairs)
+
+
+# --- reports to and from a SQL database ----------------------------------------------------------
+
+def run_reports_sql(spark: SparkSession, root: str, options: dict, first_day: str | None = None, last_day: str | None = None) -> None:
+    """Append the link and region reports of a range of days to a SQL database that also holds the dimensions.
+
+    ``options`` are JDBC options (``url`` and driver settings). The event logs
+    are read from ``root``, every dimension from the database's table of that
+    name. Without days, all days present are reported. Rows that the tables
+    ``link_report_hourly``, ``link_report_daily`` and ``region_report`` hold stay.
+    """
+    from clicktrail.jobs import Tables
+
+    class WithSqlDimensions(Tables):
+        def __getattr__(self, name):
+            if name not in S.DIMENSION_SCHEMAS:
+                return super().__getattr__(name)
+            rest = {k: v for k, v in options.items() if k != "url"}
+            return K.read_report(spark, options["url"], name, S.DIMENSION_SCHEMAS[name], rest)
+
+    days = [K.check_day(day) for day in (first_day, last_day) if day is not None]
+    t = WithSqlDimensions(spark, root)
+    events, ad_clicks = t.pixel_events, t.ad_clicks
+    if days:
+        events, ad_clicks = (TB.scan_days(log, first_day or "0001-01-01", last_day or "9999-12-31") for log in (events, ad_clicks))
+    clicks = TB.clicks(ad_clicks)
+    touches = materialize(TO.classify_touches(TB.page_views(events), clicks, t.channels()).select(*L.TOUCH_COLUMNS))
+    K.write_jdbc(L.link_report(touches, t.sites(), hourly=True), options, "link_report_hourly")
+    K.write_jdbc(L.link_report(touches, t.sites()), options, "link_report_daily")
+    K.write_jdbc(G.region_report(clicks, t.bands()), options, "region_report")
+
+
 # --- rebuild a day ---------------------------------------------------------------------------
 
 def rebuild_day(spark: SparkSession, root: str, store: str, day: str) -> DataFrame:
@@ -287,6 +377,25 @@ def hourly_run_job(spark: SparkSession, root: str) -> DataFrame:
     return hourly_run(spark, root, new_work_dir(spark, "store"), hour)
 
 
+def restate_late_hours_job(spark: SparkSession, root: str) -> DataFrame:
+    """Publish every hour in a fresh store from the rows its run could see, then restate the hours with late rows."""
+    from clicktrail.jobs import Tables
+    t, st = Tables(spark, root), Store(new_work_dir(spark, "store"))
+    seen = materialize(K.with_period(t.touches().where(seen_in_time("iso_date"))))
+    K.write_hours(seen, st.touches)
+    write_report_hours(L.link_report(seen.drop(*K.PERIOD_COLUMNS), t.sites(), hourly=True), st.link_report_hourly)
+    return restate_late_hours(spark, root, st.path)
+
+
+def run_reports_sql_job(spark: SparkSession, root: str) -> DataFrame:
+    """Load the dimensions into a new database in memory, run all days, and read the hourly link report back."""
+    url, props = K.own_database("reports"), {"driver": K.EMBEDDED_DRIVER}
+    for name in ("dim_web", "dim_user_web", "dim_channel", "dim_channel_utm", "dim_region_mobile_ip"):
+        K.append_report(TB.read_table(spark, root, name), url, name, props)
+    run_reports_sql(spark, root, {"url": url, **props})
+    return K.read_report(spark, url, "link_report_hourly", L.HOURLY_REPORT_SCHEMA, props)
+
+
 def rebuild_day_job(spark: SparkSession, root: str) -> DataFrame:
     """Rebuild the latest day of ad clicks into a fresh store; returns that day's touches."""
     from clicktrail.jobs import Tables

@@ -241,33 +241,26 @@ def ingest_ad_clicks_job(spark: SparkSession, root: str) -> DataFrame:
 
 # --- SQL report delivery -------------------------------------------------------------------
 
-LONGEST_VARCHAR = 32_672
-
-
-def sql_column_types(df: DataFrame, text_length: int = 1024) -> str:
-    """``createTableColumnTypes`` mapping text columns to VARCHAR, long enough for their longest value.
-
-    Columns with values that no VARCHAR holds are left to the database's type for long text.
-    """
-    texts = [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
-    if not texts:
-        return ""
-    longest = df.agg(*(F.max(F.octet_length(c)).alias(c) for c in texts)).first()
-    sizes = {c: text_length * -(-max(longest[c] or 1, 1) // text_length) for c in texts}
-    return ", ".join(f"{c} VARCHAR({min(n, LONGEST_VARCHAR)})" for c, n in sizes.items() if (longest[c] or 0) <= LONGEST_VARCHAR)
-
-
 def append_report(df: DataFrame, url: str, table: str, properties: dict | None = None,
                   batch_size: int = 1000) -> None:
     """Append a finished report to a SQL table over JDBC in batches; creates the table when absent.
 
-    Existing rows stay; nothing is updated or deleted.
+    Existing rows stay; nothing is updated or deleted. Text columns of a new
+    table have the database's type for text of any length, so that later
+    reports fit as well.
     """
     props = dict(properties or {})
     props.setdefault("batchsize", str(batch_size))
-    df = materialize(df)
-    (df.write.format("jdbc").mode("append").option("url", url).option("dbtable", table)
-     .option("createTableColumnTypes", sql_column_types(df)).options(**props).save())
+    df.write.format("jdbc").mode("append").option("url", url).option("dbtable", table).options(**props).save()
+
+
+def read_report(spark: SparkSession, url: str, table: str, schema: T.StructType, properties: dict | None = None) -> DataFrame:
+    """A whole SQL table with the column names and types of ``schema``, however the database writes them.
+
+    Filters stay with Spark, as some databases can't compare long text.
+    """
+    back = read_sql_table(spark, url, table, {**(properties or {}), "pushDownPredicate": "false"})
+    return back.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
 def read_sql_table(spark: SparkSession, url: str, table: str | None = None, properties: dict | None = None,
@@ -285,21 +278,23 @@ def read_sql_table(spark: SparkSession, url: str, table: str | None = None, prop
 EMBEDDED_DRIVER = "org.apache.derby.iapi.jdbc.AutoloadedDriver"
 
 
-def append_report_sql_job(spark: SparkSession, root: str) -> DataFrame:
-    """Append the daily link report to a new in-process SQL database table and read it back.
+def own_database(name: str) -> str:
+    """The url of a new database in this process's memory.
 
-    The database is an embedded in-memory Derby instance, visible only to
-    this JVM (local mode); a cluster passes the URL of a shared database.
+    Only this JVM sees it, so it serves local sessions; a cluster passes the
+    url of a shared database instead.
     """
     import uuid
+    return f"jdbc:derby:memory:{name}_{uuid.uuid4().hex[:12]};create=true"
+
+
+def append_report_sql_job(spark: SparkSession, root: str) -> DataFrame:
+    """Append the daily link report to a table of a new database in memory and read it back."""
     from clicktrail.jobs import link_report_daily
     report = link_report_daily(spark, root)
-    url = f"jdbc:derby:memory:clicktrail_{uuid.uuid4().hex[:12]};create=true"
-    props = {"driver": EMBEDDED_DRIVER}
+    url, props = own_database("report"), {"driver": EMBEDDED_DRIVER}
     append_report(report, url, "LINK_REPORT_DAILY", props)
-    back = read_sql_table(spark, url, "LINK_REPORT_DAILY", props)
-    renamed = back.select(*[F.col(c.upper()).alias(c) for c in report.columns])
-    return renamed.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in report.schema.fields])
+    return read_report(spark, url, "LINK_REPORT_DAILY", report.schema, props)
 
 
 def scan_jdbc(spark: SparkSession, options: dict, table_or_query: str) -> DataFrame:

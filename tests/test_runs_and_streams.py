@@ -7,10 +7,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from clicktrail import jobs
-from clicktrail.operators import visitors
+from clicktrail.operators import links, visitors
 from clicktrail.plans import runs
 from clicktrail.session import new_work_dir
-from clicktrail.sources import sinks
+from clicktrail.sources import sinks, tables
 from clicktrail.streaming import streams
 from sqlcheck import multiset
 
@@ -136,3 +136,41 @@ def test_stream_inflow_counts_all_rows_on_time(spark, small, tmp_path):
     assert least and got.keys() <= most.keys() and least.keys() <= got.keys()
     assert all(a <= b for k in got for a, b in zip(got[k], most[k]))
     assert all(a <= b for k in least for a, b in zip(least[k], got[k]))
+
+
+def test_only_hours_with_late_rows_are_written_again(spark, small):
+    st = runs.Store(new_work_dir(spark, "late"))
+    t = jobs.Tables(spark, small)
+    everything = sinks.with_period(t.touches()).where("log_date IS NOT NULL").cache()
+    seen = everything.where(runs.seen_in_time("iso_date"))
+    sinks.write_hours(seen, st.touches)
+    runs.write_report_hours(links.link_report(seen.drop("log_date", "log_hour"), t.sites(), hourly=True), st.link_report_hourly)
+
+    def files():
+        return {str(p.relative_to(st.path)) for p in Path(st.path).rglob("*.parquet")}
+
+    def folders(names):
+        return {name.split("=", 1)[1].rsplit("/", 1)[0] for name in names}
+
+    before = files()
+    changes = runs.restate_late_hours(spark, small, st.path).collect()
+    late = {f"{r.log_date}/log_hour={r.log_hour}" for r in everything.where(~runs.seen_in_time("iso_date")).collect()}
+    touched = {f for f in folders(before ^ files()) if "log_hour" in f}
+    assert changes and touched == late
+    assert all(r[f"published_{c}"] <= r[c] for r in changes for c in links.REPORT_COUNTS)
+    assert _same(everything, sinks.read_touches(spark, st.touches))
+    after = files()
+    assert runs.restate_late_hours(spark, small, st.path).count() == 0 and files() == after
+
+
+def test_sql_reports_of_some_days_are_appended(spark, small):
+    url, props = sinks.own_database("test"), {"driver": sinks.EMBEDDED_DRIVER}
+    for name in ("dim_web", "dim_user_web", "dim_channel", "dim_channel_utm", "dim_region_mobile_ip"):
+        sinks.append_report(tables.read_table(spark, small, name), url, name, props)
+    for days in (("2026-03-03", "2026-03-04"), ("2026-03-05", "2026-03-05")):
+        runs.run_reports_sql(spark, small, {"url": url, **props}, *days)
+    for name in ("link_report_hourly", "link_report_daily", "region_report"):
+        want = getattr(jobs, name)(spark, small)
+        assert _same(want.where("report_date BETWEEN '2026-03-03' AND '2026-03-05'"), sinks.read_report(spark, url, name, want.schema, props))
+    with pytest.raises(ValueError):
+        runs.run_reports_sql(spark, small, {"url": url, **props}, "2026-3-5")

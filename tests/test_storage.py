@@ -122,3 +122,12 @@ def test_scan_processed_reads_one_period(spark, touches):
     assert got.count() == want.count() > 0
     assert scan_processed(spark, table, TOUCH_SCHEMA, r.log_date).count() == \
         timed.where(F.col("log_date") == r.log_date).count()
+
+
+def test_later_reports_may_have_longer_text(spark):
+    url, props = K.own_database("test"), {"driver": K.EMBEDDED_DRIVER}
+    texts = ["short", "", None, "긴 글 " * 20_000, "x" * 40_000]
+    for text in texts:
+        K.append_report(spark.createDataFrame([(text, 1)], "Name string, n int"), url, "report", props)
+    back = K.read_report(spark, url, "report", spark.createDataFrame([], "name string, n int").schema, props)
+    assert sorted((r.name for r in back.collect()), key=str) == sorted(texts, key=str)
