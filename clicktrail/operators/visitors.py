@@ -106,35 +106,43 @@ def _type_rank(code):
     return -F.substring(code, 4, 3).cast("int")
 
 
-def session_facts(events: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES) -> DataFrame:
-    """One row per session with counts, duration, device, traffic source and money sums.
-
-    A gap over ``gap_minutes`` between consecutive events of a visitor
-    starts a new session; a gap of exactly that long continues it.
-    """
-    seg = sessionize_segments(session_segments(events, gap_minutes), gap_minutes)
-    g = seg.groupBy(*VISITOR, "session_start").agg(
-        F.max("seg_last").alias("session_end"),
+def visits(segments: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES) -> DataFrame:
+    """The segments of each session merged into one, which can later be merged with further segments."""
+    seg = sessionize_segments(segments, gap_minutes)
+    return seg.groupBy(*VISITOR, "session_start").agg(
+        F.min("seg_first").alias("seg_first"), F.max("seg_last").alias("seg_last"),
         *[F.sum(c).cast("bigint").alias(c) for c in ["events", *[n for _, n in FUNNEL]]],
-        F.min("first_event").alias("_first"),
-        F.min("first_source").alias("_src"),
-        *[F.coalesce(F.sum(name), F.lit(0)).cast(S.MONEY).alias(name) for _, name in VALUES])
-    s = F.col("_src.s")
-    none = F.col("_src").isNull()
-    return g.select(
-        *VISITOR, "session_start", "session_end",
-        F.timestamp_diff("SECOND", F.col("session_start"), F.col("session_end")).alias("duration"),
+        F.min("first_event").alias("first_event"), F.min("first_source").alias("first_source"),
+        *[F.sum(name).cast(segments.schema[name].dataType).alias(name) for _, name in VALUES]).drop("session_start")
+
+
+def visit_facts(merged: DataFrame) -> DataFrame:
+    """One row per visit with counts, duration, device, traffic source and money sums."""
+    s = F.col("first_source.s")
+    none = F.col("first_source").isNull()
+    return merged.select(
+        *VISITOR, F.col("seg_first").alias("session_start"), F.col("seg_last").alias("session_end"),
+        F.timestamp_diff("SECOND", F.col("seg_first"), F.col("seg_last")).alias("duration"),
         "events", *[n for _, n in FUNNEL],
         F.when(F.col("events") == 1, 1).otherwise(0).cast("bigint").alias("bounce"),
-        F.col("_first.device_type_code").alias("device_type_code"),
+        F.col("first_event.device_type_code").alias("device_type_code"),
         F.when(none, F.lit(S.DIRECT)).otherwise(s["conversion_rawdata_type_code"])
         .alias("conversion_rawdata_type_code"),
         *[F.when(none, F.lit(S.DIRECT_CHANNEL if c == "channel_id" else "")).otherwise(s[c]).alias(c)
           for c in S.LINK_KEY],
-        *VALUE_COLUMNS,
+        *[F.coalesce(name, F.lit(0)).cast(S.MONEY).alias(name) for name in VALUE_COLUMNS],
     )
 
 
+def session_facts(events: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES) -> DataFrame:
+    """:func:`visit_facts` of events.
+
+    A gap over ``gap_minutes`` between consecutive events of a visitor
+    starts a new session; a gap of exactly that long continues it.
+    """
+    return visit_facts(visits(session_segments(events, gap_minutes), gap_minutes))
+
+
 SESSION_COLUMNS = [*VISITOR, "session_start", "session_end", "duration", "events", "page_views",
                    "view_contents", "add_to_carts", "purchases", "bounce", "device_type_code",
                    "conversion_rawdata_type_code", *S.LINK_KEY]
@@ -180,18 +188,27 @@ def user_totals(activity: DataFrame) -> DataFrame:
         F.min("activity_date").alias("first_date"), F.max("activity_date").alias("last_date"))
 
 
-def advance_user_totals(previous: DataFrame | None, day_activity: DataFrame) -> DataFrame:
-    """Next day's snapshot: the previous snapshot plus one day of activity."""
-    today = user_totals(day_activity)
-    if previous is None:
-        return today
-    both = previous.select(*today.columns).unionByName(today)
-    return both.groupBy(*VISITOR).agg(
+def _add_totals(a: DataFrame, b: DataFrame) -> DataFrame:
+    return a.unionByName(b.select(*a.columns)).groupBy(*VISITOR).agg(
         *_sums(TOTAL_COLUMNS),
         F.coalesce(F.sum("revenue"), F.lit(0)).cast(S.MONEY).alias("revenue"),
         F.min("first_date").alias("first_date"), F.max("last_date").alias("last_date"))
 
 
+def advance_user_totals(previous: DataFrame | None, day_activity: DataFrame) -> DataFrame:
+    """Next day's snapshot: the previous snapshot plus one day of activity."""
+    today = user_totals(day_activity)
+    return today if previous is None else _add_totals(today, previous)
+
+
+def correct_user_totals(totals: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:
+    """A snapshot in which the activity ``before`` is replaced by ``after``, of the same visitors and days."""
+    sums = [*TOTAL_COLUMNS, "revenue"]
+    taken = user_totals(before)
+    taken = taken.select(*((-F.col(c)).alias(c) if c in sums else c for c in taken.columns))
+    return _add_totals(_add_totals(totals, taken), user_totals(after))
+
+
 def visitor_base_report(snapshots: DataFrame) -> DataFrame:
     """Per ``snapshot_date`` and pixel of the lifetime snapshots: all, new, active and buying visitors, and revenue."""
     on = F.col("snapshot_date")

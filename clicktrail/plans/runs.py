@@ -208,50 +208,76 @@ def _view_sources_from_touches(views: DataFrame, touches: DataFrame) -> DataFram
             .withColumn("device_type_code", device_type(F.col("user_agent"))))
 
 
-def _session_facts(spark, t, st, first_day: str, last_day: str) -> DataFrame:
-    """Sessions that start in ``[first_day, last_day]``, each followed to its end, stored once.
+def _segments(spark: SparkSession, t, st: Store, first_day: str, last_day: str, visitors: DataFrame | None = None) -> DataFrame:
+    """Segments of visits from the events of some days and their stored touches (of all visitors by default)."""
+    events = TB.scan_days(t.pixel_events, first_day, last_day)
+    touches = K.read_touches(spark, st.touches).where(F.col("log_date").between(first_day, last_day))
+    found = V.visit_events(_view_sources_from_touches(TB.page_views(events), touches), TB.product_events(events))
+    return V.session_segments(found if visitors is None else found.join(visitors, V.VISITOR, "left_semi"))
 
-    The day before shows which events continue an earlier session. Days after
-    are added, twice as many each time, while a session is still open at the
-    end of what was read and later events exist.
-    """
-    lo, ahead, latest = _shift(first_day, -1), 1, None
-    while True:
-        hi = _shift(last_day, ahead)
-        events = TB.scan_days(t.pixel_events, lo, hi)
-        touches = K.read_touches(spark, st.touches).where(F.col("log_date").between(lo, hi))
-        views = _view_sources_from_touches(TB.page_views(events), touches)
-        facts = V.session_facts(V.visit_events(views, TB.product_events(events)))
-        start = F.date_format("session_start", "yyyy-MM-dd")
-        facts = materialize(facts.where(start.between(first_day, last_day)))
-        still_open = F.col("session_end") >= F.lit(f"{_shift(hi, 1)} 00:00:00").cast("timestamp_ntz") - F.expr(
-            f"INTERVAL {V.SESSION_GAP_MINUTES} MINUTES")
-        if facts.where(still_open).isEmpty():
-            return facts
-        latest = latest or _latest_day(t.pixel_events)
-        if latest <= hi:
-            return facts
-        ahead *= 2
-
-
-def _latest_day(events: DataFrame) -> str:
-    return events.agg(F.max(wall_clock_ts(F.col("log_date_time"))).alias("m")).first()["m"].date().isoformat()
-
-
-def bootstrap_totals(spark: SparkSession, root: str, store: str, before_day: str) -> DataFrame | None:
-    """Lifetime totals of all activity before ``before_day``, in one pass (first run of a store).
-
-    They are stored as the snapshot of the day before.
+
+def _start_date() -> F.Column:
+    return F.date_format("seg_first", "yyyy-MM-dd")
+
+
+def _open_after(day: str) -> F.Column:
+    """Whether a visit may go on after midnight."""
+    return F.col("seg_last") >= F.lit(f"{_shift(day, 1)} 00:00:00").cast("timestamp_ntz") - F.expr(f"INTERVAL {V.SESSION_GAP_MINUTES} MINUTES")
+
+
+def _follow(spark: SparkSession, t, st: Store, visits: DataFrame, day: str) -> DataFrame:
+    """Visits known up to ``day`` with what the log already holds of their later days (when a past day is run)."""
+    done, going = visits.where(~_open_after(day)), visits.where(_open_after(day))
+    while not going.isEmpty():
+        day = _shift(day, 1)
+        more = V.visits(_segments(spark, t, st, day, day, going.select(*V.VISITOR).distinct()).unionByName(going))
+        same = materialize(more.join(going.select(*V.VISITOR, "seg_first"), [*V.VISITOR, "seg_first"], "left_semi").select(*visits.columns))
+        done, going = done.unionByName(same.where(~_open_after(day))), same.where(_open_after(day))
+    return done
+
+
+def _start_from_history(spark: SparkSession, t, st: Store, day: str) -> None:
+    """Store all visits up to ``day``, those still open and the lifetime snapshot, in one pass (first run of a store)."""
+    visits = materialize(V.visits(_segments(spark, t, st, "0001-01-01", day)))
+    (visits.withColumn("start_date", _start_date()).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("start_date").parquet(st.visits))
+    write_period(V.user_totals(V.user_activity(V.visit_facts(visits))), st.user_totals, snapshot_date=day)
+    write_period(visits.where(_open_after(day)), st.open_visits, through_date=day)
+
+
+def carry_visits(spark: SparkSession, root: str, store: str, day: str) -> list[str]:
+    """Add a day's events to the store's visits; returns the earlier days on which continued visits began.
+
+    Visits that were open at the midnight before come from the table
+    ``open_visits``, so no earlier events are read again. A visit counts on the
+    day it began: there it is replaced, in the lifetime snapshots since then too.
     """
     from clicktrail.jobs import Tables
     t, st = Tables(spark, root), Store(store)
-    lo = t.pixel_events.agg(F.min(wall_clock_ts(F.col("log_date_time"))).alias("m")).first()["m"]
-    if lo is None or lo.date().isoformat() >= before_day:
-        return None
-    last = _shift(before_day, -1)
-    facts = _session_facts(spark, t, st, lo.date().isoformat(), last)
-    write_period(V.user_totals(V.user_activity(facts)), st.user_totals, snapshot_date=last)
-    return spark.read.parquet(f"{st.user_totals}/snapshot_date={last}")
+    before = _shift(day, -1)
+    if not K.path_exists(spark, f"{st.open_visits}/through_date={before}"):
+        _start_from_history(spark, t, st, before)
+    carried = spark.read.parquet(f"{st.open_visits}/through_date={before}")
+    known = materialize(V.visits(_segments(spark, t, st, day, day).unionByName(carried)))
+    write_period(known.where(_open_after(day)), st.open_visits, through_date=day)
+    visits = _follow(spark, t, st, known, day)
+    write_period(visits.where(_start_date() == day), st.visits, start_date=day)
+
+    continued = materialize(visits.where((_start_date() < day) & (F.col("seg_last") >= F.lit(f"{day} 00:00:00").cast("timestamp_ntz"))))
+    days = sorted(r[0] for r in continued.select(_start_date()).distinct().collect())
+    visit = [*V.VISITOR, "seg_first"]
+    for began in days:
+        after = continued.where(_start_date() == began)
+        stored = materialize(spark.read.parquet(f"{st.visits}/start_date={began}"))
+        write_period(stored.join(after, visit, "left_anti").unionByName(after), st.visits, start_date=began)
+        activity = [V.user_activity(V.visit_facts(rows)) for rows in (stored.join(after, visit, "left_semi"), after)]
+        date = began
+        while date < day:
+            path = f"{st.user_totals}/snapshot_date={date}"
+            if K.path_exists(spark, path):
+                write_period(materialize(V.correct_user_totals(spark.read.parquet(path), *activity)), st.user_totals, snapshot_date=date)
+            date = _shift(date, 1)
+    return days
 
 
 def store_user_totals(spark: SparkSession, activity_table: str, table: str) -> DataFrame | None:
@@ -286,44 +312,45 @@ def _retention_for_day(activity_day: DataFrame, snapshot: DataFrame, day: str) -
                     "cohort_size", "returning", (F.col("returning") / F.col("cohort_size")).alias("rate")))
 
 
-def visitor_outputs(spark: SparkSession, root: str, store: str, day: str) -> None:
-    """Write one day's visitor activity, lifetime snapshot, new visitors and the reports on them."""
-    from clicktrail.jobs import Tables
-    t, st = Tables(spark, root), Store(store)
-    facts = _session_facts(spark, t, st, day, day)
-    activity = V.user_activity(facts)
-    write_period(activity, st.user_activity_daily, activity_date=day)
+def _report_visitors(spark: SparkSession, st: Store, day: str) -> None:
+    """Write the reports on a day's stored visitor activity."""
     activity = read_output(spark, st.user_activity_daily, activity_date=day)
-
-    prev_path = f"{st.user_totals}/snapshot_date={_shift(day, -1)}"
-    previous = spark.read.parquet(prev_path) if K.path_exists(spark, prev_path) else \
-        bootstrap_totals(spark, root, store, day)
-    new = activity if previous is None else activity.join(previous.select("pixel_id", "p_cid"),
-                                                          ["pixel_id", "p_cid"], "left_anti")
+    snapshot = spark.read.parquet(f"{st.user_totals}/snapshot_date={day}")
+    new = activity.join(snapshot.where(F.col("first_date") == day), V.VISITOR, "left_semi")
     write_period(new, st.new_users, activity_date=day)
-    snapshot_path = f"{st.user_totals}/snapshot_date={day}"
-    write_period(V.advance_user_totals(previous, activity), st.user_totals, snapshot_date=day)
-    snapshot = spark.read.parquet(snapshot_path)
-
     new = read_output(spark, st.new_users, activity_date=day)
     write_period(V.user_report(activity), st.user_report, activity_date=day)
     write_period(V.user_channel_report(activity), st.user_channel_report, activity_date=day)
     write_period(V.user_report(new), st.new_user_report, activity_date=day)
     write_period(V.user_channel_report(new), st.new_user_channel_report, activity_date=day)
-    write_period(V.duration_report(facts), st.duration_report, activity_date=day)
+    write_period(V.duration_report(V.visit_facts(spark.read.parquet(f"{st.visits}/start_date={day}"))), st.duration_report, activity_date=day)
     write_period(_retention_for_day(activity, snapshot, day), st.retention_report, activity_date=day)
 
 
+def visitor_outputs(spark: SparkSession, root: str, store: str, day: str) -> None:
+    """Write one day's visitor activity, lifetime snapshot, new visitors and the reports on them.
+
+    Earlier days are written again if visits that began on them went on.
+    """
+    st = Store(store)
+    earlier = carry_visits(spark, root, store, day)
+    for date in [d for d in earlier if K.path_exists(spark, f"{st.user_activity_daily}/activity_date={d}")] + [day]:
+        activity = V.user_activity(V.visit_facts(spark.read.parquet(f"{st.visits}/start_date={date}")))
+        write_period(activity, st.user_activity_daily, activity_date=date)
+        if date == day:
+            previous = spark.read.parquet(f"{st.user_totals}/snapshot_date={_shift(day, -1)}")
+            today = read_output(spark, st.user_activity_daily, activity_date=day)
+            write_period(V.advance_user_totals(previous, today), st.user_totals, snapshot_date=day)
+        _report_visitors(spark, st, date)
+
+
 def daily_run(spark: SparkSession, root: str, store: str, day: str | None = None) -> DataFrame:
     """Write one day's link report and every visitor, product and attribution output.
 
-    Reads the day's stored touches (from the hourly runs), the events of the
-    day and of its sessions' later days, 28 days of touches for attribution,
-    and the previous day's lifetime snapshot (built in one pass on a store's
-    first run).  The visitor outputs of the day before are written again, as
-    its last visits may have gone on after its own run; visits that went on
-    for longer are completed by running their first day again.  Returns the
-    day's link report rows as stored.
+    Reads the day's stored touches (from the hourly runs), the day's events, 28
+    days of touches for attribution, and what the run before left: the lifetime
+    snapshot and the visits still open (both built in one pass on a store's
+    first run). Returns the day's link report rows as stored.
     """
     from clicktrail.jobs import Tables
     day = K.check_day(day or yesterday())
@@ -340,9 +367,6 @@ def daily_run(spark: SparkSession, root: str, store: str, day: str | None = None
     products_day = TB.product_events(TB.scan_day(t.pixel_events, day))
     write_period(C.product_ranking(products_day), st.product_ranking, activity_date=day)
 
-    before = _shift(day, -1)
-    if K.path_exists(spark, f"{st.user_activity_daily}/activity_date={before}"):
-        visitor_outputs(spark, root, store, before)
     visitor_outputs(spark, root, store, day)
 
     window = all_touches.where(F.col("log_date").between(_shift(day, -ATTRIBUTION_DAYS), day)).drop(

@@ -50,6 +50,10 @@ def test_bands_of_any_number_of_lengths(spark):
     assert {r.http_remote_address: r.ip_band for r in found.collect()} == {"1" * 12: "1" * 12, "2": None}
 
 
-def test_long_text_gets_a_wide_enough_column(spark):
+def test_long_text_reaches_a_database_whole(spark):
     df = spark.range(1).select(F.repeat(F.lit("x"), 1100).alias("long"), F.lit("y").alias("short"), F.repeat(F.lit("x"), 40000).alias("huge"))
-    assert K.sql_column_types(df) == "long VARCHAR(2048), short VARCHAR(1024)"
+    url, props = K.own_database("wide"), {"driver": K.EMBEDDED_DRIVER}
+    for rows in (df.withColumn("huge", F.lit("z")), df):
+        K.append_report(rows, url, "texts", props)
+    assert {len(r.huge) for r in K.read_report(spark, url, "texts", df.schema, props).collect()} == {1, 40000}
+    assert df.collect()[0] in K.read_report(spark, url, "texts", df.schema, props).collect()

@@ -92,6 +92,26 @@ def test_next_daily_run_completes_a_long_visit(spark, small, tmp_path):
     totals = spark.read.parquet(f"{store}/user_totals/snapshot_date=2026-03-11")
     assert _same(visitors.user_totals(activity.where("activity_date <= '2026-03-11'")), totals)
 
+    # Day by day, each run sees only what has happened by then.
+    store = new_work_dir(spark, "daily")
+    sinks.write_hours(touches, f"{store}/touches")
+    days = [f"2026-03-{d}" for d in range(10, 14)]
+    for day, count in zip(days, (36, 108, 180, 216)):
+        so_far = tmp_path / day
+        so_far.mkdir()
+        for table in first.iterdir():
+            if table.stem != "pixel_events":
+                (so_far / table.name).symlink_to(table)
+        both.where(F.col("log_date_time") < runs._shift(day, 1)).write.parquet(f"{so_far}/pixel_events.parquet")
+        runs.visitor_outputs(spark, str(so_far), store, day)
+        assert pages()[1] == count
+    activity = jobs.user_activity_daily(spark, str(so_far)).cache()
+    for day in days:
+        assert _same(activity.where(F.col("activity_date") == day), runs.read_output(spark, f"{store}/user_activity_daily", activity_date=day))
+        assert _same(visitors.user_totals(activity.where(F.col("activity_date") <= day)), spark.read.parquet(f"{store}/user_totals/snapshot_date={day}"))
+        new = visitors.new_users(activity).where(F.col("activity_date") == day)
+        assert _same(new, runs.read_output(spark, f"{store}/new_users", activity_date=day))
+
 
 def test_stored_lifetime_snapshots_equal_one_pass(spark, small):
     assert _same(jobs.user_totals(spark, small), runs.user_totals_job(spark, small))
