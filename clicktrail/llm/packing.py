@@ -82,10 +82,11 @@ class Packer:
         """Put a piece shorter than a window where it fits best; the window, if that fills it."""
         length = len(piece[2]) // 4
         levels = self.counts[:self.size - length + 1]
-        change = self.counts[length:] - levels
-        change[self.size - length] = -levels[-1]
-        change[levels == 0] = self.size * self.size
-        change[0] = self.counts[length]
+        # How the sum of squared counts changes: a window moves up, fills up, or is new.
+        change = 2 * (self.counts[length:] - levels) + 2
+        change[self.size - length] = 1 - 2 * levels[-1]
+        change[levels == 0] = np.iinfo(np.int64).max
+        change[0] = 2 * self.counts[length] + 1
         best = len(change) - 1 - int(np.argmin(change[::-1]))
         window = self.open[best].pop() if best else []
         window.append(piece)
