@@ -22,8 +22,8 @@ from pyspark.sql import types as T
 MARK = "▁"
 WORD = re.compile(f"{MARK}+[^{MARK}]*")
 INNER_MARK = re.compile(f"[^{MARK}]{MARK}")
-REMEMBERED_BYTES = 24 << 20
-WORDS_AT_ONCE = 1_000
+REMEMBERED_BYTES = 48 << 20
+WORDS_AT_ONCE = 4_000
 # What Python keeps for a remembered word besides its letters and ids.
 WORD_OVERHEAD = 200
 ROWS_AT_ONCE = 100
