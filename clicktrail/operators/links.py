@@ -13,7 +13,7 @@ pixel and the link key (media, channel, products, campaign, link ids).
   sites of the pixel.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -29,8 +29,20 @@ HOURLY_REPORT_SCHEMA = T.StructType(
 TOUCH_COLUMNS = ["process_date", "log_date_time", "conversion_rawdata_type_code", "pixel_id", *S.LINK_KEY,
                  "utm_content", "ids", "p_cid"]
 
-# Relative standard deviation of the approximate distinct counts.
-APPROX_RSD = 0.01
+# Binary logarithm of a full sketch's registers: a relative standard deviation below 1%.
+SKETCH_BITS = 14
+
+
+def _distinct(column: str, approx: bool) -> Column:
+    """Distinct values of a column, exact or estimated.
+
+    An estimate's sketch grows with the values of its group, so the many small
+    groups of a report take few bytes each; it is never above the number of rows.
+    """
+    if not approx:
+        return F.count_distinct(column)
+    value = F.when(F.col(column).isNotNull(), F.xxhash64(column))
+    return F.least(F.hll_sketch_estimate(F.hll_sketch_agg(value, SKETCH_BITS)), F.count(column))
 
 
 def report_touches(touches: DataFrame, hourly: bool = False) -> DataFrame:
@@ -52,11 +64,7 @@ def inflow_counts(touches: DataFrame, hourly: bool = False, approx: bool = False
     """Arrivals per period, pixel and link key from every touch type but landings."""
     keys = [*_period(hourly), "pixel_id", *S.LINK_KEY]
     t = report_touches(touches, hourly).where(F.col("conversion_rawdata_type_code") != S.LANDING)
-    if approx:
-        uniq = F.least(F.approx_count_distinct("p_cid", APPROX_RSD), F.count("p_cid"))
-    else:
-        uniq = F.count_distinct("p_cid")
-    return t.groupBy(*keys).agg(F.count("p_cid").alias("click"), uniq.alias("unique_click"))
+    return t.groupBy(*keys).agg(F.count("p_cid").alias("click"), _distinct("p_cid", approx).alias("unique_click"))
 
 
 def _clicks_and_landings(touches: DataFrame, hourly: bool):
@@ -100,14 +108,10 @@ def landing_counts(touches: DataFrame, hourly: bool = False, match_hour: bool |
     tok_keys = [*_period(hourly and match_hour), "pixel_id", *S.LINK_KEY, "token"]
     per_token = landings.groupBy(*tok_keys).agg(F.count(F.lit(1)).alias("landings"))
     pairs = clicks.join(per_token, tok_keys)
-    if approx:
-        uniq = F.least(F.approx_count_distinct("click_p_cid", APPROX_RSD), F.count("click_p_cid"))
-    else:
-        uniq = F.count_distinct("click_p_cid")
     return (pairs.groupBy(*_period(hourly), "pixel_id", *S.LINK_KEY)
             .agg(F.coalesce(F.sum(F.when(F.col("click_p_cid").isNotNull(), F.col("landings"))),
                             F.lit(0)).cast("bigint").alias("click_and_pageview"),
-                 uniq.alias("unique_click_and_pageview")))
+                 _distinct("click_p_cid", approx).alias("unique_click_and_pageview")))
 
 
 def link_report(touches: DataFrame, sites: DataFrame, hourly: bool = False, compat: bool = False,

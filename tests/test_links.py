@@ -1,7 +1,7 @@
 """Link reports on hand-made touches."""
 
 from clicktrail.operators import links as L
-from helpers import click, landing, sites, touches
+from helpers import click, landing, rows, sites, touches
 
 COUNTS = ["click", "unique_click", "click_and_pageview", "unique_click_and_pageview"]
 
@@ -117,3 +117,9 @@ def test_hourly_report_equals_one_hour_runs(spark, small):
         one = touches.where((F.col("log_date") == day) & (F.col("log_hour") == hh))
         parts += counts(L.link_report(one, t.sites(), hourly=True), "report_hour", "web_id", "link_id")
     assert whole and whole == sorted(parts)
+
+
+def test_estimates_of_hundreds_of_visitors_are_exact(spark):
+    # A group's sketch holds its values one by one until it is large.
+    specs = [click(p_cid=f"v{i % 700}", utm_content="t") for i in range(900)] + [click(p_cid=None), click(p_cid="")]
+    assert rows(L.inflow_counts(touches(spark, specs), approx=True), "click", "unique_click") == [(901, 701)]
