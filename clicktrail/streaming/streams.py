@@ -22,15 +22,21 @@ from clicktrail.sources import tables as TB
 
 WINDOW = "5 minutes"
 LATENESS = "10 minutes"
+# Files read in one micro-batch. Each batch has fixed costs (state, commits, a look at the target table), so their
+# number follows the volume of data and not the number of files.
+BATCH_BYTES = 256 << 20
 
 
 def stream_table(spark: SparkSession, root: str, name: str, schema: T.StructType,
-                 files_per_batch: int = 1) -> DataFrame:
-    """A table under ``root`` read as a file stream, oldest files first."""
+                 files_per_batch: int | None = None) -> DataFrame:
+    """A table under ``root`` read as a file stream, oldest files first.
+
+    A micro-batch takes ``BATCH_BYTES`` of files, at least one, or ``files_per_batch`` files.
+    """
     path = TB.table_path(root, name)
     glob = path[:-1] + "[" + path[-1] + "]"
-    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-            .option("latestFirst", "false").parquet(glob))
+    limit = ("maxBytesPerTrigger", BATCH_BYTES) if files_per_batch is None else ("maxFilesPerTrigger", files_per_batch)
+    return spark.readStream.schema(schema).option(*limit).option("latestFirst", "false").parquet(glob)
 
 
 def drop_repeats(stream: DataFrame, time_col: str, horizon: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """Streams over tables split into several files, with a restart between arrivals."""
 
+from pathlib import Path
+
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -64,3 +66,18 @@ def test_click_stream_across_batches_and_restart(spark, split_root):
     out = K.read_period_table(spark, f"{base}/clicks", K.CLEAN_CLICK_SCHEMA)
     assert out.count() == out.select("id").distinct().count()
     assert _same(K.ingest_ad_clicks_job(spark, root), out)
+
+
+def _batches(checkpoint):
+    return len([p for p in Path(checkpoint, "commits").iterdir() if p.name.isdigit()])
+
+
+def test_inflow_stream_reads_many_files_in_few_batches(spark, small, tmp_path):
+    for name in DIMS:
+        (tmp_path / f"{name}.parquet").symlink_to(table_path(small, name))
+    for name in ("pixel_events", "ad_clicks"):
+        spark.read.parquet(table_path(small, name)).repartition(5).write.parquet(table_path(str(tmp_path), name))
+    folders = [f"{tmp_path}/out/{x}" for x in ("windows", "checkpoint", "marks")]
+    streams.stream_inflow(spark, str(tmp_path), *folders)
+    # One with all rows, and one that closes windows.
+    assert _batches(folders[1]) <= 2
