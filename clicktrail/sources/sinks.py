@@ -63,21 +63,21 @@ def append_new(df: DataFrame, table: str, schema: T.StructType, keys: list[str],
     """Append the rows of ``df`` whose ``keys`` its partitions of ``table`` don't hold yet, each once.
 
     However old a row is, it is stored; a repeat is known from the stored rows,
-    so no state has to remember it. NULL keys are equal to each other.
+    so no state has to remember it. NULL keys are equal to each other. Only the
+    periods of ``df`` are read.
     """
-    new = df.dropDuplicates([*keys, *partitions])
+    new = materialize(df.dropDuplicates([*keys, *partitions]))
     if path_exists(df.sparkSession, table):
-        stored = df.sparkSession.read.schema(schema).option("basePath", table).parquet(table).alias("s")
+        stored = df.sparkSession.read.schema(schema).option("basePath", table).parquet(table)
+        # Literal values, of which a calendar has few, keep the other folders from being read.
+        first = partitions[0]
+        present = [row[0] for row in new.select(first).distinct().collect()]
+        stored = stored.where(F.col(first).isin([v for v in present if v is not None]) | F.col(first).isNull()).alias("s")
         same = F.lit(True)
         for c in [*keys, *partitions]:
             same = same & F.col(f"n.{c}").eqNullSafe(F.col(f"s.{c}"))
-        touched = new.select(*partitions).distinct().alias("n")
-        in_period = F.lit(True)
-        for c in partitions:
-            in_period = in_period & F.col(f"s.{c}").eqNullSafe(F.col(f"n.{c}"))
-        stored = stored.join(touched, in_period, "left_semi")
         new = new.alias("n").join(stored, same, "left_anti")
-    materialize(new).write.mode("append").partitionBy(*partitions).parquet(table)
+    new.write.mode("append").partitionBy(*partitions).parquet(table)
 
 
 def read_period_table(spark: SparkSession, table: str, schema: T.StructType) -> DataFrame:

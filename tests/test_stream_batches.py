@@ -81,3 +81,13 @@ def test_inflow_stream_reads_many_files_in_few_batches(spark, small, tmp_path):
     streams.stream_inflow(spark, str(tmp_path), *folders)
     # One with all rows, and one that closes windows.
     assert _batches(folders[1]) <= 2
+
+
+def test_touch_stream_reads_many_files_in_one_batch(spark, small, tmp_path):
+    for name in DIMS:
+        (tmp_path / f"{name}.parquet").symlink_to(table_path(small, name))
+    for name in ("pixel_events", "ad_clicks"):
+        spark.read.parquet(table_path(small, name)).repartition(5).write.parquet(table_path(str(tmp_path), name))
+    streams.stream_touches(spark, str(tmp_path), f"{tmp_path}/out/touches", f"{tmp_path}/out/checkpoint")
+    assert _batches(f"{tmp_path}/out/checkpoint") == 1
+    assert _same(jobs.classify_touches(spark, small), K.read_touches(spark, f"{tmp_path}/out/touches").drop("log_date", "log_hour"))
