@@ -64,7 +64,8 @@ def append_new(df: DataFrame, table: str, schema: T.StructType, keys: list[str],
 
     However old a row is, it is stored; a repeat is known from the stored rows,
     so no state has to remember it. NULL keys are equal to each other. Only the
-    periods of ``df`` are read.
+    periods of ``df`` are read, and each is written by few tasks, so the table
+    doesn't fill up with small files.
     """
     new = materialize(df.dropDuplicates([*keys, *partitions]))
     if path_exists(df.sparkSession, table):
@@ -77,7 +78,7 @@ def append_new(df: DataFrame, table: str, schema: T.StructType, keys: list[str],
         for c in [*keys, *partitions]:
             same = same & F.col(f"n.{c}").eqNullSafe(F.col(f"s.{c}"))
         new = new.alias("n").join(stored, same, "left_anti")
-    new.write.mode("append").partitionBy(*partitions).parquet(table)
+    new.hint("rebalance", *partitions).write.mode("append").partitionBy(*partitions).parquet(table)
 
 
 def read_period_table(spark: SparkSession, table: str, schema: T.StructType) -> DataFrame:

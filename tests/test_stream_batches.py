@@ -72,6 +72,19 @@ def _batches(checkpoint):
     return len([p for p in Path(checkpoint, "commits").iterdir() if p.name.isdigit()])
 
 
+def test_batches_follow_the_volume_and_periods_stay_in_few_files(spark, small, tmp_path, monkeypatch):
+    spark.read.parquet(table_path(small, "ad_clicks")).repartition(6).write.parquet(table_path(str(tmp_path), "ad_clicks"))
+    want = K.ingest_ad_clicks_job(spark, small)
+    for name, size, batches in (("large", streams.BATCH_BYTES, 1), ("small", 1, 6)):
+        monkeypatch.setattr(streams, "BATCH_BYTES", size)
+        folders = [f"{tmp_path}/{name}/{x}" for x in ("clicks", "quarantine", "checkpoint")]
+        streams.stream_ingest_ad_clicks(spark, str(tmp_path), *folders)
+        assert _batches(folders[2]) == batches
+        assert _same(want, K.read_period_table(spark, folders[0], K.CLEAN_CLICK_SCHEMA))
+        for hour in Path(folders[0]).glob("*/*"):
+            assert len(list(hour.glob("*.parquet"))) <= batches
+
+
 def test_inflow_stream_reads_many_files_in_few_batches(spark, small, tmp_path):
     for name in DIMS:
         (tmp_path / f"{name}.parquet").symlink_to(table_path(small, name))
