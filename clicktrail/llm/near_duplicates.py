@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from clicktrail.llm.components import connected_components
-from clicktrail.llm.sketch import count_sketch, sketch_batches, text_bytes
+from clicktrail.llm.sketch import count_sketch, counter_bits, sketch_batches, text_bytes
 from clicktrail.llm.stored import stored
 from clicktrail.llm.text import LOWER, Spans, grams, mix, room, slices, value_hashes, whole_texts, words
 from clicktrail.session import materialize
@@ -30,6 +30,7 @@ SIZE = 5
 PERCENT = 75
 OFTEN = 32
 CLASSES = 16
+PREFIX_BITS = 30
 
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -63,10 +64,22 @@ def _least(total: Column) -> Column:
     return (100 + PERCENT) * F.col("overlap") >= PERCENT * total
 
 
+def _steps(expected: float) -> tuple[int, ...]:
+    """Counts that part seldom 5-grams from more common ones.
+
+    In a large corpus each counter also holds some other 5-grams. The steps rise
+    by their usual number: about half of the 5-grams that occur once then stay
+    below the second step, enough to fill a prefix, and repeated ones don't.
+    """
+    others = round(1.15 * expected / (1 << counter_bits(expected)))
+    return tuple(sorted({2, 2 + others, OFTEN + others}))
+
+
 def _profiles(texts: DataFrame) -> DataFrame:
     """For each document: its set's id and size, counts per hash class, and the prefix's repeated 5-grams with places."""
+    expected = text_bytes(texts) / 7
     seen = texts.sparkSession.sparkContext.broadcast(
-        count_sketch(texts, lambda d, o: shingle_sets(d, o)[0], text_bytes(texts) / 7, (2, OFTEN)))
+        count_sketch(texts, lambda d, o: shingle_sets(d, o)[0], expected, _steps(expected)))
 
     def run(batches):
         for batch, data, offsets in slices(batches):
@@ -76,8 +89,8 @@ def _profiles(texts: DataFrame) -> DataFrame:
             total = np.append(np.zeros(1, np.uint64), np.cumsum(mix(sets + np.uint64(7)), dtype=np.uint64))
             name = mix((total[bounds[1:]] - total[bounds[:-1]]) * np.uint64(3) + size.astype(np.uint64)).view(np.int64)
             classes = np.bincount(row * CLASSES + (sets % np.uint64(CLASSES)).astype(np.int64), minlength=CLASSES * len(size))
-            often = seen.value(sets).astype(np.int64) + seen.value(sets, 1)
-            order = np.argsort(row * 3 + often, kind="stable")
+            often = seen.value.level(sets)
+            order = np.argsort(row * 4 + often, kind="stable")
             place = np.arange(len(sets)) - bounds[row]
             first = (place <= (size - -(-PERCENT * size // 100))[row]) & (often[order] > 0)
             kept = np.concatenate([[0], np.cumsum(first)])[bounds]
@@ -104,7 +117,8 @@ def _postings(nodes: DataFrame) -> DataFrame:
         return (mix(batch.column("grams").flatten().to_numpy().view(np.uint64)) for batch in batches)
 
     number = nodes.agg(F.sum(F.size("grams"))).first()[0] or 0
-    seen = nodes.sparkSession.sparkContext.broadcast(sketch_batches(nodes.select("grams"), grams_of, number))
+    seen = nodes.sparkSession.sparkContext.broadcast(
+        sketch_batches(nodes.select("grams"), grams_of, number, max_bits=PREFIX_BITS))
 
     def run(batches):
         for batch in batches:
